@@ -1,10 +1,12 @@
-"""Top-k helpers that keep sorting bounded.
+"""Ranking helpers that keep sorting bounded and distributed.
 
 ``top_k`` is a global top-k: Spark plans ``orderBy(...).limit(k)`` as
 ``TakeOrderedAndProject`` (a bounded heap per partition, then a merge), and
 the rank is numbered over at most k rows.  ``top_k_per_group`` filters
 ``row_number() <= k``; Spark inserts a partial ``WindowGroupLimit`` before the
 shuffle, so a hot group never sends more than k rows per input partition.
+``sequential_index`` numbers every row of a table in a total order without
+a single-partition window.
 """
 
 from __future__ import annotations
@@ -30,30 +32,36 @@ def top_k_per_group(
     return ranked.where(F.col(rank_col) <= k)
 
 
-def dense_index(df: DataFrame, key: str, id_col: str = "id", partitions: int | None = None) -> DataFrame:
-    """Number the distinct values of ``key`` 0, 1, 2, ... in code-point order.
+def sequential_index(
+    df: DataFrame, order: Sequence[Column], id_col: str, start: int = 0, partitions: int | None = None
+) -> DataFrame:
+    """Every row of ``df`` with its position in ``order`` (from ``start``).
 
-    No single-partition window: the values are range-partitioned and sorted,
-    each row takes its position inside its partition, and a per-partition
-    offset (one row per partition, a bounded broadcast) is added.  The sorted
-    table is checkpointed first so the count and the numbering read the same
-    partitioning even if tasks are re-run.
+    The rows are range-partitioned and sorted; each row takes its position
+    inside its partition from ``monotonically_increasing_id`` and adds the
+    number of rows in earlier partitions (a table of one row per partition,
+    broadcast - its size is bounded by the partition count, not the data).
+    The sorted, numbered table is checkpointed into the session's checkpoint
+    folder before the offsets are counted, so both reads see one partitioning
+    even when tasks are retried on other executors.  ``order`` must be a
+    total order for the positions to be deterministic.
     """
-    distinct = df.select(key).distinct()
-    n = partitions or distinct.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    ranged = distinct.repartitionByRange(int(n), key).sortWithinPartitions(key)
+    spark = df.sparkSession
+    n = int(partitions or spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     local = ranged.select(
-        key,
+        "*",
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_mono"),
     ).checkpoint(eager=True)
-    counts = local.groupBy("_part").agg(F.count("*").alias("_n"))
-    offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-    ).fillna(0, ["_off"])
-    first = local.groupBy("_part").agg(F.min("_mono").alias("_first"))
-    bounds = F.broadcast(offsets.join(first, "_part"))
-    return local.join(bounds, "_part").select(
-        key, (F.col("_off") + F.col("_mono") - F.col("_first")).cast("long").alias(id_col)
-    )
+    per_part = local.groupBy("_part").agg(F.count("*").alias("_n"), F.min("_mono").alias("_first"))
+    before = F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    bounds = per_part.select("_part", "_first", F.coalesce(before, F.lit(0)).alias("_off"))
+    numbered = local.join(F.broadcast(bounds), "_part")
+    position = F.col("_off") + F.col("_mono") - F.col("_first") + F.lit(start)
+    return numbered.select(*df.columns, position.cast("long").alias(id_col))
+
+
+def dense_index(df: DataFrame, key: str, id_col: str = "id") -> DataFrame:
+    """``(key, id)``: distinct values of ``key`` numbered 0, 1, ... in code-point order."""
+    return sequential_index(df.select(key).distinct(), [F.asc(key)], id_col)
