@@ -310,3 +310,7 @@ SELECT a.paper_id, a.author, w.word,
        (count(*) OVER (PARTITION BY a.author, w.word))::BIGINT AS cnt
 FROM paper_authors a JOIN paper_words w ON a.paper_id = w.paper_id
 """
+
+PAPER_AUTHORS_SQL = _CORPUS + "SELECT paper_id, author FROM paper_authors"
+
+PAPER_WORDS_SQL = _CORPUS + "SELECT paper_id, word FROM paper_words"

@@ -81,10 +81,15 @@ def parse_meta_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     return out.select("paper_id", "subject", "dt", "title")
 
 
+def meta_line_text():
+    """The metadata shard line of a row: ``paper_id|subject|dt|title``."""
+    fields = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("paper_id", "subject", "dt", "title")]
+    return F.concat_ws("|", *fields)
+
+
 def format_meta_line(meta: DataFrame) -> DataFrame:
     """The metadata shard text form, one ``value`` per row, no byte-order mark."""
-    fields = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("paper_id", "subject", "dt", "title")]
-    return meta.select(F.concat_ws("|", *fields).alias("value"))
+    return meta.select(meta_line_text().alias("value"))
 
 
 def format_list_line(df: DataFrame, column: str) -> DataFrame:
