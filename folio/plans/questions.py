@@ -135,3 +135,36 @@ def question_suite(spark: SparkSession, root: str, cache: bool = True) -> DataFr
         F.col("tfidf").alias("value"),
     )
     return q1.unionByName(q2).unionByName(q3).unionByName(q4).unionByName(q5)
+
+
+# Reference SQL (DuckDB, over the raw line tables) for the question suite.
+QUESTION_SUITE_SQL = q._CORPUS + """
+, tf AS (SELECT paper_id, word, count(*) AS tf FROM paper_words GROUP BY paper_id, word),
+  cf AS (SELECT word, count(*) AS freq FROM paper_words GROUP BY word),
+  scores AS (SELECT DISTINCT tf.word,
+                    round(tf.tf * log2((SELECT count(*) FROM words) / cf.freq::DOUBLE), 6)::DOUBLE AS tfidf
+             FROM tf JOIN cf ON tf.word = cf.word),
+  aw AS (SELECT a.author, w.word, count(*) AS cnt
+         FROM paper_authors a JOIN paper_words w ON a.paper_id = w.paper_id GROUP BY a.author, w.word)
+SELECT 'q1' AS question, subject, rank, NULL::VARCHAR AS author, word, cnt::DOUBLE AS value FROM (
+  SELECT subject, word, cnt, (row_number() OVER (PARTITION BY subject ORDER BY cnt DESC, word))::INTEGER AS rank
+  FROM (SELECT m.subject, w.word, count(*) AS cnt FROM meta m JOIN paper_words w ON m.paper_id = w.paper_id
+        WHERE m.subject IN ('cs', 'math', 'physics', 'q-bio', 'q-fin', 'stat') GROUP BY m.subject, w.word)
+) WHERE rank <= 20
+UNION ALL
+SELECT 'q2', NULL, rank, author, NULL, cnt::DOUBLE FROM (
+  SELECT author, cnt, (row_number() OVER (ORDER BY cnt DESC, author))::INTEGER AS rank
+  FROM (SELECT author, count(*) AS cnt FROM paper_authors GROUP BY author)
+) WHERE rank <= 10
+UNION ALL
+SELECT 'q3', NULL, 1, NULL, NULL, avg(len(authors))::DOUBLE FROM authors
+UNION ALL
+SELECT 'q4', NULL, rank, author, word, cnt::DOUBLE FROM (
+  SELECT author, word, cnt, (row_number() OVER (ORDER BY cnt DESC, author, word))::INTEGER AS rank
+  FROM aw WHERE cnt > 10
+) WHERE rank <= 20
+UNION ALL
+SELECT 'q5', NULL, rank, NULL, word, tfidf FROM (
+  SELECT word, tfidf, (row_number() OVER (ORDER BY tfidf, word))::INTEGER AS rank FROM scores
+) WHERE rank <= 20
+"""

@@ -1,0 +1,136 @@
+"""Every job with reference SQL against DuckDB over the sf0.01 tables.
+
+Rows are compared as bags; doubles are rounded to six places.
+"""
+
+from __future__ import annotations
+
+import datetime
+import math
+from collections import Counter
+
+import duckdb
+import pytest
+
+from folio.operators import corpus as c_ops
+from folio.operators import graph as g_ops
+from folio.operators import loading as l_ops
+from folio.operators import questions as q_ops
+from folio.operators import tfidf as t_ops
+from folio.plans import graphs, landing, loading, questions, streams
+from folio.sources import lines as lines_sql
+from folio.streaming import harvest_stream as s_ops
+
+TABLES = ["raw_papers", "oai_records", "meta_lines", "author_lines", "word_lines", "oai_sets", "stop_words"]
+
+CASES = {
+    "subject_word_counts": (questions.subject_word_counts, q_ops.SUBJECT_WORD_COUNTS_SQL),
+    "top_words_in_subject": (questions.top_words_in_subject, q_ops.TOP_WORDS_IN_SUBJECT_SQL),
+    "top_words_by_subject": (questions.top_words_by_subject, q_ops.TOP_WORDS_BY_SUBJECT_SQL),
+    "author_paper_counts": (questions.author_paper_counts, q_ops.AUTHOR_PAPER_COUNTS_SQL),
+    "most_active_authors": (questions.most_active_authors, q_ops.MOST_ACTIVE_AUTHORS_SQL),
+    "authors_per_paper": (questions.authors_per_paper, q_ops.AUTHORS_PER_PAPER_SQL),
+    "avg_authors_per_paper": (questions.avg_authors_per_paper, q_ops.AVG_AUTHORS_PER_PAPER_SQL),
+    "author_word_counts": (questions.author_word_counts, q_ops.AUTHOR_WORD_COUNTS_SQL),
+    "top_author_words": (questions.top_author_words, q_ops.TOP_AUTHOR_WORDS_SQL),
+    "author_word_window_counts": (questions.author_word_window_counts, q_ops.AUTHOR_WORD_WINDOW_COUNTS_SQL),
+    "author_word_squared_counts": (questions.author_word_squared_counts, q_ops.AUTHOR_WORD_SQUARED_COUNTS_SQL),
+    "lowest_author_words_squared": (questions.lowest_author_words_squared, q_ops.LOWEST_AUTHOR_WORDS_SQUARED_SQL),
+    "author_top_words": (questions.author_top_words, q_ops.AUTHOR_TOP_WORDS_SQL),
+    "term_frequency": (questions.term_frequency, t_ops.TERM_FREQUENCY_SQL),
+    "collection_frequency": (questions.collection_frequency, t_ops.COLLECTION_FREQUENCY_SQL),
+    "document_frequency": (questions.document_frequency, t_ops.DOCUMENT_FREQUENCY_SQL),
+    "corpus_size": (questions.corpus_size, t_ops.CORPUS_SIZE_SQL),
+    "tfidf_scores": (questions.tfidf_scores, t_ops.TFIDF_SCORES_SQL),
+    "lowest_tfidf": (questions.lowest_tfidf, t_ops.LOWEST_TFIDF_SQL),
+    "top_tfidf": (questions.top_tfidf, t_ops.TOP_TFIDF_SQL),
+    "paper_tfidf": (questions.paper_tfidf, t_ops.PAPER_TFIDF_SQL),
+    "paper_keywords": (questions.paper_keywords, t_ops.PAPER_KEYWORDS_SQL),
+    "question_suite": (questions.question_suite, questions.QUESTION_SUITE_SQL),
+    "coauthor_pairs": (graphs.coauthor_pairs, g_ops.COAUTHOR_PAIRS_SQL),
+    "coauthor_edges": (graphs.coauthor_edges, g_ops.COAUTHOR_EDGES_SQL),
+    "coauthor_edges_undirected": (graphs.coauthor_edges_undirected, g_ops.COAUTHOR_EDGES_UNDIRECTED_SQL),
+    "ranked_coauthor_edges": (graphs.ranked_coauthor_edges, g_ops.RANKED_COAUTHOR_EDGES_SQL),
+    "author_vertices": (graphs.author_vertices, g_ops.AUTHOR_VERTICES_SQL),
+    "encoded_coauthor_edges": (graphs.encoded_coauthor_edges, g_ops.ENCODED_COAUTHOR_EDGES_SQL),
+    "author_collaborator_counts": (graphs.author_collaborator_counts, g_ops.AUTHOR_COLLABORATOR_COUNTS_SQL),
+    "subject_word_bags": (graphs.subject_word_bags, g_ops.SUBJECT_WORD_BAGS_SQL),
+    "paper_vertices": (graphs.paper_vertices, g_ops.PAPER_VERTICES_SQL),
+    "similarity_edges": (graphs.similarity_edges, g_ops.SIMILARITY_EDGES_SQL),
+    "similar_papers_above_threshold": (graphs.similar_papers_above_threshold,
+                                       g_ops.SIMILAR_PAPERS_ABOVE_THRESHOLD_SQL),
+    "extract_meta": (landing.extract_meta, c_ops.EXTRACT_META_SQL),
+    "extract_authors": (landing.extract_authors, c_ops.EXTRACT_AUTHORS_SQL),
+    "extract_words": (landing.extract_words, c_ops.EXTRACT_WORDS_SQL),
+    "dedupe_raw_papers": (landing.dedupe_raw_papers, c_ops.DEDUPE_RAW_PAPERS_SQL),
+    "duplicate_listings_report": (landing.duplicate_listings_report, c_ops.DUPLICATE_LISTINGS_REPORT_SQL),
+    "raw_papers_quality_report": (landing.raw_papers_quality_report, c_ops.RAW_PAPERS_QUALITY_REPORT_SQL),
+    "harvest_to_json": (landing.harvest_to_json, c_ops.HARVEST_TO_JSON_SQL),
+    "merge_harvest_increment": (landing.merge_harvest_increment, c_ops.MERGE_HARVEST_INCREMENT_SQL),
+    "parse_meta_lines": (loading.parse_meta_lines, lines_sql.PARSED_META_LINES_SQL),
+    "parse_author_lines": (loading.parse_author_lines, lines_sql.PARSED_AUTHOR_LINES_SQL),
+    "parse_word_lines": (loading.parse_word_lines, lines_sql.PARSED_WORD_LINES_SQL),
+    "sanitize_meta": (loading.sanitize_meta, l_ops.SANITIZE_META_SQL),
+    "sanitize_author_lists": (loading.sanitize_author_lists, l_ops.SANITIZE_AUTHOR_LISTS_SQL),
+    "bulk_load_meta": (loading.bulk_load_meta, l_ops.BULK_LOAD_META_SQL),
+    "bulk_load_author_lists": (loading.bulk_load_author_lists, l_ops.BULK_LOAD_AUTHOR_LISTS_SQL),
+    "bulk_load_word_lists": (loading.bulk_load_word_lists, l_ops.BULK_LOAD_WORD_LISTS_SQL),
+    "create_corpus_tables": (loading.create_corpus_tables, lines_sql.PARSED_META_LINES_SQL),
+    "overwrite_subject_partition": (loading.overwrite_subject_partition, c_ops.OVERWRITE_SUBJECT_PARTITION_SQL),
+    "materialize_paper_authors": (loading.materialize_paper_authors, q_ops.PAPER_AUTHORS_SQL),
+    "materialize_paper_words": (loading.materialize_paper_words, q_ops.PAPER_WORDS_SQL),
+    "papers_per_subject_year": (loading.papers_per_subject_year, l_ops.PAPERS_PER_SUBJECT_YEAR_SQL),
+    "stream_harvest_upsert": (streams.stream_harvest_upsert, s_ops.STREAM_HARVEST_UPSERT_SQL),
+    "stream_author_paper_counts": (streams.stream_author_paper_counts, s_ops.STREAM_AUTHOR_PAPER_COUNTS_SQL),
+    "stream_daily_new_papers": (streams.stream_daily_new_papers, s_ops.STREAM_DAILY_NEW_PAPERS_SQL),
+    "stream_subject_word_counts": (streams.stream_subject_word_counts, s_ops.STREAM_SUBJECT_WORD_COUNTS_SQL),
+}
+
+
+def norm(v):
+    if isinstance(v, float):
+        return "nan" if math.isnan(v) else round(v, 6) + 0.0
+    if isinstance(v, (list, tuple)):
+        return tuple(norm(x) for x in v)
+    if isinstance(v, datetime.datetime):
+        return v.replace(tzinfo=None)
+    return v
+
+
+@pytest.fixture(scope="module")
+def duck(sf001):
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf001}/{t}.parquet')")
+    yield con
+    con.close()
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, sf001, duck, name):
+    job, sql = CASES[name]
+    df = job(spark, sf001)
+    got = Counter(tuple(norm(v) for v in r) for r in df.collect())
+    rel = duck.sql(sql)
+    assert df.columns == list(rel.columns)
+    expected = Counter(tuple(norm(v) for v in r) for r in rel.fetchall())
+    assert got == expected
+
+
+@pytest.mark.parametrize(
+    "job, column, sql",
+    [
+        (loading.approx_distinct_authors_by_subject, "authors", q_ops._CORPUS + """
+            SELECT s.subject, count(DISTINCT a.author) FROM (SELECT DISTINCT paper_id, subject FROM meta
+            WHERE subject IS NOT NULL) s LEFT JOIN paper_authors a ON s.paper_id = a.paper_id GROUP BY s.subject"""),
+        (loading.approx_distinct_words_by_subject, "words", q_ops._CORPUS + """
+            SELECT s.subject, count(DISTINCT w.word) FROM (SELECT DISTINCT paper_id, subject FROM meta
+            WHERE subject IS NOT NULL) s LEFT JOIN paper_words w ON s.paper_id = w.paper_id GROUP BY s.subject"""),
+    ],
+)
+def test_approx_distinct_within_five_percent(spark, sf001, duck, job, column, sql):
+    exact = dict(duck.sql(sql).fetchall())
+    got = {r.subject: r[column] for r in job(spark, sf001).collect()}
+    assert set(got) == set(exact)
+    for subject, n in exact.items():
+        assert abs(got[subject] - n) <= 0.05 * n
