@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folio.operators.pairs import DEFAULT_BLOCK_SIZE, pairs_sharing_key
+from folio.operators.pairs import DEFAULT_BLOCK_SIZE, pairs_sharing_key, spread
 from folio.operators.questions import _CORPUS
 from folio.operators.ranking import dense_index, sequential_index
 
@@ -20,15 +20,27 @@ from folio.operators.ranking import dense_index, sequential_index
 # co-author graph
 
 
-def coauthor_pairs(authors: DataFrame) -> DataFrame:
+def coauthor_pairs(authors: DataFrame, max_pairs_per_row: int = 250_000) -> DataFrame:
     """``(paper_id, src, dst)``: every pair of list positions i < j.
 
-    Two generators, so no intermediate row holds all pairs of a long list:
-    each position is exploded with the tail of the list after it.
+    A list of n names makes n(n-1)/2 pairs, so a 2,500-name collaboration
+    list alone makes three million.  Each list is first cut into ranges of
+    head positions holding at most ``max_pairs_per_row`` pairs, the ranges
+    are spread over all shuffle partitions, and only then is every head
+    position exploded with the tail of the list after it.  No task builds
+    more than one range's pairs at a time, and no row holds them all.
     """
-    heads = authors.select("paper_id", "authors", F.posexplode("authors").alias("_pos", "src"))
+    n = F.size("authors")
+    per = F.greatest(F.lit(1), F.floor(F.lit(max_pairs_per_row) / F.greatest(n - 1, F.lit(1)))).cast("int")
+    starts = F.when(n >= 2, F.sequence(F.lit(0), n - 2, per)).otherwise(F.array().cast("array<int>"))
+    ranges = authors.select("paper_id", "authors", per.alias("_per"), F.explode(starts).alias("_start"))
+    ranges = spread(ranges)
+    last = F.least(F.col("_start") + F.col("_per") - 1, F.size("authors") - 2)
+    heads = ranges.select("paper_id", "authors", F.explode(F.sequence("_start", last)).alias("_pos"))
     tail = F.slice("authors", F.col("_pos") + 2, F.size("authors"))
-    return heads.select("paper_id", "src", F.explode(tail).alias("dst"))
+    return heads.select(
+        "paper_id", F.get("authors", F.col("_pos")).alias("src"), F.explode(tail).alias("dst")
+    )
 
 
 def coauthor_edges(authors: DataFrame, undirected: bool = False) -> DataFrame:

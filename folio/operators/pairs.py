@@ -20,7 +20,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BLOCK_SIZE = 4096
+DEFAULT_BLOCK_SIZE = 1024
+
+
+def shuffle_partitions(spark) -> int:
+    """The session's configured shuffle parallelism."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over the configured shuffle partitions.
+
+    Used on compact rows right before a step that multiplies them (pair
+    generation): adaptive execution sizes partitions by the bytes it has
+    seen, not by the fan-out to come, and would otherwise merge the small
+    input into a handful of tasks.  An explicit partition count is kept.
+    """
+    return df.repartition(partitions or shuffle_partitions(df.sparkSession))
 
 
 def pairs_sharing_key(
@@ -33,6 +49,10 @@ def pairs_sharing_key(
     """``(src, dst, src_<c>, dst_<c> ...)`` for every pair of distinct items
     sharing a key; ``postings`` must hold each (keys, item) once.
 
+    Both sides are hash-partitioned on the block-pair key with the session's
+    full shuffle parallelism, so the pair fan-out is spread over every task
+    (a task sees at most ``block_size`` squared pairs per block pair).
+
     ``carry`` columns travel with the item (for example its set size), so no
     lookup join is needed on the pair table afterwards.
     """
@@ -46,6 +66,7 @@ def pairs_sharing_key(
         nb.alias("_nb"),
     )
     p = p.withColumn("_b", F.pmod(F.xxhash64(item), F.col("_nb")).cast("int"))
+    n = shuffle_partitions(postings.sparkSession)
     left = p.select(
         *keys,
         F.col(item).alias("_l"),
@@ -60,7 +81,10 @@ def pairs_sharing_key(
         F.col("_b").alias("_j"),
         F.explode(F.sequence(F.lit(0), F.col("_b"))).alias("_i"),
     )
-    joined = left.join(right, [*keys, "_i", "_j"]).where(
+    join_keys = [*keys, "_i", "_j"]
+    left = left.repartition(n, *join_keys)
+    right = right.repartition(n, *join_keys)
+    joined = left.join(right, join_keys).where(
         (F.col("_i") < F.col("_j")) | (F.col("_l") < F.col("_r"))
     )
     swap = F.col("_l") > F.col("_r")

@@ -93,3 +93,15 @@ def test_pairs_sharing_key_counts(spark):
         got = [(r.key, r.src, r.dst) for r in pairs_sharing_key(df, ["key"], "item", (), block).collect()]
         assert len(got) == len(set(got)) == 25 * 24 // 2 + 1
         assert all(s < d for _, s, d in got)
+
+
+@pytest.mark.parametrize("max_pairs", [1, 3, 250_000])
+def test_coauthor_pairs_any_range_size(spark, max_pairs):
+    lists = [("p1", [f"a{i}" for i in range(9)]), ("p2", ["x", "x"]), ("p3", ["solo"]), ("p4", []),
+             ("p1", [f"a{i}" for i in range(9)])]
+    df = spark.createDataFrame(lists, "paper_id string, authors array<string>")
+    got = sorted(tuple(r) for r in g.coauthor_pairs(df, max_pairs).collect())
+    expected = sorted(
+        (pid, a[i], a[j]) for pid, a in lists for i in range(len(a)) for j in range(i + 1, len(a))
+    )
+    assert got == expected
