@@ -174,15 +174,20 @@ def _verify(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFra
 def similar_pairs_above(words: DataFrame, threshold: float = 0.5, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """``(src, dst, weight)``, src < dst: every pair of papers with Jaccard >= threshold.
 
-    Exact prefix filtering (Bayardo, Ma and Srikant, WWW 2007): words are
-    ordered globally from rarest to most common; two sets with Jaccard >= t
-    must share a word among the first ``n - ceil(t * n) + 1`` words of each
-    set.  Candidates are pairs meeting in those prefixes that also pass the
-    length filter; each is then verified exactly.  Common words rarely sit
-    in a prefix, so the quadratic blow-up of frequent words is avoided.
+    Exact prefix filtering (Bayardo, Ma and Srikant, WWW 2007; Xiao et al.,
+    WWW 2008): words are ordered globally from rarest to most common; two
+    sets with Jaccard >= t must share a word among the first
+    ``n - ceil(t * n) + 1`` words of each set.  Candidates meeting in those
+    prefixes must also pass the length filter and a positional bound: if the
+    last shared prefix word sits at positions i and j, the overlap is at most
+    the shared prefix words plus ``min(|x| - i - 1, |y| - j - 1)``, which
+    must reach ``t / (1 + t) * (|x| + |y|)``.  Survivors are verified
+    exactly.  Common words rarely sit in a prefix, so the quadratic blow-up
+    of frequent words is avoided.
     """
     if not 0.0 < threshold <= 1.0:
         raise ValueError("threshold must be in (0, 1]")
+    eps = F.lit(1e-9)
     sets = word_sets(words)
     postings = sets.select("paper_id", F.explode("ws").alias("word"), "n")
     df = postings.groupBy("word").agg(F.count("*").alias("df"))
@@ -191,13 +196,19 @@ def similar_pairs_above(words: DataFrame, threshold: float = 0.5, block_size: in
         .groupBy("paper_id", "n")
         .agg(F.sort_array(F.collect_list(F.struct("df", "word"))).alias("_o"))
     )
-    keep = F.col("n") - F.ceil(F.col("n") * F.lit(threshold) - F.lit(1e-9)) + 1
-    prefix = ordered.select("paper_id", "n", F.explode(F.slice("_o", 1, keep.cast("int"))).alias("_w"))
-    prefix = prefix.select("paper_id", "n", F.col("_w.word").alias("word"))
-    cands = pairs_sharing_key(prefix, ["word"], "paper_id", ["n"], block_size)
+    keep = F.col("n") - F.ceil(F.col("n") * F.lit(threshold) - eps) + 1
+    prefix = ordered.select("paper_id", "n", F.posexplode(F.slice("_o", 1, keep.cast("int"))).alias("pos", "_w"))
+    prefix = prefix.select("paper_id", "n", "pos", F.col("_w.word").alias("word"))
+    cands = pairs_sharing_key(prefix, ["word"], "paper_id", ["n", "pos"], block_size)
     lo, hi = F.least("src_n", "dst_n"), F.greatest("src_n", "dst_n")
-    cands = cands.where(lo >= hi * F.lit(threshold) - F.lit(1e-9)).select("src", "dst").distinct()
-    return _verify(cands, sets, threshold)
+    cands = cands.where(lo >= hi * F.lit(threshold) - eps)
+    per_pair = cands.groupBy("src", "dst", "src_n", "dst_n").agg(
+        F.count("*").alias("c"), F.max("src_pos").alias("i"), F.max("dst_pos").alias("j")
+    )
+    bound = F.col("c") + F.least(F.col("src_n") - F.col("i") - 1, F.col("dst_n") - F.col("j") - 1)
+    need = F.ceil(F.lit(threshold / (1.0 + threshold)) * (F.col("src_n") + F.col("dst_n")) - eps)
+    survivors = per_pair.where(bound >= need).select("src", "dst")
+    return _verify(survivors, sets, threshold)
 
 
 def approx_similar_pairs(

@@ -88,3 +88,37 @@ def test_catalog_tables_and_partition_overwrite(spark, sf001, tmp_path):
     assert rows(got) == rows(expected)
     catalog.overwrite_subject_partition(spark, "paper_meta_by_subject", "cs", tables.meta(spark, sf001))
     assert rows(spark.table("paper_meta_by_subject").select("paper_id", "subject", "dt", "title")) == rows(expected)
+
+
+def test_oai_xml_reader(spark, tmp_path):
+    # A ListRecords response made up for the test.
+    xml = """<?xml version="1.0" encoding="UTF-8"?>
+<OAI-PMH xmlns="http://www.openarchives.org/OAI/2.0/">
+<ListRecords>
+<record>
+  <header><identifier>oai:example.org:1601.0001</identifier><datestamp>2016-01-13</datestamp>
+  <setSpec>math</setSpec><setSpec>physics:hep-th</setSpec></header>
+  <metadata><oai_dc:dc xmlns:oai_dc="http://www.openarchives.org/OAI/2.0/oai_dc/"
+     xmlns:dc="http://purl.org/dc/elements/1.1/">
+    <dc:title>Graph spectra</dc:title><dc:creator>Ada</dc:creator><dc:creator>Bo</dc:creator>
+    <dc:description>Graph spectra $x$ here.</dc:description><dc:date>2016-01-10</dc:date>
+    <dc:identifier>http://example.org/abs/1601.0001</dc:identifier>
+  </oai_dc:dc></metadata>
+</record>
+<record>
+  <header status="deleted"><identifier>oai:example.org:1512.0002</identifier>
+  <datestamp>2016-01-14</datestamp><setSpec>cs</setSpec></header>
+</record>
+</ListRecords>
+</OAI-PMH>
+"""
+    path = tmp_path / "page1.xml"
+    path.write_text(xml)
+    df = harvest.read_oai_records(spark, str(path))
+    got = df.orderBy("header.identifier").collect()
+    assert [r.header.identifier for r in got] == ["oai:example.org:1512.0002", "oai:example.org:1601.0001"]
+    deleted, paper = got
+    assert deleted.header._status == "deleted" and deleted.metadata is None
+    dc = paper.metadata["oai_dc:dc"]
+    assert dc["dc:creator"] == ["Ada", "Bo"]
+    assert paper.header.setSpec == ["math", "physics:hep-th"]
