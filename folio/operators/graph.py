@@ -233,22 +233,16 @@ def approx_similar_pairs(
     mins = exploded.groupBy("paper_id").agg(
         *[F.min(F.xxhash64(F.col("word"), F.lit(i))).alias(f"_h{i}") for i in range(k)]
     )
-    sig = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(b).alias("band"),
-                    F.xxhash64(*[F.col(f"_h{b * rows + r}") for r in range(rows)]).alias("sig"),
-                )
-                for b in range(bands)
-            ]
-        )
-    )
-    buckets = mins.select("paper_id", sig.alias("_s")).select(
-        "paper_id", F.col("_s.band").alias("band"), F.col("_s.sig").alias("sig")
+    signatures = F.array(
+        *[F.xxhash64(*[F.col(f"_h{b * rows + r}") for r in range(rows)]) for b in range(bands)]
     )
-    cands = pairs_sharing_key(buckets, ["band", "sig"], "paper_id", (), block_size)
-    cands = cands.select("src", "dst").distinct()
+    sigs = mins.select("paper_id", signatures.alias("sigs"))
+    buckets = sigs.select("paper_id", "sigs", F.posexplode("sigs").alias("band", "sig"))
+    pairs = pairs_sharing_key(buckets, ["band", "sig"], "paper_id", ["sigs"], block_size)
+    # A pair agreeing on several bands is kept only from the first of them,
+    # so no de-duplication shuffle is needed.
+    first = F.array_position(F.zip_with("src_sigs", "dst_sigs", lambda a, b: a == b), True) - 1
+    cands = pairs.where(F.col("band") == first).select("src", "dst")
     return _verify(cands, word_sets(words), threshold)
 
 

@@ -34,18 +34,27 @@ def document_frequency(words: DataFrame) -> DataFrame:
     return term_frequency(words).groupBy("word").agg(F.count("*").alias("df"))
 
 
-def tfidf_scores(words: DataFrame, n: int | None = None, digits: int = 6) -> DataFrame:
+def tfidf_scores(
+    words: DataFrame, n: int | None = None, digits: int = 6, frequency: str = "collection"
+) -> DataFrame:
     """``(word, tfidf)``: distinct word and score pairs, scores rounded half away
     from zero to ``digits`` places.
 
+    ``frequency="collection"`` (the questions' definition) divides by all
+    occurrences of the word; ``frequency="document"`` by the number of papers
+    holding it.  ``n`` overrides N, the number of stored bags.
+
     Scores depend on the paper only through its term frequency, so each word
     needs only its distinct tf values: one aggregation per word collects the
-    collection frequency and that small set together, with no join between
-    the term table and the frequency table.
+    frequency and that small set together, with no join between the term
+    table and the frequency table.
     """
+    if frequency not in ("collection", "document"):
+        raise ValueError("frequency must be 'collection' or 'document'")
     big_n = F.lit(n) if n is not None else corpus_size(words).scalar()
     tf = term_frequency(words)
-    per_word = tf.groupBy("word").agg(F.sum("tf").alias("freq"), F.collect_set("tf").alias("tfs"))
+    freq = F.sum("tf") if frequency == "collection" else F.count("*")
+    per_word = tf.groupBy("word").agg(freq.alias("freq"), F.collect_set("tf").alias("tfs"))
     idf = per_word.select("word", "tfs", F.log2(big_n / F.col("freq")).alias("idf"))
     scores = F.array_distinct(F.transform("tfs", lambda t: F.round(t * F.col("idf"), digits)))
     return idf.select("word", F.explode(scores).alias("tfidf"))

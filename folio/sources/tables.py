@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from folio.sources import lines
 
@@ -43,5 +44,16 @@ class Corpus:
     words: DataFrame
 
     @classmethod
-    def load(cls, spark: SparkSession, root: str) -> "Corpus":
-        return cls(meta(spark, root), authors(spark, root), words(spark, root))
+    def load(cls, spark: SparkSession, root: str, dedupe: bool = False) -> "Corpus":
+        corpus = cls(meta(spark, root), authors(spark, root), words(spark, root))
+        return corpus.deduplicated() if dedupe else corpus
+
+    def deduplicated(self) -> "Corpus":
+        """One metadata row per (paper, subject) and one author list and word bag
+        per paper (the greatest list when stored lists differ), removing the
+        repeats that cross-listings and overlapping harvests leave in the files."""
+        return Corpus(
+            self.meta.dropDuplicates(["paper_id", "subject"]),
+            self.authors.groupBy("paper_id").agg(F.max("authors").alias("authors")),
+            self.words.groupBy("paper_id").agg(F.max("words").alias("words")),
+        )

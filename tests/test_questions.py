@@ -138,3 +138,14 @@ def test_similarity_edges(corpus):
     assert got == [
         (p("p1"), p("p2"), 0.4), (p("p2"), p("p1"), 0.4), (p("p2"), p("p3"), 0.4), (p("p3"), p("p2"), 0.4),
     ]
+
+
+def test_document_frequency_and_dedupe(corpus):
+    meta, authors, words = corpus
+    from folio.sources.tables import Corpus
+
+    once = Corpus(meta, authors, words).deduplicated()
+    assert once.words.count() == 5 and once.authors.count() == 5 and once.meta.count() == 6
+    assert rows(q.author_paper_counts(once.authors)) == [("Ada", 3), ("Bo", 3), ("Cy", 2), ("Di", 2)]
+    scores = dict(rows(t.tfidf_scores(once.words, frequency="document").where("word = 'laplacian'")))
+    assert scores == {"laplacian": pytest.approx(1.321928)}
