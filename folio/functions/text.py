@@ -13,15 +13,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The byte-order mark some line files carry at the start of lines.
-BOM = "﻿"
+BOM = "\ufeff"
 
 # White space trimmed from both ends of a line: space, tab, line feed,
 # carriage return, form feed and vertical tab.
-_WS = r"[ \t\n\r\f\x0B]"
-_EDGE_WS = rf"^{_WS}+|{_WS}+$"
-
-# One leading web scheme on a paper identifier.
-_SCHEME = r"^https?://"
+WHITE_SPACE = " \t\n\r\f\x0b"
 
 # Strict calendar date text.
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -49,7 +45,7 @@ def strip_bom(c: str | Column) -> Column:
 
 def trim_ws(c: str | Column) -> Column:
     """Trim white space, carriage returns included, at both ends."""
-    return F.regexp_replace(col_of(c), _EDGE_WS, "")
+    return F.btrim(col_of(c), F.lit(WHITE_SPACE))
 
 
 def clean_line(c: str | Column) -> Column:
@@ -59,7 +55,12 @@ def clean_line(c: str | Column) -> Column:
 
 def strip_scheme(c: str | Column) -> Column:
     """Remove one leading ``http://`` or ``https://``."""
-    return F.regexp_replace(col_of(c), _SCHEME, "")
+    c = col_of(c)
+    return (
+        F.when(c.startswith("http://"), F.substring(c, 8, 1 << 30))
+        .when(c.startswith("https://"), F.substring(c, 9, 1 << 30))
+        .otherwise(c)
+    )
 
 
 def first_item(c: str | Column) -> Column:
