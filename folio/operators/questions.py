@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from folio.operators.pairs import spread
 from folio.operators.ranking import top_k, top_k_per_group
 from folio.sources.lines import PARSED_AUTHOR_LINES_SQL, PARSED_META_LINES_SQL, PARSED_WORD_LINES_SQL
 
@@ -188,7 +189,7 @@ def author_top_words(authors: DataFrame, words: DataFrame, k: int = 10) -> DataF
     return ranked.select("author", "rank", "word", "cnt")
 
 
-def author_word_window_counts(authors: DataFrame, words: DataFrame) -> DataFrame:
+def author_word_window_counts(authors: DataFrame, words: DataFrame, max_rows_per_chunk: int = 100_000) -> DataFrame:
     """``(paper_id, author, word, cnt)``: one row per author-token occurrence,
     carrying the corpus-wide count of its (author, word) pair.
 
@@ -196,7 +197,9 @@ def author_word_window_counts(authors: DataFrame, words: DataFrame) -> DataFrame
     totals are joined back on (author, word) - a shuffle join that adaptive
     execution can split for a hot pair, unlike a window that would hold a
     hot pair's rows in one task - and each row is finally repeated by its
-    multiplicity.
+    multiplicity.  Large multiplicities (a paper stored many times) are cut
+    into chunks of at most ``max_rows_per_chunk`` and spread over all
+    partitions before they are expanded.
     """
     names = paper_author_counts(authors)
     tf = term_frequency(words)
@@ -205,8 +208,15 @@ def author_word_window_counts(authors: DataFrame, words: DataFrame) -> DataFrame
     )
     totals = per_paper.groupBy("author", "word").agg(F.sum("m").alias("cnt"))
     joined = per_paper.join(totals, ["author", "word"])
-    return joined.select(
-        "paper_id", "author", "word", "cnt", F.explode(F.array_repeat(F.lit(0), F.col("m").cast("int"))).alias("_r")
+    step = F.lit(max_rows_per_chunk).cast("long")
+    chunks = joined.select(
+        "paper_id", "author", "word", "cnt", "m",
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("m") - 1, step)).alias("_start"),
+    )
+    chunks = spread(chunks)
+    size = F.least(step, F.col("m") - F.col("_start")).cast("int")
+    return chunks.select(
+        "paper_id", "author", "word", "cnt", F.explode(F.array_repeat(F.lit(0), size)).alias("_r")
     ).drop("_r")
 
 

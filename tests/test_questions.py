@@ -149,3 +149,10 @@ def test_document_frequency_and_dedupe(corpus):
     assert rows(q.author_paper_counts(once.authors)) == [("Ada", 3), ("Bo", 3), ("Cy", 2), ("Di", 2)]
     scores = dict(rows(t.tfidf_scores(once.words, frequency="document").where("word = 'laplacian'")))
     assert scores == {"laplacian": pytest.approx(1.321928)}
+
+
+def test_window_counts_chunked(corpus):
+    _, authors, words = corpus
+    whole = rows(q.author_word_window_counts(authors, words))
+    assert rows(q.author_word_window_counts(authors, words, max_rows_per_chunk=1)) == whole
+    assert rows(q.author_word_window_counts(authors, words, max_rows_per_chunk=3)) == whole
