@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from folio.operators.pairs import DEFAULT_BLOCK_SIZE, pairs_sharing_key, spread
 from folio.operators.questions import _CORPUS
 from folio.operators.ranking import dense_index, sequential_index
+from folio.session import checkpoint_dir
 
 # --------------------------------------------------------------------------
 # co-author graph
@@ -326,3 +327,37 @@ SELECT ov.src, ov.dst, (shared / (sa.n + sb.n - shared))::DOUBLE AS weight
 FROM ov JOIN sz sa ON ov.src = sa.paper_id JOIN sz sb ON ov.dst = sb.paper_id
 WHERE shared / (sa.n + sb.n - shared) >= 0.5
 """
+
+
+def connected_components(edges: DataFrame, vertices: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """``(name, component)``: the smallest name of each vertex's connected
+    component in an undirected graph given as ``(src, dst)`` name pairs.
+
+    Minimum-label propagation with pointer jumping: every round each vertex
+    takes the smallest label among itself and its neighbours, then the label
+    of its label.  Labels only decrease, so the loop stops when a round
+    changes nothing.  Each round is two shuffle joins and a partial-aggregated
+    minimum (a hub vertex never gathers its neighbours in one task), and the
+    labels are checkpointed so lineage stays one round deep.
+    """
+    checkpoint_dir(edges.sparkSession)
+    links = edges.where(F.col("src") != F.col("dst")).select("src", "dst")
+    both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+    both = both.checkpoint()
+    labels = vertices.select(F.col("name"), F.col("name").alias("label")).distinct().checkpoint()
+    for _ in range(max_rounds):
+        offered = both.join(labels.withColumnRenamed("name", "src"), "src").select(
+            F.col("dst").alias("name"), "label"
+        )
+        spread_min = labels.unionByName(offered).groupBy("name").agg(F.min("label").alias("label"))
+        parent = spread_min.select(F.col("name").alias("label"), F.col("label").alias("grand"))
+        jumped = spread_min.join(parent, "label", "left").select(
+            "name", F.coalesce(F.least("label", "grand"), F.col("label")).alias("label")
+        ).checkpoint()
+        changed = jumped.join(labels.withColumnRenamed("label", "old"), "name").where(
+            F.col("label") != F.col("old")
+        ).limit(1).count()
+        labels = jumped
+        if changed == 0:
+            break
+    return labels.select("name", F.col("label").alias("component"))

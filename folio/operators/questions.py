@@ -324,3 +324,45 @@ FROM paper_authors a JOIN paper_words w ON a.paper_id = w.paper_id
 PAPER_AUTHORS_SQL = _CORPUS + "SELECT paper_id, author FROM paper_authors"
 
 PAPER_WORDS_SQL = _CORPUS + "SELECT paper_id, word FROM paper_words"
+
+
+# --------------------------------------------------------------------------
+# subject overlap
+
+
+def subject_cross_listings(meta: DataFrame) -> DataFrame:
+    """``(subject_a, subject_b, papers)``, subject_a < subject_b: distinct papers
+    listed under both subjects.  A paper's listings are few (one per subject
+    it is filed under), so its subject pairs are formed per paper after the
+    listings are de-duplicated map-side."""
+    listings = meta.where(F.col("subject").isNotNull()).select("paper_id", "subject").distinct()
+    per_paper = listings.groupBy("paper_id").agg(F.sort_array(F.collect_set("subject")).alias("s"))
+    heads = per_paper.select("s", F.posexplode("s").alias("_pos", "subject_a"))
+    pairs = heads.select(
+        "subject_a", F.explode(F.slice("s", F.col("_pos") + 2, F.size("s"))).alias("subject_b")
+    )
+    return pairs.groupBy("subject_a", "subject_b").agg(F.count("*").alias("papers"))
+
+
+def author_subject_counts(meta: DataFrame, authors: DataFrame) -> DataFrame:
+    """``(author, subject, papers)``: distinct papers per author name and subject
+    they are listed under; both sides are reduced to distinct (paper, name)
+    and (paper, subject) pairs before the join."""
+    names = explode_authors(authors).distinct()
+    listings = meta.where(F.col("subject").isNotNull()).select("paper_id", "subject").distinct()
+    return names.join(listings, "paper_id").groupBy("author", "subject").agg(F.count("*").alias("papers"))
+
+
+SUBJECT_CROSS_LISTINGS_SQL = _CORPUS + """
+, l AS (SELECT DISTINCT paper_id, subject FROM meta WHERE subject IS NOT NULL)
+SELECT a.subject AS subject_a, b.subject AS subject_b, count(*)::BIGINT AS papers
+FROM l a JOIN l b ON a.paper_id = b.paper_id AND a.subject < b.subject
+GROUP BY a.subject, b.subject
+"""
+
+AUTHOR_SUBJECT_COUNTS_SQL = _CORPUS + """
+, n AS (SELECT DISTINCT paper_id, author FROM paper_authors),
+  l AS (SELECT DISTINCT paper_id, subject FROM meta WHERE subject IS NOT NULL)
+SELECT n.author, l.subject, count(*)::BIGINT AS papers
+FROM n JOIN l ON n.paper_id = l.paper_id GROUP BY n.author, l.subject
+"""

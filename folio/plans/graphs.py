@@ -4,6 +4,7 @@ numbering and paper similarity."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from folio.operators import graph as g
 from folio.sources import tables
@@ -56,3 +57,21 @@ def similar_papers_above_threshold(spark: SparkSession, root: str, threshold: fl
 
 def approx_similar_papers(spark: SparkSession, root: str, threshold: float = 0.5) -> DataFrame:
     return g.approx_similar_pairs(tables.words(spark, root), threshold)
+
+
+def coauthor_components(spark: SparkSession, root: str) -> DataFrame:
+    """``(author, component, size)``: connected components of the undirected
+    co-author graph, each named by its smallest author name; authors without
+    co-authors form components of their own.
+
+    All names of one list are connected, so each list contributes a star
+    (every name to the list's smallest name) instead of all its pairs: the
+    same components from one edge per name occurrence.
+    """
+    authors = tables.authors(spark, root)
+    lists = authors.select(F.array_distinct("authors").alias("a")).where(F.size("a") >= 2)
+    stars = lists.select(F.explode("a").alias("src"), F.array_min("a").alias("dst"))
+    names = authors.select(F.explode("authors").alias("name"))
+    comps = g.connected_components(stars, names)
+    sizes = comps.groupBy("component").agg(F.count("*").alias("size"))
+    return comps.join(sizes, "component").select(F.col("name").alias("author"), "component", "size")

@@ -168,3 +168,13 @@ SELECT 'q5', NULL, rank, NULL, word, tfidf FROM (
   SELECT word, tfidf, (row_number() OVER (ORDER BY tfidf, word))::INTEGER AS rank FROM scores
 ) WHERE rank <= 20
 """
+
+
+def subject_cross_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct papers filed under each pair of subjects."""
+    return q.subject_cross_listings(tables.meta(spark, root))
+
+
+def author_subject_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct papers per author name and subject."""
+    return q.author_subject_counts(tables.meta(spark, root), tables.authors(spark, root))

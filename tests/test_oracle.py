@@ -47,6 +47,8 @@ CASES = {
     "paper_tfidf": (questions.paper_tfidf, t_ops.PAPER_TFIDF_SQL),
     "paper_keywords": (questions.paper_keywords, t_ops.PAPER_KEYWORDS_SQL),
     "question_suite": (questions.question_suite, questions.QUESTION_SUITE_SQL),
+    "subject_cross_listings": (questions.subject_cross_listings, q_ops.SUBJECT_CROSS_LISTINGS_SQL),
+    "author_subject_counts": (questions.author_subject_counts, q_ops.AUTHOR_SUBJECT_COUNTS_SQL),
     "coauthor_pairs": (graphs.coauthor_pairs, g_ops.COAUTHOR_PAIRS_SQL),
     "coauthor_edges": (graphs.coauthor_edges, g_ops.COAUTHOR_EDGES_SQL),
     "coauthor_edges_undirected": (graphs.coauthor_edges_undirected, g_ops.COAUTHOR_EDGES_UNDIRECTED_SQL),
