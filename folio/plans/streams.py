@@ -37,7 +37,9 @@ def stream_author_paper_counts(spark: SparkSession, root: str, output: str | Non
 
 def stream_daily_new_papers(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     out = output or scratch_path(spark, "stream_daily")
-    q = hs.start_daily_new_papers(_records(spark, root), f"{out}/seen", f"{out}/progress", f"{out}/checkpoint")
+    q = hs.start_daily_new_papers(
+        _records(spark, root), f"{out}/seen", f"{out}/progress", f"{out}/checkpoint", emitted_path=f"{out}/emitted"
+    )
     q.awaitTermination()
     return hs.daily_new_papers(spark, f"{out}/seen")
 

@@ -135,6 +135,7 @@ def start_daily_new_papers(
     checkpoint: str,
     lateness_days: int = 7,
     available_now: bool = True,
+    emitted_path: str | None = None,
 ) -> StreamingQuery:
     """Log the (day, area, identifier) of every counted, on-time record.
 
@@ -143,6 +144,10 @@ def start_daily_new_papers(
     greatest of all earlier micro-batches (kept in a progress log) and of
     earlier response times inside this micro-batch (a running maximum over
     the batch's distinct response times; its size is bounded by the trigger).
+
+    With ``emitted_path`` every micro-batch also emits the final counts of
+    the days it closes: days that fall more than the allowed lateness behind
+    the greatest datestamp seen so far, and so can receive no more records.
     """
     spark = records.sparkSession
     prepared = records.select(
@@ -167,11 +172,30 @@ def start_daily_new_papers(
             "day", F.explode("areas").alias("area"), "identifier"
         ).distinct()
         changelog.write_batch(kept, seen_path, batch_id)
+        if emitted_path:
+            newest = batch.agg(F.max("day")).first()[0]
+            latest = max(d for d in (prior, newest) if d is not None) if (prior or newest) else None
+            if latest is not None:
+                closes = F.col("day") < F.date_sub(F.lit(latest), lateness_days)
+                if prior is not None:
+                    closes = closes & (F.col("day") >= F.date_sub(F.lit(prior), lateness_days))
+                seen = changelog.read_log(spark, seen_path).where(F.col("batch_id") <= batch_id)
+                final = seen.where(closes).select("day", "area", "identifier").distinct()
+                final = final.groupBy("day", "area").agg(F.count("*").alias("papers"))
+                changelog.write_batch(final, emitted_path, batch_id)
         changelog.write_batch(batch.agg(F.max("day").alias("max_day")), progress_path, batch_id)
 
     return _start(prepared, "append", apply, checkpoint, available_now)
 
 
+def emitted_daily_counts(spark: SparkSession, emitted_path: str) -> DataFrame:
+    """``(day, area, papers)`` as emitted once each day closed."""
+    log = changelog.read_log(spark, emitted_path)
+    if log is None:
+        return spark.createDataFrame([], "day date, area string, papers bigint")
+    return log.select("day", "area", "papers")
+
+
 def daily_new_papers(
     spark: SparkSession, seen_path: str, progress_path: str | None = None, lateness_days: int = 7
 ) -> DataFrame:

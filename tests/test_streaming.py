@@ -96,8 +96,11 @@ def test_daily_counts_drop_late_records(spark, tmp_path):
     df.coalesce(1).write.parquet(str(folder))
     out = str(tmp_path / "out")
     hs.start_daily_new_papers(
-        hs.read_record_stream(spark, str(folder), df.schema), f"{out}/seen", f"{out}/progress", f"{out}/cp"
+        hs.read_record_stream(spark, str(folder), df.schema), f"{out}/seen", f"{out}/progress", f"{out}/cp",
+        emitted_path=f"{out}/emitted",
     ).awaitTermination()
+    # Days more than seven days behind the newest datestamp are final.
+    assert rows(hs.emitted_daily_counts(spark, f"{out}/emitted")) == [(dt.date(2016, 1, 20), "math", 1)]
     got = rows(hs.daily_new_papers(spark, f"{out}/seen"))
     assert got == [
         (dt.date(2016, 1, 20), "math", 1),
