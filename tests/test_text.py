@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from folio.functions import text
 from folio.sources import lines
@@ -95,4 +94,3 @@ def test_parse_is_narrow(spark, sf001):
     plan = tables.words(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "Python" not in plan
-    assert F is not None
