@@ -35,6 +35,7 @@ _TOKEN = r"[A-Za-z_]+"
 
 
 def col_of(c: str | Column) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 

@@ -11,51 +11,63 @@ from folio.sources import tables
 
 
 def coauthor_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Every ordered pair of names sharing an author list, in list order (i < j)."""
     return g.coauthor_pairs(tables.authors(spark, root))
 
 
 def coauthor_edges(spark: SparkSession, root: str) -> DataFrame:
+    """Directed co-author graph: how often each ordered name pair occurs."""
     return g.coauthor_edges(tables.authors(spark, root))
 
 
 def coauthor_edges_undirected(spark: SparkSession, root: str) -> DataFrame:
+    """Undirected co-author graph: both directions of a name pair merged."""
     return g.coauthor_edges(tables.authors(spark, root), undirected=True)
 
 
 def ranked_coauthor_edges(spark: SparkSession, root: str) -> DataFrame:
+    """Directed co-author edges ranked from heaviest to lightest (ties by names)."""
     return g.ranked_edges(g.coauthor_edges(tables.authors(spark, root)))
 
 
 def author_vertices(spark: SparkSession, root: str) -> DataFrame:
+    """Dense ids for every distinct author name, numbered in code-point order."""
     return g.author_vertices(tables.authors(spark, root))
 
 
 def encoded_coauthor_edges(spark: SparkSession, root: str) -> DataFrame:
+    """The directed co-author graph with names replaced by vertex ids, ready for graph algorithms."""
     authors = tables.authors(spark, root)
     return g.encode_edges(g.coauthor_edges(authors), g.author_vertices(authors), "author")
 
 
 def author_collaborator_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per author: distinct co-authors and the total weight of the pairings it is part of."""
     return g.collaborator_counts(g.coauthor_edges(tables.authors(spark, root)))
 
 
 def subject_word_bags(spark: SparkSession, root: str, subject: str = "math") -> DataFrame:
+    """The stored word bags of the papers listed under ``subject``."""
     return g.subject_word_bags(tables.meta(spark, root), tables.words(spark, root), subject)
 
 
 def paper_vertices(spark: SparkSession, root: str, subject: str = "math") -> DataFrame:
+    """Dense ids for the papers of one subject, the vertices of its similarity graph."""
     return g.paper_vertices(subject_word_bags(spark, root, subject))
 
 
 def similarity_edges(spark: SparkSession, root: str, subject: str = "math") -> DataFrame:
+    """Exact Jaccard graph of one subject's papers: partial overlaps, both directions."""
     return g.similarity_edges(subject_word_bags(spark, root, subject))
 
 
 def similar_papers_above_threshold(spark: SparkSession, root: str, threshold: float = 0.5) -> DataFrame:
+    """Every pair of papers in the corpus whose word sets have Jaccard >= ``threshold``."""
     return g.similar_pairs_above(tables.words(spark, root), threshold)
 
 
 def approx_similar_papers(spark: SparkSession, root: str, threshold: float = 0.5) -> DataFrame:
+    """Near-duplicate paper pairs found with MinHash LSH, with exact weights >= ``threshold``."""
     return g.approx_similar_pairs(tables.words(spark, root), threshold)
 
 

@@ -34,14 +34,17 @@ def extract_words(spark: SparkSession, root: str, output: str | None = None) ->
 
 
 def dedupe_raw_papers(spark: SparkSession, root: str) -> DataFrame:
+    """One landed row per (paper, subject area): repeats from overlapping windows and repeated lines removed."""
     return corpus.dedupe_raw_papers(tables.table(spark, root, "raw_papers"))
 
 
 def duplicate_listings_report(spark: SparkSession, root: str) -> DataFrame:
+    """Papers stored more than once, with their row, category, file and exact-repeat counts."""
     return corpus.duplicate_listings_report(tables.table(spark, root, "raw_papers"))
 
 
 def raw_papers_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed file: rows lacking an id, title, abstract or valid date, https ids and repeats."""
     return corpus.raw_papers_quality_report(tables.table(spark, root, "raw_papers"))
 
 

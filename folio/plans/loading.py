@@ -15,22 +15,27 @@ JDBC_URL_CONF = "spark.folio.jdbc.url"
 
 
 def parse_meta_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The metadata shards as a typed table (paper_id, subject, dt, title)."""
     return tables.meta(spark, root)
 
 
 def parse_author_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The author list file as (paper_id, ordered author names)."""
     return tables.authors(spark, root)
 
 
 def parse_word_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The word-bag file as (paper_id, ordered tokens)."""
     return tables.words(spark, root)
 
 
 def sanitize_meta(spark: SparkSession, root: str) -> DataFrame:
+    """Metadata cleaned for a relational bulk load: trimmed ids, titles without backslashes or bars."""
     return loading.sanitize_meta(tables.meta(spark, root))
 
 
 def sanitize_author_lists(spark: SparkSession, root: str) -> DataFrame:
+    """Author lists cleaned for array literals: no colons, backslashes, quotes or empty names."""
     return loading.sanitize_list(tables.authors(spark, root), "authors")
 
 
@@ -101,12 +106,14 @@ def overwrite_subject_partition(spark: SparkSession, root: str, subject: str = "
 
 
 def materialize_paper_authors(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Store the long author table (one row per author occurrence) as catalog table ``paper_authors``."""
     catalog.materialize_long_table(tables.authors(spark, root), "authors", "author", "paper_authors",
                                    location or scratch_path(spark, "paper_authors"))
     return spark.table("paper_authors")
 
 
 def materialize_paper_words(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Store the long word table (one row per token occurrence) as catalog table ``paper_words``."""
     catalog.materialize_long_table(tables.words(spark, root), "words", "word", "paper_words",
                                    location or scratch_path(spark, "paper_words"))
     return spark.table("paper_words")

@@ -13,90 +13,112 @@ from folio.sources import tables
 
 
 def subject_word_counts(spark: SparkSession, root: str, subject: str = "math") -> DataFrame:
+    """Token occurrences of the papers listed under ``subject``."""
     return q.subject_word_counts(tables.meta(spark, root), tables.words(spark, root), subject)
 
 
 def top_words_in_subject(spark: SparkSession, root: str, subject: str = "math", k: int = 20) -> DataFrame:
+    """Question one: the k most frequent words of one subject."""
     return q.top_words_in_subject(tables.meta(spark, root), tables.words(spark, root), subject, k)
 
 
 def top_words_by_subject(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """The k most frequent words of every subject, in one pass."""
     return q.top_words_by_subject(tables.meta(spark, root), tables.words(spark, root), k)
 
 
 def author_paper_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Occurrences of each exact author name over all lists."""
     return q.author_paper_counts(tables.authors(spark, root))
 
 
 def most_active_authors(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Question two: the k authors with the most stored papers."""
     return q.most_active_authors(tables.authors(spark, root), k)
 
 
 def authors_per_paper(spark: SparkSession, root: str) -> DataFrame:
+    """Number of authors on each stored author list."""
     return q.authors_per_paper(tables.authors(spark, root))
 
 
 def avg_authors_per_paper(spark: SparkSession, root: str) -> DataFrame:
+    """Question three: mean number of authors per stored paper."""
     return q.avg_authors_per_paper(tables.authors(spark, root))
 
 
 def author_word_counts(spark: SparkSession, root: str, threshold: int = 10) -> DataFrame:
+    """Author-word counts above ``threshold`` (each author item with each token of a paper)."""
     return q.author_word_counts(tables.authors(spark, root), tables.words(spark, root), threshold)
 
 
 def top_author_words(spark: SparkSession, root: str, threshold: int = 10, k: int = 20) -> DataFrame:
+    """Question four: the k largest author-word counts."""
     return q.top_author_words(tables.authors(spark, root), tables.words(spark, root), threshold, k)
 
 
 def author_word_window_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Every author-token occurrence with the corpus-wide count of its pair."""
     return q.author_word_window_counts(tables.authors(spark, root), tables.words(spark, root))
 
 
 def author_word_squared_counts(spark: SparkSession, root: str, threshold: int = 10) -> DataFrame:
+    """Author-word pairs above ``threshold`` with their squared count (the window-sum form)."""
     return q.author_word_squared_counts(tables.authors(spark, root), tables.words(spark, root), threshold)
 
 
 def lowest_author_words_squared(spark: SparkSession, root: str, threshold: int = 10, k: int = 20) -> DataFrame:
+    """Question four, window-sum form: the k smallest squared counts above ``threshold``."""
     return q.lowest_author_words_squared(tables.authors(spark, root), tables.words(spark, root), threshold, k)
 
 
 def author_top_words(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Each author's k most used words."""
     return q.author_top_words(tables.authors(spark, root), tables.words(spark, root), k)
 
 
 def term_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """Raw count of each word in each paper, summed over its stored rows."""
     return q.term_frequency(tables.words(spark, root))
 
 
 def collection_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """Total occurrences of each word over all stored bags."""
     return t.collection_frequency(tables.words(spark, root))
 
 
 def document_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """Number of distinct papers holding each word."""
     return t.document_frequency(tables.words(spark, root))
 
 
 def corpus_size(spark: SparkSession, root: str) -> DataFrame:
+    """Number of stored word bags, the N of question five."""
     return t.corpus_size(tables.words(spark, root))
 
 
 def tfidf_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct (word, score) pairs of tf * log2(N / collection frequency), rounded to six places."""
     return t.tfidf_scores(tables.words(spark, root))
 
 
 def lowest_tfidf(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """Question five: the k lowest TF-IDF scores."""
     return t.lowest_tfidf(tables.words(spark, root), k)
 
 
 def top_tfidf(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """Question five, descending form: the k highest TF-IDF scores."""
     return t.top_tfidf(tables.words(spark, root), k)
 
 
 def paper_tfidf(spark: SparkSession, root: str) -> DataFrame:
+    """Textbook TF-IDF of every word in every paper (one bag per paper, document frequency)."""
     return t.paper_tfidf(tables.words(spark, root))
 
 
 def paper_keywords(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The k most characteristic words of every paper by textbook TF-IDF."""
     return t.paper_keywords(tables.words(spark, root), k)
 
 

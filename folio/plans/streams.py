@@ -21,12 +21,14 @@ def _records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_harvest_upsert(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Current papers kept from the record stream: newer versions replace older, deletions remove."""
     out = output or scratch_path(spark, "stream_papers")
     hs.start_harvest_upsert(_records(spark, root), f"{out}/papers", f"{out}/checkpoint").awaitTermination()
     return hs.current_papers(spark, f"{out}/papers")
 
 
 def stream_author_paper_counts(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Live papers per author name from the record stream, retracting superseded versions."""
     out = output or scratch_path(spark, "stream_authors")
     q = hs.start_harvest_upsert(
         _records(spark, root), f"{out}/papers", f"{out}/checkpoint", author_counts_path=f"{out}/authors"
@@ -36,6 +38,7 @@ def stream_author_paper_counts(spark: SparkSession, root: str, output: str | Non
 
 
 def stream_daily_new_papers(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Distinct papers per datestamp day and area from the record stream, late records dropped."""
     out = output or scratch_path(spark, "stream_daily")
     q = hs.start_daily_new_papers(
         _records(spark, root), f"{out}/seen", f"{out}/progress", f"{out}/checkpoint", emitted_path=f"{out}/emitted"
@@ -45,6 +48,7 @@ def stream_daily_new_papers(spark: SparkSession, root: str, output: str | None =
 
 
 def stream_subject_word_counts(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Running word counts per area over the abstracts in the record stream."""
     out = output or scratch_path(spark, "stream_words")
     stops = stop_word_list(tables.stop_words(spark, root))
     q = hs.start_subject_word_counts(_records(spark, root), stops, f"{out}/counts", f"{out}/checkpoint")
