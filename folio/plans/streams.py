@@ -54,3 +54,14 @@ def stream_subject_word_counts(spark: SparkSession, root: str, output: str | Non
     q = hs.start_subject_word_counts(_records(spark, root), stops, f"{out}/counts", f"{out}/checkpoint")
     q.awaitTermination()
     return hs.subject_word_counts(spark, f"{out}/counts")
+
+
+def closed_daily_new_papers(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """The daily counts as the stream emits them: only days that fell more than
+    the allowed lateness behind the newest datestamp, each emitted once."""
+    out = output or scratch_path(spark, "stream_daily_closed")
+    q = hs.start_daily_new_papers(
+        _records(spark, root), f"{out}/seen", f"{out}/progress", f"{out}/checkpoint", emitted_path=f"{out}/emitted"
+    )
+    q.awaitTermination()
+    return hs.emitted_daily_counts(spark, f"{out}/emitted")

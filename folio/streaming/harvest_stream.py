@@ -301,6 +301,12 @@ FROM (SELECT r.day, unnest(r.areas) AS area, r.identifier
 GROUP BY day, area
 """
 
+CLOSED_DAILY_NEW_PAPERS_SQL = STREAM_DAILY_NEW_PAPERS_SQL.replace(
+    "GROUP BY day, area",
+    f"""WHERE day < (SELECT max({_DATE.format(x="header.datestamp")}) FROM oai_records) - INTERVAL 7 DAY
+GROUP BY day, area""",
+)
+
 STREAM_SUBJECT_WORD_COUNTS_SQL = r"""
 SELECT area, word, count(*)::BIGINT AS cnt FROM (
   SELECT area, unnest(words) AS word FROM (SELECT unnest(areas) AS area, words FROM (

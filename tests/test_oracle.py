@@ -86,6 +86,7 @@ CASES = {
     "stream_author_paper_counts": (streams.stream_author_paper_counts, s_ops.STREAM_AUTHOR_PAPER_COUNTS_SQL),
     "stream_daily_new_papers": (streams.stream_daily_new_papers, s_ops.STREAM_DAILY_NEW_PAPERS_SQL),
     "stream_subject_word_counts": (streams.stream_subject_word_counts, s_ops.STREAM_SUBJECT_WORD_COUNTS_SQL),
+    "closed_daily_new_papers": (streams.closed_daily_new_papers, s_ops.CLOSED_DAILY_NEW_PAPERS_SQL),
 }
 
 
