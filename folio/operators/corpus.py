@@ -74,6 +74,16 @@ def _whole_row():
     return F.struct(*[F.col(c) for c in RAW_COLUMNS])
 
 
+def _row_fingerprint():
+    """A 96-bit fingerprint of a whole landed row (64-bit xxHash and 32-bit
+    Murmur3 over all seven columns).  Counting distinct rows by fingerprint
+    moves a few bytes per row through the shuffle instead of whole abstracts;
+    two different rows of one paper or file share it with probability about
+    2^-96."""
+    cols = [F.col(c) for c in RAW_COLUMNS]
+    return F.struct(F.xxhash64(*cols).alias("x"), F.hash(*cols).alias("m"))
+
+
 def dedupe_raw_papers(raw: DataFrame) -> DataFrame:
     """One landed row per (paper_id, category): the greatest row comparing
     source_file, then title, abstract, date, subject, url, authors (lists
@@ -85,9 +95,11 @@ def dedupe_raw_papers(raw: DataFrame) -> DataFrame:
 
 def duplicate_listings_report(raw: DataFrame) -> DataFrame:
     """Papers stored more than once: ``(paper_id, rows, categories, files,
-    exact_repeats)``.  Whole rows are counted first, so exact repeats of a
-    hot paper collapse before the per-paper step."""
-    copies = with_paper_id(raw).groupBy("paper_id", "category", *RAW_COLUMNS).agg(F.count("*").alias("c"))
+    exact_repeats)``.  Identical rows are counted first, by row fingerprint,
+    so exact repeats of a hot paper collapse map-side before the per-paper
+    step and no abstract crosses the shuffle."""
+    keyed = with_paper_id(raw).select("paper_id", "category", "source_file", _row_fingerprint().alias("_k"))
+    copies = keyed.groupBy("paper_id", "category", "source_file", "_k").agg(F.count("*").alias("c"))
     per_paper = copies.groupBy("paper_id").agg(
         F.sum("c").alias("rows"),
         F.sort_array(F.collect_set("category")).alias("categories"),
@@ -101,11 +113,11 @@ def duplicate_listings_report(raw: DataFrame) -> DataFrame:
 
 def raw_papers_quality_report(raw: DataFrame) -> DataFrame:
     """Per landed file: rows, rows lacking a URL, title, abstract or valid first
-    date, rows with an https id, and exact repeats."""
+    date, rows with an https id, and exact repeats.  The per-row checks are
+    evaluated before the shuffle; identical rows are counted by fingerprint."""
     def empty(c: str):
         return F.col(c).isNull() | (F.size(c) == 0)
 
-    copies = raw.groupBy(*RAW_COLUMNS).agg(F.count("*").alias("c"))
     flags = {
         "no_url": empty("url"),
         "no_title": empty("title"),
@@ -113,9 +125,13 @@ def raw_papers_quality_report(raw: DataFrame) -> DataFrame:
         "bad_date": empty("date") | text.parse_date(text.first_item("date")).isNull(),
         "https_ids": F.coalesce(text.first_item("url").startswith("https://"), F.lit(False)),
     }
+    flagged = raw.select(
+        "source_file", _row_fingerprint().alias("_k"), *[cond.alias(name) for name, cond in flags.items()]
+    )
+    copies = flagged.groupBy("source_file", "_k", *flags.keys()).agg(F.count("*").alias("c"))
     per_file = copies.groupBy("source_file").agg(
         F.sum("c").alias("rows"),
-        *[F.sum(F.when(cond, F.col("c")).otherwise(0)).alias(name) for name, cond in flags.items()],
+        *[F.sum(F.when(F.col(name), F.col("c")).otherwise(0)).alias(name) for name in flags],
         F.count("*").alias("_distinct"),
     )
     return per_file.select(
