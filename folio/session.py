@@ -13,15 +13,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs are written for: adaptive execution (coalescing small
-# shuffle partitions, splitting skewed join partitions), UTC session time.
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-}
-
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, creating a local one only if unset."""
