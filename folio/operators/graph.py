@@ -329,14 +329,15 @@ WHERE shared / (sa.n + sb.n - shared) >= 0.5
 """
 
 
-def connected_components(edges: DataFrame, vertices: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     """``(name, component)``: the smallest name of each vertex's connected
     component in an undirected graph given as ``(src, dst)`` name pairs.
 
     Minimum-label propagation with pointer jumping: every round each vertex
     takes the smallest label among itself and its neighbours, then the label
-    of its label.  Labels only decrease, so the loop stops when a round
-    changes nothing.  Each round is two shuffle joins and a partial-aggregated
+    of its label.  Labels only decrease, so the loop always ends, when a
+    round changes nothing (within about log2 of the diameter rounds after
+    the labels first spread, thanks to the jumps).  Each round is two shuffle joins and a partial-aggregated
     minimum (a hub vertex never gathers its neighbours in one task), and the
     labels are checkpointed so lineage stays one round deep.
     """
@@ -345,7 +346,7 @@ def connected_components(edges: DataFrame, vertices: DataFrame, max_rounds: int
     both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     both = both.checkpoint()
     labels = vertices.select(F.col("name"), F.col("name").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offered = both.join(labels.withColumnRenamed("name", "src"), "src").select(
             F.col("dst").alias("name"), "label"
         )
