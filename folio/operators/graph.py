@@ -336,8 +336,8 @@ def connected_components(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     Minimum-label propagation with pointer jumping: every round each vertex
     takes the smallest label among itself and its neighbours, then the label
     of its label.  Labels only decrease, so the loop always ends, when a
-    round changes nothing (within about log2 of the diameter rounds after
-    the labels first spread, thanks to the jumps).  Each round is two shuffle joins and a partial-aggregated
+    round changes nothing; the jumps shorten label chains, so it usually
+    takes far fewer rounds than the graph's diameter.  Each round is two shuffle joins and a partial-aggregated
     minimum (a hub vertex never gathers its neighbours in one task), and the
     labels are checkpointed so lineage stays one round deep.
     """
