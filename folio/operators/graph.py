@@ -222,7 +222,8 @@ def approx_similar_pairs(
     """``(src, dst, weight)``, src < dst: near-duplicate pairs by MinHash LSH.
 
     Each paper's word set gets ``bands * rows`` MinHash values (seeded 64-bit
-    hashes, minimised in one map-side partial aggregation per paper); papers
+    hashes of each word's hash, minimised in one map-side partial
+    aggregation per paper); papers
     agreeing on all ``rows`` values of some band become candidates, found
     with the skew-safe pair enumeration per (band, signature).  A pair with
     Jaccard s is found with probability 1 - (1 - s^rows)^bands (over 0.99 at
@@ -230,9 +231,13 @@ def approx_similar_pairs(
     returned weights are exact and at least ``threshold``.
     """
     k = bands * rows
-    exploded = words.select("paper_id", F.explode("words").alias("word"))
-    mins = exploded.groupBy("paper_id").agg(
-        *[F.min(F.xxhash64(F.col("word"), F.lit(i))).alias(f"_h{i}") for i in range(k)]
+    # Hashing dominates this job (k hashes per token), so the compact bag rows
+    # are spread over every partition first; each word is hashed once and the
+    # k MinHash values are derived from that 64-bit hash.
+    bags = spread(words.select("paper_id", F.array_distinct("words").alias("words")))
+    hashed = bags.select("paper_id", F.explode(F.transform("words", lambda w: F.xxhash64(w))).alias("h"))
+    mins = hashed.groupBy("paper_id").agg(
+        *[F.min(F.xxhash64(F.col("h"), F.lit(i))).alias(f"_h{i}") for i in range(k)]
     )
     signatures = F.array(
         *[F.xxhash64(*[F.col(f"_h{b * rows + r}") for r in range(rows)]) for b in range(bands)]
