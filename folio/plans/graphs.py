@@ -87,3 +87,23 @@ def coauthor_components(spark: SparkSession, root: str) -> DataFrame:
     comps = g.connected_components(stars, names)
     sizes = comps.groupBy("component").agg(F.count("*").alias("size"))
     return comps.join(sizes, "component").select(F.col("name").alias("author"), "component", "size")
+
+
+# Reference SQL (DuckDB, over the raw line tables): every name reaches the
+# labels of its component through the per-list stars; the component is the
+# smallest reachable name.
+COAUTHOR_COMPONENTS_SQL = g._CORPUS + """
+, lists AS (SELECT list_distinct(authors) AS a FROM authors WHERE len(list_distinct(authors)) >= 2),
+  star AS (SELECT unnest(a) AS src, list_min(a) AS dst FROM lists),
+  links AS (SELECT src, dst FROM star WHERE src <> dst UNION SELECT dst, src FROM star WHERE src <> dst),
+  names AS (SELECT DISTINCT author AS name FROM paper_authors),
+  reach AS (
+    WITH RECURSIVE r(name, label) AS (
+      SELECT name, name FROM names
+      UNION
+      SELECT l.dst, r.label FROM r JOIN links l ON r.name = l.src
+    )
+    SELECT name, min(label) AS component FROM r GROUP BY name
+  )
+SELECT name AS author, component, (count(*) OVER (PARTITION BY component))::BIGINT AS size FROM reach
+"""

@@ -59,6 +59,7 @@ CASES = {
     "subject_word_bags": (graphs.subject_word_bags, g_ops.SUBJECT_WORD_BAGS_SQL),
     "paper_vertices": (graphs.paper_vertices, g_ops.PAPER_VERTICES_SQL),
     "similarity_edges": (graphs.similarity_edges, g_ops.SIMILARITY_EDGES_SQL),
+    "coauthor_components": (graphs.coauthor_components, graphs.COAUTHOR_COMPONENTS_SQL),
     "similar_papers_above_threshold": (graphs.similar_papers_above_threshold,
                                        g_ops.SIMILAR_PAPERS_ABOVE_THRESHOLD_SQL),
     "extract_meta": (landing.extract_meta, c_ops.EXTRACT_META_SQL),
