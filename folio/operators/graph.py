@@ -179,11 +179,12 @@ def similar_pairs_above(words: DataFrame, threshold: float = 0.5, block_size: in
     WWW 2008): words are ordered globally from rarest to most common; two
     sets with Jaccard >= t must share a word among the first
     ``n - ceil(t * n) + 1`` words of each set.  Candidates meeting in those
-    prefixes must also pass the length filter and a positional bound: if the
-    last shared prefix word sits at positions i and j, the overlap is at most
-    the shared prefix words plus ``min(|x| - i - 1, |y| - j - 1)``, which
-    must reach ``t / (1 + t) * (|x| + |y|)``.  Survivors are verified
-    exactly.  Common words rarely sit in a prefix, so the quadratic blow-up
+    prefixes must also pass the length filter, meet within the shorter
+    ``n - ceil(2t / (1 + t) * n) + 1`` prefix of the smaller set, and pass a
+    positional bound: if the last shared prefix word sits at positions i and
+    j, the overlap is at most the shared prefix words plus
+    ``min(|x| - i - 1, |y| - j - 1)``, which must reach
+    ``t / (1 + t) * (|x| + |y|)``.  Survivors are verified exactly.  Common words rarely sit in a prefix, so the quadratic blow-up
     of frequent words is avoided.
     """
     if not 0.0 < threshold <= 1.0:
@@ -202,7 +203,16 @@ def similar_pairs_above(words: DataFrame, threshold: float = 0.5, block_size: in
     prefix = prefix.select("paper_id", "n", "pos", F.col("_w.word").alias("word"))
     cands = pairs_sharing_key(prefix, ["word"], "paper_id", ["n", "pos"], block_size)
     lo, hi = F.least("src_n", "dst_n"), F.greatest("src_n", "dst_n")
-    cands = cands.where(lo >= hi * F.lit(threshold) - eps)
+    # The smaller set of a qualifying pair shares its first common word within
+    # its first n - ceil(2t / (1 + t) * n) + 1 words, so rows met beyond that
+    # point of the smaller set are not needed to find or bound the pair.
+    def mid(n):
+        return n - F.ceil(n * F.lit(2 * threshold / (1 + threshold)) - eps) + 1
+
+    in_mid = F.when(
+        F.col("src_n") <= F.col("dst_n"), F.col("src_pos") < mid(F.col("src_n"))
+    ).otherwise(F.col("dst_pos") < mid(F.col("dst_n")))
+    cands = cands.where((lo >= hi * F.lit(threshold) - eps) & in_mid)
     per_pair = cands.groupBy("src", "dst", "src_n", "dst_n").agg(
         F.count("*").alias("c"), F.max("src_pos").alias("i"), F.max("dst_pos").alias("j")
     )

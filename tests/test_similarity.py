@@ -59,7 +59,10 @@ def test_similarity_edges_match_all_pairs(spark, seed, block):
     assert got == expected
 
 
-@pytest.mark.parametrize("seed, threshold, block", [(4, 0.5, 2), (5, 0.3, 4096), (6, 0.8, 3)])
+@pytest.mark.parametrize(
+    "seed, threshold, block",
+    [(4, 0.5, 2), (5, 0.3, 4096), (6, 0.8, 3), (8, 0.4, 5), (9, 0.6, 4096), (10, 0.9, 2), (11, 1.0, 3)],
+)
 def test_threshold_pairs_are_exact(spark, seed, threshold, block):
     bags = random_bags(seed)
     sets, pairs = brute_force(bags)
