@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folio.operators.pairs import DEFAULT_BLOCK_SIZE, pairs_sharing_key, spread
-from folio.operators.questions import _CORPUS
+from folio.operators.questions import CORPUS_VIEWS_SQL
 from folio.operators.ranking import dense_index, sequential_index
 from folio.session import checkpoint_dir
 
@@ -272,28 +272,28 @@ _COAUTHOR_PAIRS = """
   )
 """
 
-COAUTHOR_PAIRS_SQL = _CORPUS + f"SELECT paper_id, src, dst FROM ({_COAUTHOR_PAIRS})"
+COAUTHOR_PAIRS_SQL = CORPUS_VIEWS_SQL + f"SELECT paper_id, src, dst FROM ({_COAUTHOR_PAIRS})"
 
-COAUTHOR_EDGES_SQL = _CORPUS + f"""
+COAUTHOR_EDGES_SQL = CORPUS_VIEWS_SQL + f"""
 SELECT src, dst, count(*)::BIGINT AS weight FROM ({_COAUTHOR_PAIRS}) GROUP BY src, dst
 """
 
-COAUTHOR_EDGES_UNDIRECTED_SQL = _CORPUS + f"""
+COAUTHOR_EDGES_UNDIRECTED_SQL = CORPUS_VIEWS_SQL + f"""
 SELECT least(src, dst) AS src, greatest(src, dst) AS dst, count(*)::BIGINT AS weight
 FROM ({_COAUTHOR_PAIRS}) GROUP BY least(src, dst), greatest(src, dst)
 """
 
-RANKED_COAUTHOR_EDGES_SQL = _CORPUS + f"""
+RANKED_COAUTHOR_EDGES_SQL = CORPUS_VIEWS_SQL + f"""
 SELECT src, dst, weight, (row_number() OVER (ORDER BY weight DESC, src, dst))::BIGINT AS rank
 FROM (SELECT src, dst, count(*)::BIGINT AS weight FROM ({_COAUTHOR_PAIRS}) GROUP BY src, dst)
 """
 
-AUTHOR_VERTICES_SQL = _CORPUS + """
+AUTHOR_VERTICES_SQL = CORPUS_VIEWS_SQL + """
 SELECT author, (row_number() OVER (ORDER BY author) - 1)::BIGINT AS id
 FROM (SELECT DISTINCT author FROM paper_authors)
 """
 
-ENCODED_COAUTHOR_EDGES_SQL = _CORPUS + f"""
+ENCODED_COAUTHOR_EDGES_SQL = CORPUS_VIEWS_SQL + f"""
 , v AS (SELECT author, (row_number() OVER (ORDER BY author) - 1)::BIGINT AS id
         FROM (SELECT DISTINCT author FROM paper_authors))
 SELECT vs.id AS src_id, vd.id AS dst_id, e.weight
@@ -301,7 +301,7 @@ FROM (SELECT src, dst, count(*)::BIGINT AS weight FROM ({_COAUTHOR_PAIRS}) GROUP
 JOIN v vs ON e.src = vs.author JOIN v vd ON e.dst = vd.author
 """
 
-AUTHOR_COLLABORATOR_COUNTS_SQL = _CORPUS + f"""
+AUTHOR_COLLABORATOR_COUNTS_SQL = CORPUS_VIEWS_SQL + f"""
 , e AS (SELECT src, dst, count(*)::BIGINT AS weight FROM ({_COAUTHOR_PAIRS}) GROUP BY src, dst),
   ends AS (SELECT src AS author, dst AS other, weight FROM e
            UNION ALL SELECT dst AS author, src AS other, weight FROM e WHERE src <> dst)
@@ -314,14 +314,14 @@ _SUBJECT_BAGS = """
   SELECT * FROM words WHERE paper_id IN (SELECT paper_id FROM meta WHERE subject = 'math')
 """
 
-SUBJECT_WORD_BAGS_SQL = _CORPUS + f"SELECT paper_id, words FROM ({_SUBJECT_BAGS})"
+SUBJECT_WORD_BAGS_SQL = CORPUS_VIEWS_SQL + f"SELECT paper_id, words FROM ({_SUBJECT_BAGS})"
 
-PAPER_VERTICES_SQL = _CORPUS + f"""
+PAPER_VERTICES_SQL = CORPUS_VIEWS_SQL + f"""
 SELECT paper_id, (row_number() OVER (ORDER BY paper_id) - 1)::BIGINT AS id
 FROM (SELECT DISTINCT paper_id FROM ({_SUBJECT_BAGS}))
 """
 
-SIMILARITY_EDGES_SQL = _CORPUS + f"""
+SIMILARITY_EDGES_SQL = CORPUS_VIEWS_SQL + f"""
 , sets AS (SELECT paper_id, list_distinct(flatten(list(words))) AS ws
            FROM ({_SUBJECT_BAGS}) GROUP BY paper_id),
   pw AS (SELECT DISTINCT paper_id, unnest(ws) AS word FROM sets),
@@ -333,7 +333,7 @@ FROM ov JOIN sz sa ON ov.src = sa.paper_id JOIN sz sb ON ov.dst = sb.paper_id
 WHERE shared < sa.n + sb.n - shared
 """
 
-SIMILAR_PAPERS_ABOVE_THRESHOLD_SQL = _CORPUS + """
+SIMILAR_PAPERS_ABOVE_THRESHOLD_SQL = CORPUS_VIEWS_SQL + """
 , pw AS (SELECT DISTINCT paper_id, unnest(words) AS word FROM words),
   sz AS (SELECT paper_id, count(*) AS n FROM pw GROUP BY paper_id),
   ov AS (SELECT a.paper_id AS src, b.paper_id AS dst, count(*) AS shared

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folio.functions import text
-from folio.operators.questions import _CORPUS
+from folio.operators.questions import CORPUS_VIEWS_SQL
 
 # Characters removed from list items: colon, backslash, double quote.
 LIST_ITEM_BREAKERS = ':\\"'
@@ -56,7 +56,7 @@ _SANITIZED_AUTHORS = """
   FROM authors
 """
 
-SANITIZE_AUTHOR_LISTS_SQL = _CORPUS + f"SELECT paper_id, authors FROM ({_SANITIZED_AUTHORS})"
+SANITIZE_AUTHOR_LISTS_SQL = CORPUS_VIEWS_SQL + f"SELECT paper_id, authors FROM ({_SANITIZED_AUTHORS})"
 
 _SANITIZED_META = r"""
   SELECT regexp_replace(paper_id, '^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$', '', 'g') AS paper_id,
@@ -64,24 +64,24 @@ _SANITIZED_META = r"""
   FROM meta
 """
 
-SANITIZE_META_SQL = _CORPUS + f"SELECT paper_id, subject, dt, title FROM ({_SANITIZED_META})"
+SANITIZE_META_SQL = CORPUS_VIEWS_SQL + f"SELECT paper_id, subject, dt, title FROM ({_SANITIZED_META})"
 
 BULK_LOAD_META_SQL = SANITIZE_META_SQL
 
-BULK_LOAD_AUTHOR_LISTS_SQL = _CORPUS + f"""
+BULK_LOAD_AUTHOR_LISTS_SQL = CORPUS_VIEWS_SQL + f"""
 SELECT paper_id, '{{' || array_to_string(list_transform(authors, lambda x: '"' || x || '"'), ',') || '}}'
        AS authors_literal
 FROM ({_SANITIZED_AUTHORS})
 """
 
-BULK_LOAD_WORD_LISTS_SQL = _CORPUS + """
+BULK_LOAD_WORD_LISTS_SQL = CORPUS_VIEWS_SQL + """
 SELECT paper_id, '{' || array_to_string(list_transform(
          list_filter(list_transform(words, lambda x: replace(replace(replace(x, ':', ''), '\\', ''), '"', '')),
                      lambda x: x <> ''), lambda x: '"' || x || '"'), ',') || '}' AS words_literal
 FROM words
 """
 
-PAPERS_PER_SUBJECT_YEAR_SQL = _CORPUS + """
+PAPERS_PER_SUBJECT_YEAR_SQL = CORPUS_VIEWS_SQL + """
 SELECT subject, year(dt)::INTEGER AS year, count(*)::BIGINT AS rows, count(DISTINCT paper_id)::BIGINT AS papers
 FROM meta GROUP BY subject, year(dt)
 """

@@ -223,7 +223,9 @@ def author_word_window_counts(authors: DataFrame, words: DataFrame, max_rows_per
 # --------------------------------------------------------------------------
 # reference SQL (DuckDB, over the raw line tables)
 
-_CORPUS = f"""
+# Common table expressions every reference statement starts from: the three
+# parsed files and their long (exploded) forms.
+CORPUS_VIEWS_SQL = f"""
 WITH meta AS ({PARSED_META_LINES_SQL}),
      authors AS ({PARSED_AUTHOR_LINES_SQL}),
      words AS ({PARSED_WORD_LINES_SQL}),
@@ -231,14 +233,14 @@ WITH meta AS ({PARSED_META_LINES_SQL}),
      paper_authors AS (SELECT paper_id, unnest(authors) AS author FROM authors)
 """
 
-SUBJECT_WORD_COUNTS_SQL = _CORPUS + """
+SUBJECT_WORD_COUNTS_SQL = CORPUS_VIEWS_SQL + """
 SELECT w.word, count(*)::BIGINT AS cnt
 FROM meta m JOIN paper_words w ON m.paper_id = w.paper_id
 WHERE m.subject = 'math'
 GROUP BY w.word
 """
 
-TOP_WORDS_IN_SUBJECT_SQL = _CORPUS + """
+TOP_WORDS_IN_SUBJECT_SQL = CORPUS_VIEWS_SQL + """
 SELECT (row_number() OVER (ORDER BY cnt DESC, word))::INTEGER AS rank, word, cnt
 FROM (
   SELECT w.word, count(*)::BIGINT AS cnt
@@ -249,7 +251,7 @@ FROM (
 ORDER BY cnt DESC, word LIMIT 20
 """
 
-TOP_WORDS_BY_SUBJECT_SQL = _CORPUS + """
+TOP_WORDS_BY_SUBJECT_SQL = CORPUS_VIEWS_SQL + """
 SELECT subject, rank, word, cnt FROM (
   SELECT subject, word, cnt,
          (row_number() OVER (PARTITION BY subject ORDER BY cnt DESC, word))::INTEGER AS rank
@@ -262,21 +264,21 @@ SELECT subject, rank, word, cnt FROM (
 ) WHERE rank <= 20
 """
 
-AUTHOR_PAPER_COUNTS_SQL = _CORPUS + """
+AUTHOR_PAPER_COUNTS_SQL = CORPUS_VIEWS_SQL + """
 SELECT author, count(*)::BIGINT AS cnt FROM paper_authors GROUP BY author
 """
 
-MOST_ACTIVE_AUTHORS_SQL = _CORPUS + """
+MOST_ACTIVE_AUTHORS_SQL = CORPUS_VIEWS_SQL + """
 SELECT (row_number() OVER (ORDER BY cnt DESC, author))::INTEGER AS rank, author, cnt
 FROM (SELECT author, count(*)::BIGINT AS cnt FROM paper_authors GROUP BY author)
 ORDER BY cnt DESC, author LIMIT 10
 """
 
-AUTHORS_PER_PAPER_SQL = _CORPUS + """
+AUTHORS_PER_PAPER_SQL = CORPUS_VIEWS_SQL + """
 SELECT paper_id, len(authors)::INTEGER AS num_authors FROM authors
 """
 
-AVG_AUTHORS_PER_PAPER_SQL = _CORPUS + """
+AVG_AUTHORS_PER_PAPER_SQL = CORPUS_VIEWS_SQL + """
 SELECT avg(len(authors))::DOUBLE AS avg_authors FROM authors
 """
 
@@ -286,28 +288,28 @@ _AUTHOR_WORD_TOTALS = """
   GROUP BY a.author, w.word
 """
 
-AUTHOR_WORD_COUNTS_SQL = _CORPUS + f"""
+AUTHOR_WORD_COUNTS_SQL = CORPUS_VIEWS_SQL + f"""
 SELECT author, word, cnt FROM ({_AUTHOR_WORD_TOTALS}) WHERE cnt > 10
 """
 
-TOP_AUTHOR_WORDS_SQL = _CORPUS + f"""
+TOP_AUTHOR_WORDS_SQL = CORPUS_VIEWS_SQL + f"""
 SELECT (row_number() OVER (ORDER BY cnt DESC, author, word))::INTEGER AS rank, author, word, cnt
 FROM ({_AUTHOR_WORD_TOTALS}) WHERE cnt > 10
 ORDER BY cnt DESC, author, word LIMIT 20
 """
 
-AUTHOR_WORD_SQUARED_COUNTS_SQL = _CORPUS + f"""
+AUTHOR_WORD_SQUARED_COUNTS_SQL = CORPUS_VIEWS_SQL + f"""
 SELECT author, word, (cnt * cnt)::BIGINT AS cnt_sq FROM ({_AUTHOR_WORD_TOTALS}) WHERE cnt > 10
 """
 
-LOWEST_AUTHOR_WORDS_SQUARED_SQL = _CORPUS + f"""
+LOWEST_AUTHOR_WORDS_SQUARED_SQL = CORPUS_VIEWS_SQL + f"""
 SELECT (row_number() OVER (ORDER BY cnt * cnt, author, word))::INTEGER AS rank, author, word,
        (cnt * cnt)::BIGINT AS cnt_sq
 FROM ({_AUTHOR_WORD_TOTALS}) WHERE cnt > 10
 ORDER BY cnt * cnt, author, word LIMIT 20
 """
 
-AUTHOR_TOP_WORDS_SQL = _CORPUS + f"""
+AUTHOR_TOP_WORDS_SQL = CORPUS_VIEWS_SQL + f"""
 SELECT author, rank, word, cnt FROM (
   SELECT author, word, cnt,
          (row_number() OVER (PARTITION BY author ORDER BY cnt DESC, word))::INTEGER AS rank
@@ -315,15 +317,15 @@ SELECT author, rank, word, cnt FROM (
 ) WHERE rank <= 10
 """
 
-AUTHOR_WORD_WINDOW_COUNTS_SQL = _CORPUS + """
+AUTHOR_WORD_WINDOW_COUNTS_SQL = CORPUS_VIEWS_SQL + """
 SELECT a.paper_id, a.author, w.word,
        (count(*) OVER (PARTITION BY a.author, w.word))::BIGINT AS cnt
 FROM paper_authors a JOIN paper_words w ON a.paper_id = w.paper_id
 """
 
-PAPER_AUTHORS_SQL = _CORPUS + "SELECT paper_id, author FROM paper_authors"
+PAPER_AUTHORS_SQL = CORPUS_VIEWS_SQL + "SELECT paper_id, author FROM paper_authors"
 
-PAPER_WORDS_SQL = _CORPUS + "SELECT paper_id, word FROM paper_words"
+PAPER_WORDS_SQL = CORPUS_VIEWS_SQL + "SELECT paper_id, word FROM paper_words"
 
 
 # --------------------------------------------------------------------------
@@ -353,14 +355,14 @@ def author_subject_counts(meta: DataFrame, authors: DataFrame) -> DataFrame:
     return names.join(listings, "paper_id").groupBy("author", "subject").agg(F.count("*").alias("papers"))
 
 
-SUBJECT_CROSS_LISTINGS_SQL = _CORPUS + """
+SUBJECT_CROSS_LISTINGS_SQL = CORPUS_VIEWS_SQL + """
 , l AS (SELECT DISTINCT paper_id, subject FROM meta WHERE subject IS NOT NULL)
 SELECT a.subject AS subject_a, b.subject AS subject_b, count(*)::BIGINT AS papers
 FROM l a JOIN l b ON a.paper_id = b.paper_id AND a.subject < b.subject
 GROUP BY a.subject, b.subject
 """
 
-AUTHOR_SUBJECT_COUNTS_SQL = _CORPUS + """
+AUTHOR_SUBJECT_COUNTS_SQL = CORPUS_VIEWS_SQL + """
 , n AS (SELECT DISTINCT paper_id, author FROM paper_authors),
   l AS (SELECT DISTINCT paper_id, subject FROM meta WHERE subject IS NOT NULL)
 SELECT n.author, l.subject, count(*)::BIGINT AS papers

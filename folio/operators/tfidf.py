@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folio.operators.questions import _CORPUS, term_frequency
+from folio.operators.questions import CORPUS_VIEWS_SQL, term_frequency
 from folio.operators.ranking import top_k, top_k_per_group
 
 
@@ -97,19 +97,19 @@ def paper_keywords(words: DataFrame, k: int = 5) -> DataFrame:
 # --------------------------------------------------------------------------
 # reference SQL (DuckDB, over the raw line tables)
 
-TERM_FREQUENCY_SQL = _CORPUS + """
+TERM_FREQUENCY_SQL = CORPUS_VIEWS_SQL + """
 SELECT paper_id, word, count(*)::BIGINT AS tf FROM paper_words GROUP BY paper_id, word
 """
 
-COLLECTION_FREQUENCY_SQL = _CORPUS + """
+COLLECTION_FREQUENCY_SQL = CORPUS_VIEWS_SQL + """
 SELECT word, count(*)::BIGINT AS freq FROM paper_words GROUP BY word
 """
 
-DOCUMENT_FREQUENCY_SQL = _CORPUS + """
+DOCUMENT_FREQUENCY_SQL = CORPUS_VIEWS_SQL + """
 SELECT word, count(DISTINCT paper_id)::BIGINT AS df FROM paper_words GROUP BY word
 """
 
-CORPUS_SIZE_SQL = _CORPUS + """
+CORPUS_SIZE_SQL = CORPUS_VIEWS_SQL + """
 SELECT count(*)::BIGINT AS n FROM words
 """
 
@@ -120,14 +120,14 @@ _SCORES = """
   JOIN (SELECT word, count(*) AS freq FROM paper_words GROUP BY word) f ON t.word = f.word
 """
 
-TFIDF_SCORES_SQL = _CORPUS + f"SELECT word, tfidf FROM ({_SCORES})"
+TFIDF_SCORES_SQL = CORPUS_VIEWS_SQL + f"SELECT word, tfidf FROM ({_SCORES})"
 
-LOWEST_TFIDF_SQL = _CORPUS + f"""
+LOWEST_TFIDF_SQL = CORPUS_VIEWS_SQL + f"""
 SELECT (row_number() OVER (ORDER BY tfidf, word))::INTEGER AS rank, word, tfidf
 FROM ({_SCORES}) ORDER BY tfidf, word LIMIT 20
 """
 
-TOP_TFIDF_SQL = _CORPUS + f"""
+TOP_TFIDF_SQL = CORPUS_VIEWS_SQL + f"""
 SELECT (row_number() OVER (ORDER BY tfidf DESC, word))::INTEGER AS rank, word, tfidf
 FROM ({_SCORES}) ORDER BY tfidf DESC, word LIMIT 20
 """
@@ -143,9 +143,9 @@ _PAPER_SCORES = """
 
 _BAGS = ", bags AS (SELECT paper_id, max(words) AS words FROM words GROUP BY paper_id)"
 
-PAPER_TFIDF_SQL = _CORPUS + _BAGS + f"SELECT paper_id, word, tf, score FROM ({_PAPER_SCORES})"
+PAPER_TFIDF_SQL = CORPUS_VIEWS_SQL + _BAGS + f"SELECT paper_id, word, tf, score FROM ({_PAPER_SCORES})"
 
-PAPER_KEYWORDS_SQL = _CORPUS + _BAGS + f"""
+PAPER_KEYWORDS_SQL = CORPUS_VIEWS_SQL + _BAGS + f"""
 SELECT paper_id, rank, word, score FROM (
   SELECT paper_id, word, score,
          (row_number() OVER (PARTITION BY paper_id ORDER BY score DESC, word))::INTEGER AS rank

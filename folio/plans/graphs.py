@@ -92,7 +92,7 @@ def coauthor_components(spark: SparkSession, root: str) -> DataFrame:
 # Reference SQL (DuckDB, over the raw line tables): every name reaches the
 # labels of its component through the per-list stars; the component is the
 # smallest reachable name.
-COAUTHOR_COMPONENTS_SQL = g._CORPUS + """
+COAUTHOR_COMPONENTS_SQL = g.CORPUS_VIEWS_SQL + """
 , lists AS (SELECT list_distinct(authors) AS a FROM authors WHERE len(list_distinct(authors)) >= 2),
   star AS (SELECT unnest(a) AS src, list_min(a) AS dst FROM lists),
   links AS (SELECT src, dst FROM star WHERE src <> dst UNION SELECT dst, src FROM star WHERE src <> dst),

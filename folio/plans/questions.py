@@ -160,7 +160,7 @@ def question_suite(spark: SparkSession, root: str, cache: bool = True) -> DataFr
 
 
 # Reference SQL (DuckDB, over the raw line tables) for the question suite.
-QUESTION_SUITE_SQL = q._CORPUS + """
+QUESTION_SUITE_SQL = q.CORPUS_VIEWS_SQL + """
 , tf AS (SELECT paper_id, word, count(*) AS tf FROM paper_words GROUP BY paper_id, word),
   cf AS (SELECT word, count(*) AS freq FROM paper_words GROUP BY word),
   scores AS (SELECT DISTINCT tf.word,

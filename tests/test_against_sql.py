@@ -124,10 +124,10 @@ def test_matches_reference_sql(spark, sf001, duck, name):
 @pytest.mark.parametrize(
     "job, column, sql",
     [
-        (loading.approx_distinct_authors_by_subject, "authors", q_ops._CORPUS + """
+        (loading.approx_distinct_authors_by_subject, "authors", q_ops.CORPUS_VIEWS_SQL + """
             SELECT s.subject, count(DISTINCT a.author) FROM (SELECT DISTINCT paper_id, subject FROM meta
             WHERE subject IS NOT NULL) s LEFT JOIN paper_authors a ON s.paper_id = a.paper_id GROUP BY s.subject"""),
-        (loading.approx_distinct_words_by_subject, "words", q_ops._CORPUS + """
+        (loading.approx_distinct_words_by_subject, "words", q_ops.CORPUS_VIEWS_SQL + """
             SELECT s.subject, count(DISTINCT w.word) FROM (SELECT DISTINCT paper_id, subject FROM meta
             WHERE subject IS NOT NULL) s LEFT JOIN paper_words w ON s.paper_id = w.paper_id GROUP BY s.subject"""),
     ],
