@@ -5,10 +5,10 @@ every pair of items inside a key group.  A plain self-join sends a whole
 group to one task, and a word or band held by a third of all papers would
 then build a quadratic number of pairs in that single task.
 
-Here each group is cut into blocks of at most ``block_size`` items (by a hash
-of the item) and every pair of blocks (i <= j) of a group becomes its own
-join key, so a task never handles more than ``block_size`` x ``block_size``
-pairs.  Small groups have one block and are not replicated at all; a group of
+Here each group is cut into ceil(g / block_size) blocks of about
+``block_size`` items each (by a hash of the item) and every pair of blocks
+(i <= j) of a group becomes its own join key, so one join key yields about
+``block_size`` x ``block_size`` pairs however large the group is.  Small groups have one block and are not replicated at all; a group of
 g items is replicated about g / block_size times.  Each unordered pair of
 distinct items is produced exactly once per shared key, as ``src < dst``.
 """
@@ -51,7 +51,7 @@ def pairs_sharing_key(
 
     Both sides are hash-partitioned on the block-pair key with the session's
     full shuffle parallelism, so the pair fan-out is spread over every task
-    (a task sees at most ``block_size`` squared pairs per block pair).
+    (about ``block_size`` squared pairs per block pair).
 
     ``carry`` columns travel with the item (for example its set size), so no
     lookup join is needed on the pair table afterwards.
