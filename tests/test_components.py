@@ -27,6 +27,7 @@ def union_find(names, pairs):
 
 
 def test_path_and_star(spark):
+    # Names made up for the test: a path, a pair with a self loop, a star.
     pairs = [("e", "d"), ("d", "c"), ("c", "b"), ("b", "a"), ("x", "y"), ("y", "y"), ("hub", "z1"), ("z2", "hub")]
     names = sorted({n for p in pairs for n in p} | {"lonely"})
     edges = spark.createDataFrame(pairs, "src string, dst string")

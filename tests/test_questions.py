@@ -1,4 +1,5 @@
-"""The questions on a six-row corpus small enough to check by hand.
+"""The questions on a six-row corpus, made up for the test and small enough
+to check by hand.
 
 p2 is cross-listed (math and stat), so its author and word lines are stored
 twice; p3 has the same word set as p1; p5 has an empty bag and a repeated
