@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,22 +45,18 @@ def sequential_index(
     broadcast - its size is bounded by the partition count, not the data).
     The sorted, numbered table is written as Parquet into the session's
     checkpoint folder before the offsets are counted, so both reads see the
-    same numbering even when tasks are retried on other executors.  The input is persisted
-    while this happens: the range partitioner samples its input with a job of
-    its own, which would otherwise compute the input twice.  ``order`` must
-    be a total order for the positions to be deterministic.
+    same numbering even when tasks are retried on other executors.  ``order``
+    must be a total order for the positions to be deterministic.
     """
     spark = df.sparkSession
     n = int(partitions or spark.conf.get("spark.sql.shuffle.partitions"))
-    source = df.persist(StorageLevel.MEMORY_AND_DISK)
-    ranged = source.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     numbered_path = scratch_path(spark, "sequential_index")
     ranged.select(
         "*",
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_mono"),
     ).write.parquet(numbered_path)
-    source.unpersist()
     local = spark.read.parquet(numbered_path)
     per_part = local.groupBy("_part").agg(F.count("*").alias("_n"), F.min("_mono").alias("_first"))
     before = F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
