@@ -108,3 +108,20 @@ def test_daily_counts_drop_late_records(spark, tmp_path):
         (dt.date(2016, 1, 30), "math", 1),
         (dt.date(2016, 1, 30), "physics", 1),
     ]
+
+
+def test_changelog_replay_rewrites_only_its_batch(spark, tmp_path):
+    from folio.streaming import changelog
+
+    path = str(tmp_path / "log")
+    first = spark.createDataFrame([("a", 1), ("b", 1)], "k string, v long")
+    second = spark.createDataFrame([("a", 2)], "k string, v long")
+    changelog.write_batch(first, path, 0)
+    changelog.write_batch(second, path, 1)
+    # A micro-batch re-run after a failure writes the same rows again.
+    changelog.write_batch(second, path, 1)
+    log = changelog.read_log(spark, path)
+    assert log.count() == 3
+    assert rows(changelog.latest(log, ["k"])) == [("a", 2), ("b", 1)]
+    assert changelog.read_log(spark, path, before=1).count() == 2
+    assert changelog.read_log(spark, str(tmp_path / "missing")) is None
