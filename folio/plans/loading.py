@@ -91,7 +91,7 @@ def create_corpus_tables(spark: SparkSession, root: str, location: str | None =
     corpus_tables = tables.Corpus.load(spark, root)
     catalog.create_corpus_tables(corpus_tables.meta, corpus_tables.authors, corpus_tables.words,
                                  location or scratch_path(spark, "catalog"))
-    return spark.table("paper_meta")
+    return catalog.read_table(spark, "paper_meta")
 
 
 def overwrite_subject_partition(spark: SparkSession, root: str, subject: str = "cs",
@@ -102,21 +102,21 @@ def overwrite_subject_partition(spark: SparkSession, root: str, subject: str = "
     initial = corpus.extract_meta(tables.table(spark, root, "raw_papers")).select("paper_id", "dt", "title", "subject")
     catalog.save_table(initial, table, location or scratch_path(spark, table), partition_by=["subject"])
     catalog.overwrite_subject_partition(spark, table, subject, tables.meta(spark, root))
-    return spark.table(table).select("paper_id", "subject", "dt", "title")
+    return catalog.read_table(spark, table).select("paper_id", "subject", "dt", "title")
 
 
 def materialize_paper_authors(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
     """Store the long author table (one row per author occurrence) as catalog table ``paper_authors``."""
     catalog.materialize_long_table(tables.authors(spark, root), "authors", "author", "paper_authors",
                                    location or scratch_path(spark, "paper_authors"))
-    return spark.table("paper_authors")
+    return catalog.read_table(spark, "paper_authors")
 
 
 def materialize_paper_words(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
     """Store the long word table (one row per token occurrence) as catalog table ``paper_words``."""
     catalog.materialize_long_table(tables.words(spark, root), "words", "word", "paper_words",
                                    location or scratch_path(spark, "paper_words"))
-    return spark.table("paper_words")
+    return catalog.read_table(spark, "paper_words")
 
 
 def register_corpus_views(spark: SparkSession, root: str, cache: bool = False) -> DataFrame:

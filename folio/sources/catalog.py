@@ -19,10 +19,24 @@ def _quote_literal(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def qualified(spark: SparkSession, name: str) -> str:
+    """``database.name`` in the current database, so a temporary view of the
+    same name never shadows the catalog table."""
+    if "." in name:
+        return name
+    return f"{_quote_ident(spark.catalog.currentDatabase())}.{_quote_ident(name)}"
+
+
+def read_table(spark: SparkSession, name: str) -> DataFrame:
+    """A catalog table by name, never a temporary view of that name."""
+    return spark.table(qualified(spark, name))
+
+
 def save_table(df: DataFrame, name: str, location: str | None = None, partition_by: list[str] | None = None) -> None:
     """Drop ``name`` if it exists, then store ``df`` under it (overwrite)."""
     spark = df.sparkSession
-    spark.sql(f"DROP TABLE IF EXISTS {_quote_ident(name)}")
+    name = qualified(spark, name)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -49,7 +63,7 @@ def overwrite_subject_partition(spark: SparkSession, table: str, subject: str, r
     view = "_folio_partition_rows"
     rows.where(F.col("subject") == subject).select("paper_id", "dt", "title").createOrReplaceTempView(view)
     spark.sql(
-        f"INSERT OVERWRITE TABLE {_quote_ident(table)} PARTITION (subject = {_quote_literal(subject)}) "
+        f"INSERT OVERWRITE TABLE {qualified(spark, table)} PARTITION (subject = {_quote_literal(subject)}) "
         f"SELECT paper_id, dt, title FROM {view}"
     )
     spark.catalog.dropTempView(view)
