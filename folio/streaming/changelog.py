@@ -19,8 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Store ``df`` as the changes of micro-batch ``batch_id`` (replaces a replay)."""
+def write_batch(df: DataFrame, path: str, batch_id: int, sort_by: Sequence[str] = ()) -> None:
+    """Store ``df`` as the changes of micro-batch ``batch_id`` (replaces a replay).
+
+    ``sort_by`` orders rows inside each file, so Parquet row-group statistics
+    let later lookups by those keys skip most of the log."""
+    if sort_by:
+        df = df.sortWithinPartitions(*sort_by)
     df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("batch_id").parquet(path)

@@ -83,7 +83,7 @@ def start_harvest_upsert(
     def apply(batch: DataFrame, batch_id: int) -> None:
         if author_counts_path:
             _author_deltas(spark, batch, table_path, author_counts_path, batch_id)
-        changelog.write_batch(batch, table_path, batch_id)
+        changelog.write_batch(batch, table_path, batch_id, sort_by=["paper_id"])
 
     return _start(winners, "update", apply, checkpoint, available_now)
 
