@@ -79,7 +79,7 @@ def test_catalog_tables_and_partition_overwrite(spark, sf001, tmp_path):
     a = rows(loading_jobs.create_corpus_tables(spark, sf001, str(tmp_path / "cat")))
     b = rows(loading_jobs.create_corpus_tables(spark, sf001, str(tmp_path / "cat")))
     assert a == b == rows(tables.meta(spark, sf001))
-    assert rows(spark.table("words")) == rows(tables.words(spark, sf001))
+    assert rows(catalog.read_table(spark, "words")) == rows(tables.words(spark, sf001))
     got = loading_jobs.overwrite_subject_partition(spark, sf001, "cs", str(tmp_path / "part"))
     landed = corpus.extract_meta(tables.table(spark, sf001, "raw_papers"))
     expected = landed.where(~F.coalesce(F.col("subject") == "cs", F.lit(False))).unionByName(
@@ -87,7 +87,8 @@ def test_catalog_tables_and_partition_overwrite(spark, sf001, tmp_path):
     )
     assert rows(got) == rows(expected)
     catalog.overwrite_subject_partition(spark, "paper_meta_by_subject", "cs", tables.meta(spark, sf001))
-    assert rows(spark.table("paper_meta_by_subject").select("paper_id", "subject", "dt", "title")) == rows(expected)
+    table = catalog.read_table(spark, "paper_meta_by_subject")
+    assert rows(table.select("paper_id", "subject", "dt", "title")) == rows(expected)
 
 
 def test_oai_xml_reader(spark, tmp_path):
