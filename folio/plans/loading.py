@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.operators import corpus, loading
+from folio.operators import questions as q_ops
 from folio.session import scratch_path
 from folio.sources import catalog, jdbc, lines, tables
 
@@ -158,3 +159,13 @@ def approx_distinct_words_by_subject(spark: SparkSession, root: str, rsd: float
 def read_meta_file(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
     """Parse metadata shards stored as text files."""
     return lines.parse_meta_lines(lines.read_lines(spark, path), strict)
+
+
+# Reference SQL (DuckDB, over the raw line tables): rows of every view.
+REGISTER_CORPUS_VIEWS_SQL = q_ops.CORPUS_VIEWS_SQL + """
+SELECT 'meta' AS view, count(*)::BIGINT AS rows FROM meta
+UNION ALL SELECT 'authors', count(*) FROM authors
+UNION ALL SELECT 'words', count(*) FROM words
+UNION ALL SELECT 'paper_authors', count(*) FROM paper_authors
+UNION ALL SELECT 'paper_words', count(*) FROM paper_words
+"""

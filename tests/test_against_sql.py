@@ -83,6 +83,7 @@ CASES = {
     "materialize_paper_authors": (loading.materialize_paper_authors, q_ops.PAPER_AUTHORS_SQL),
     "materialize_paper_words": (loading.materialize_paper_words, q_ops.PAPER_WORDS_SQL),
     "papers_per_subject_year": (loading.papers_per_subject_year, l_ops.PAPERS_PER_SUBJECT_YEAR_SQL),
+    "register_corpus_views": (loading.register_corpus_views, loading.REGISTER_CORPUS_VIEWS_SQL),
     "stream_harvest_upsert": (streams.stream_harvest_upsert, s_ops.STREAM_HARVEST_UPSERT_SQL),
     "stream_author_paper_counts": (streams.stream_author_paper_counts, s_ops.STREAM_AUTHOR_PAPER_COUNTS_SQL),
     "stream_daily_new_papers": (streams.stream_daily_new_papers, s_ops.STREAM_DAILY_NEW_PAPERS_SQL),
