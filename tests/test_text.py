@@ -94,3 +94,13 @@ def test_parse_is_narrow(spark, sf001):
     plan = tables.words(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "Python" not in plan
+
+
+def test_stop_list_size_is_checked(spark, monkeypatch):
+    from folio.operators import corpus
+
+    stops = spark.createDataFrame([(w,) for w in ["alpha", "beta", "gamma"]], "word string")
+    assert corpus.stop_word_list(stops) == ["alpha", "beta", "gamma"]
+    monkeypatch.setattr(corpus, "MAX_STOP_WORDS", 2)
+    with pytest.raises(ValueError, match="stop list longer"):
+        corpus.stop_word_list(stops)
