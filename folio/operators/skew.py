@@ -25,7 +25,8 @@ def attach(
     ``count`` is the column of ``totals`` with the number of rows of the key;
     the columns ``by`` tell the rows of a key apart and choose the salt.  The hot
     keys are broadcast: there are fewer than ``HOT_SHARE`` of them at any size.
-    Null keys match nothing.
+    Null keys match nothing.  ``totals`` is read three times, so a costly one
+    should be stored first.
     """
     keys = list(keys)
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
