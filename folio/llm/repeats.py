@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from folio.llm.batches import BYTE_KEYS, Texts, Words, doubled, mix, slices
 from folio.operators.skew import attach
-from folio.session import scratch_path
+from folio.session import stored
 
 _STEP = 0xD6E8FEB86659FD93
 _BACK = pow(_STEP, -1, 1 << 64)
@@ -124,13 +124,6 @@ class SpacedWords(Items):
         return sha256(b" ".join(words if removed is None else [w for w, out in zip(words, removed.tolist(), strict=True) if not out])).hexdigest()
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared checkpoint folder and read back: no later loss computes it again."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def _with_key(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` and a key that rows share only if they agree in both."""
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("key", F.xxhash64("doc_id", "text"))
@@ -194,11 +187,13 @@ def remove_repeats(docs: DataFrame, items: Items, first_stays: bool) -> DataFram
     input.  A null text is an empty one; texts shorter than a window stay whole.
     """
     docs = _with_key(docs)
-    rank = "doc_id" if first_stays else "key"
     known = stored(_documents(docs, items), "repeats")
-    runs = known.select("key", F.col(rank).alias("rank"), F.inline("runs"))
+    # Of the runs that repeat as a whole, the one of lowest rank stands for the others.
+    runs = known.select("key", "doc_id", F.inline("runs"))
+    runs = runs.withColumn("rank", F.col("doc_id") if first_stays else F.xxhash64("key", "start")).drop("doc_id")
     wholes = runs.groupBy("bucket", "whole").agg(F.count("*").alias("n"), F.min("rank").alias("first"))
     buckets = wholes.groupBy("bucket").agg(F.count("*").alias("kinds"), F.sum("n").alias("total")).where("total > 1")
+    buckets = stored(buckets, "repeats")
     wholes = stored(attach(wholes, buckets, ["bucket"], "kinds", ["whole"]), "repeats")
     repeated = F.col("rank") > F.col("first") if first_stays else F.col("n") > 1
     apart = (F.col("kinds") > 1) & (F.col("rank") == F.col("first"))
@@ -207,10 +202,11 @@ def remove_repeats(docs: DataFrame, items: Items, first_stays: bool) -> DataFram
     )
     found = runs.where("repeated or apart").groupBy("key").agg(F.collect_list(F.struct("start", "length", "weight", "repeated", "apart")).alias("runs"))
     found = stored(found, "repeats")
-    texts = stored(docs.join(found, "key").withColumn("rank", F.col(rank)), "repeats")
+    texts = stored(docs.join(found, "key").withColumn("rank", F.col("doc_id") if first_stays else F.lit(0).cast("long")), "repeats")
 
     windows = stored(_open_windows(texts, items), "repeats")
     totals = windows.groupBy("window").agg(F.count("*").alias("rows"), F.sum("weight").alias("n"), F.min("rank").alias("first")).where("n > 1")
+    totals = stored(totals, "repeats")
     again = attach(windows.select("window", "key", "rank", "place"), totals, ["window"], "rows", ["key", "place"])
     if first_stays:
         again = again.where("rank > first")

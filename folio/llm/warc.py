@@ -25,7 +25,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter
 from pyspark.sql.types import StructType
 
 from folio.operators.skew import attach
-from folio.session import scratch_path
+from folio.session import scratch_path, stored
 
 #: Payloads from this size on are stored once.
 MIN_SHARED_BYTES = 100
@@ -163,7 +163,7 @@ def write_pages(pages: DataFrame, path: str) -> None:
         rows.where(F.col("size") >= MIN_SHARED_BYTES).groupBy("digest")
         .agg(F.min("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
     )
-    rows = attach(rows, shared, ["digest"], "n", ["page_id"], "left")
+    rows = attach(rows, stored(shared, "warc"), ["digest"], "n", ["page_id"], "left")
     again = F.col("first_id") < F.col("page_id")
     kind = F.when(again, "revisit").otherwise("response")
     stored = F.when(again, "").otherwise(F.col("html"))
