@@ -188,6 +188,23 @@ def _search(docs: DataFrame, index: ItemIndex, threshold: float, overlap: float)
     return docs.mapInArrow(run, docs.schema)
 
 
+def without_items(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5, overlap: float = 0.5) -> DataFrame:
+    """The documents in which ``find_items`` finds nothing, with unchanged columns."""
+    for index in indexes(benchmark):
+        docs = _drop_hits(docs, index, threshold, overlap)
+    return docs
+
+
+def _drop_hits(docs: DataFrame, index: ItemIndex, threshold: float, overlap: float) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            clean = np.ones(part.num_rows, bool)
+            clean[index.search(Words(Texts(part.column("text")), LOWER_WORD_KEYS), threshold, overlap)["row"].to_numpy(int)] = False
+            yield part.filter(pa.array(clean))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every benchmark item found in a document: one row for each document and item."""
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")

@@ -175,6 +175,13 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     return found.select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.coalesce("component_id", "doc_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
+def one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """The documents with the smallest id of their group, with unchanged columns; exact repeats of a row go too."""
+    groups = similar_documents(docs, size, percent)
+    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    return docs.join(others, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
+
+
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of each document that shares nine tenths of its three-word shingles with others."""
     return similar_documents(spark.read.parquet(f"{root}/documents.parquet"), size=3, percent=90)

@@ -184,6 +184,24 @@ def fit_forest(docs: DataFrame, labels: DataFrame, fit_rows: int = 20_000, loss_
     return forest
 
 
+def keep_good(docs: DataFrame, forest: IsolationForest | None) -> DataFrame:
+    """The documents that ``judge`` keeps, with unchanged columns."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            yield part.filter(pa.array(verdicts(rule_counts(part.column("text")), forest)))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
+def verdicts(counts: np.ndarray, forest: IsolationForest | None) -> np.ndarray:
+    """Whether each text passes the fixed rules and is no anomaly."""
+    kept = ~base_failed(counts)
+    if forest is not None and kept.any():
+        kept[kept] = forest.path_lengths(statistics(counts[kept])) >= forest.threshold
+    return kept
+
+
 def judge(docs: DataFrame, forest: IsolationForest | None) -> DataFrame:
     """``docs`` without any change but the added columns ``COUNTS``, ``base_failed`` and ``kept``.
 
@@ -197,11 +215,7 @@ def judge(docs: DataFrame, forest: IsolationForest | None) -> DataFrame:
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             counts = rule_counts(part.column("text"))
-            failed = base_failed(counts)
-            kept = ~failed
-            if forest is not None and kept.any():
-                kept[kept] = forest.path_lengths(statistics(counts[kept])) >= forest.threshold
-            new = [*(pa.array(c) for c in counts.T), pa.array(failed), pa.array(kept)]
+            new = [*(pa.array(c) for c in counts.T), pa.array(base_failed(counts)), pa.array(verdicts(counts, forest))]
             yield pa.RecordBatch.from_arrays([*part.columns, *new], [*fields, *added])
 
     new = [StructField(c, LongType() if c in COUNTS else BooleanType()) for c in added]
