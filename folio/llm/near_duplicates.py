@@ -26,7 +26,7 @@ FRAGMENTS = 8
 #: N-grams found in more than one of so many documents come last in the global order.
 COMMON_SHARE = 500
 #: One more n-gram is indexed for every so many, and two similar sets share as many more.
-SPARE = 50
+SPARE = 20
 
 
 def gram_sets(column: pa.Array, size: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -116,7 +116,9 @@ def _similar(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
     left = fragments.select(F.col("whole").alias("src"), "fragment", F.col("grams").alias("_a"))
     right = fragments.select(F.col("whole").alias("dst"), "fragment", F.col("grams").alias("_b"))
     parts = pairs.join(left, "src").join(right, ["dst", "fragment"])
-    both = parts.groupBy("src", "dst", "src_n", "dst_n").agg(F.sum(F.size(F.array_intersect("_a", "_b"))).alias("both"))
+    # A text stored twice has its fragments twice.
+    parts = parts.groupBy("src", "dst", "src_n", "dst_n", "fragment").agg(F.max(F.size(F.array_intersect("_a", "_b"))).alias("both"))
+    both = parts.groupBy("src", "dst", "src_n", "dst_n").agg(F.sum("both").alias("both"))
     return both.where(100 * F.col("both") >= percent * (F.col("src_n") + F.col("dst_n") - F.col("both"))).select("src", "dst")
 
 
@@ -145,7 +147,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     grams = attach(grams, shared, ["gram"], "size", ["whole"])
     ranks = grams.groupBy("whole", "n", "key").agg(F.count("*").alias("k"), F.collect_list("gram").alias("grams"))
     ranks = stored(ranks.where(F.col("k") > F.floor(F.col("n") / SPARE)), "near-duplicates")
-    texts = docs.join(ranks.select("key", "whole"), "key").dropDuplicates(["whole"])
+    texts = docs.join(ranks.select("key", "whole"), "key")
     fragments = stored(_fragments(texts, size, common), "near-duplicates")
 
     entries = ranks.select("whole", "n", (F.col("k") / F.col("n")).alias("share"), F.explode("grams").alias("gram"))
