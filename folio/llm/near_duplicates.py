@@ -67,6 +67,7 @@ def common_grams(docs: DataFrame, size: int) -> np.ndarray:
             yield pa.record_batch({"gram": np.append(found[often].view(np.int64), 0), "n": np.append(n[often], part.num_rows)})
 
     counts = docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    counts = stored(counts, "near-duplicates")
     total = counts.where("gram = 0").agg(F.sum("n")).scalar()
     return np.sort(counts.where((F.col("n") * COMMON_SHARE > total) & (F.col("gram") != 0)).toPandas()["gram"].to_numpy(np.int64).view(np.uint64))
 
