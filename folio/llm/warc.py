@@ -166,7 +166,7 @@ def write_pages(pages: DataFrame, path: str) -> None:
     rows = attach(rows, stored(shared, "warc"), ["digest"], "n", ["page_id"], "left")
     again = F.col("first_id") < F.col("page_id")
     kind = F.when(again, "revisit").otherwise("response")
-    stored = F.when(again, "").otherwise(F.col("html"))
+    body = F.when(again, "").otherwise(F.col("html"))
     record = F.concat(
         F.lit("WARC/1.1\r\n"),
         _header("WARC-Type", kind),
@@ -178,9 +178,9 @@ def write_pages(pages: DataFrame, path: str) -> None:
         _header("WARC-Profile", F.when(again, "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
         _header("WARC-Refers-To", F.when(again, _page_name("first_id"))),
         _header("Content-Type", F.lit("text/html; charset=utf-8")),
-        _header("Content-Length", F.octet_length(stored)),
+        _header("Content-Length", F.octet_length(body)),
         F.lit("\r\n"),
-        stored,
+        body,
     )
     rows.select(record.alias("value")).write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path)
 
