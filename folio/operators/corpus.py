@@ -21,9 +21,6 @@ from folio.sources.lines import PARSED_META_LINES_SQL
 RAW_FIELDS = ("title", "abstract", "date", "subject", "url", "authors")
 RAW_COLUMNS = ("source_file", *RAW_FIELDS)
 
-# Stop lists are small fixed lookups embedded in the plan; this bounds them.
-MAX_STOP_WORDS = 100_000
-
 
 def with_paper_id(raw: DataFrame) -> DataFrame:
     """``raw`` plus ``paper_id`` and ``category``, rows without a first URL removed."""
@@ -53,12 +50,9 @@ def extract_authors(raw: DataFrame) -> DataFrame:
 
 
 def stop_word_list(stop_words: DataFrame | Iterable[str]) -> list[str]:
-    """The stop list as Python strings; a DataFrame is read once, size-checked."""
+    """The stop list, a fixed table of one language's function words, as Python strings."""
     if isinstance(stop_words, DataFrame):
-        rows = stop_words.select("word").limit(MAX_STOP_WORDS + 1).collect()
-        if len(rows) > MAX_STOP_WORDS:
-            raise ValueError(f"stop list longer than {MAX_STOP_WORDS} words")
-        return sorted({r.word for r in rows if r.word is not None})
+        return sorted(r.word for r in stop_words.select("word").where("word is not null").distinct().collect())
     return sorted(set(stop_words))
 
 
@@ -75,13 +69,11 @@ def _whole_row():
 
 
 def _row_fingerprint():
-    """A 96-bit fingerprint of a whole landed row (64-bit xxHash and 32-bit
-    Murmur3 over all seven columns).  Counting distinct rows by fingerprint
-    moves a few bytes per row through the shuffle instead of whole abstracts;
-    two different rows of one paper or file share it with probability about
-    2^-96."""
-    cols = [F.col(c) for c in RAW_COLUMNS]
-    return F.struct(F.xxhash64(*cols).alias("x"), F.hash(*cols).alias("m"))
+    """A SHA-256 fingerprint of a whole landed row.  Counting distinct rows by
+    fingerprint moves a few bytes per row through the shuffle instead of whole
+    abstracts.  The row is written as JSON with its nulls, so a missing list
+    differs from an empty one and list boundaries count."""
+    return F.sha2(F.to_json(_whole_row(), {"ignoreNullFields": "false"}), 256)
 
 
 def dedupe_raw_papers(raw: DataFrame) -> DataFrame:

@@ -20,6 +20,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from folio.operators.skew import attach
+from folio.session import stored
+
 DEFAULT_BLOCK_SIZE = 1024
 
 
@@ -57,9 +60,9 @@ def pairs_sharing_key(
     lookup join is needed on the pair table afterwards.
     """
     keys = list(keys)
-    sizes = postings.groupBy(*keys).agg(F.count("*").alias("_g"))
+    sizes = stored(postings.groupBy(*keys).agg(F.count("*").alias("_g")).where("_g > 1"), "pairs")
     nb = F.ceil(F.col("_g") / F.lit(block_size)).cast("int")
-    p = postings.join(sizes, keys).select(
+    p = attach(postings, sizes, keys, "_g", [item]).select(
         *keys,
         item,
         *carry,

@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from folio.operators.skew import attach
+from folio.session import stored
 from folio.operators.pairs import spread
 from folio.operators.ranking import top_k, top_k_per_group
 from folio.sources.lines import PARSED_AUTHOR_LINES_SQL, PARSED_META_LINES_SQL, PARSED_WORD_LINES_SQL
@@ -194,9 +196,8 @@ def author_word_window_counts(authors: DataFrame, words: DataFrame, max_rows_per
     carrying the corpus-wide count of its (author, word) pair.
 
     The occurrences are built per paper as (name, word, multiplicity), the
-    totals are joined back on (author, word) - a shuffle join that adaptive
-    execution can split for a hot pair, unlike a window that would hold a
-    hot pair's rows in one task - and each row is finally repeated by its
+    totals are joined back on (author, word), hot pairs with a salt so that no
+    task gets all their rows, and each row is finally repeated by its
     multiplicity.  Large multiplicities (a paper stored many times) are cut
     into chunks of at most ``max_rows_per_chunk`` and spread over all
     partitions before they are expanded.
@@ -206,8 +207,8 @@ def author_word_window_counts(authors: DataFrame, words: DataFrame, max_rows_per
     per_paper = names.join(tf, "paper_id").select(
         "paper_id", "author", "word", (F.col("n") * F.col("tf")).alias("m")
     )
-    totals = per_paper.groupBy("author", "word").agg(F.sum("m").alias("cnt"))
-    joined = per_paper.join(totals, ["author", "word"])
+    totals = per_paper.groupBy("author", "word").agg(F.sum("m").alias("cnt"), F.count("*").alias("_rows"))
+    joined = attach(per_paper, stored(totals, "questions"), ["author", "word"], "_rows", ["paper_id"])
     step = F.lit(max_rows_per_chunk).cast("long")
     chunks = joined.select(
         "paper_id", "author", "word", "cnt", "m",

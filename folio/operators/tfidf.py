@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from folio.operators.skew import attach
+from folio.session import stored
 from folio.operators.questions import CORPUS_VIEWS_SQL, term_frequency
 from folio.operators.ranking import top_k, top_k_per_group
 
@@ -82,8 +84,8 @@ def paper_tfidf(words: DataFrame) -> DataFrame:
     bags = one_bag_per_paper(words)
     big_n = bags.agg(F.count("*")).scalar()
     tf = term_frequency(bags)
-    df = tf.groupBy("word").agg(F.count("*").alias("df"))
-    return tf.join(df, "word").select(
+    df = stored(tf.groupBy("word").agg(F.count("*").alias("df")), "tfidf")
+    return attach(tf, df, ["word"], "df", ["paper_id"]).select(
         "paper_id", "word", "tf", (F.col("tf") * F.log2(big_n / F.col("df"))).alias("score")
     )
 

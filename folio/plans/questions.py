@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from folio.operators import questions as q
 from folio.operators import tfidf as t
+from folio.session import stored
 from folio.sources import tables
 
 
@@ -130,7 +131,8 @@ def question_suite(spark: SparkSession, root: str, cache: bool = True) -> DataFr
     q2 the ten most active authors, q3 the mean authors per paper, q4 the
     twenty largest author-word counts and q5 the twenty lowest TF-IDF scores.
     The parsed tables are persisted (memory, spilling to disk) so each file is
-    read and parsed once for all five questions.
+    read and parsed once for all five questions; the few result rows are stored
+    and the tables released before the function returns.
     """
     corpus = tables.Corpus.load(spark, root)
     if cache:
@@ -156,7 +158,11 @@ def question_suite(spark: SparkSession, root: str, cache: bool = True) -> DataFr
         F.lit("q5").alias("question"), null_s.alias("subject"), "rank", null_s.alias("author"), "word",
         F.col("tfidf").alias("value"),
     )
-    return q1.unionByName(q2).unionByName(q3).unionByName(q4).unionByName(q5)
+    answers = stored(q1.unionByName(q2).unionByName(q3).unionByName(q4).unionByName(q5), "questions")
+    if cache:
+        for table in (corpus.meta, corpus.authors, corpus.words):
+            table.unpersist()
+    return answers
 
 
 # Reference SQL (DuckDB, over the raw line tables) for the question suite.

@@ -16,8 +16,11 @@ RECORDS_FILE = "oai_records.parquet"
 
 
 def _records(spark: SparkSession, root: str) -> DataFrame:
-    schema = tables.table(spark, root, "oai_records").schema
-    return hs.read_record_stream(spark, root, schema, file_glob=RECORDS_FILE)
+    """The stored records as a stream, whether the table is one file or a folder of part files."""
+    stored = tables.table(spark, root, "oai_records")
+    if any(f.endswith(f"/{RECORDS_FILE}") for f in stored.inputFiles()):
+        return hs.read_record_stream(spark, root, stored.schema, file_glob=RECORDS_FILE)
+    return hs.read_record_stream(spark, f"{root.rstrip('/')}/{RECORDS_FILE}", stored.schema)
 
 
 def stream_harvest_upsert(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:

@@ -64,9 +64,6 @@ DC_FIELD = {
     "authors": "dc:creator",
 }
 
-# Window-days above this count are joined by shuffle instead of broadcast.
-MAX_BROADCAST_WINDOW_DAYS = 1_000_000
-
 
 def read_oai_records(spark: SparkSession, path: str) -> DataFrame:
     """``(header, metadata)`` rows from stored ListRecords XML responses."""
@@ -102,16 +99,13 @@ def harvest_rows(
     (both bounds inclusive).  Records without metadata are dropped.
 
     The window condition is a range join; it is run as an equi-join on the
-    datestamp day against the windows expanded to their days (a small table:
-    windows x days), broadcast when its size is checked to be small.
+    datestamp day against the windows expanded to their days.  A window whose
+    end lies before its start holds no record.
     """
     windows = windows if windows is not None else default_windows(records)
-    days = windows.select(
+    days = windows.where("window_from <= window_until").select(
         "window_from", "window_until", F.explode(F.sequence("window_from", "window_until")).alias("_day")
     )
-    n_days = days.count()
-    if n_days <= MAX_BROADCAST_WINDOW_DAYS:
-        days = F.broadcast(days)
     dc = F.col("metadata.`oai_dc:dc`")
     area_list = F.array(*[F.lit(a) for a in areas])
     recs = records.where(F.col("metadata").isNotNull()).select(

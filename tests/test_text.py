@@ -96,11 +96,8 @@ def test_parse_is_narrow(spark, sf001):
     assert "Python" not in plan
 
 
-def test_stop_list_size_is_checked(spark, monkeypatch):
+def test_stop_list_is_distinct_and_sorted(spark):
     from folio.operators import corpus
 
-    stops = spark.createDataFrame([(w,) for w in ["alpha", "beta", "gamma"]], "word string")
-    assert corpus.stop_word_list(stops) == ["alpha", "beta", "gamma"]
-    monkeypatch.setattr(corpus, "MAX_STOP_WORDS", 2)
-    with pytest.raises(ValueError, match="stop list longer"):
-        corpus.stop_word_list(stops)
+    stops = spark.createDataFrame([("beta",), ("alpha",), (None,), ("beta",)], "word string")
+    assert corpus.stop_word_list(stops) == ["alpha", "beta"]
