@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 #: Space, tab, newline, vertical tab, form feed and carriage return part words.
 SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])

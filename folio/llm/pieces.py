@@ -33,7 +33,7 @@ _WORD = re.compile("▁*[^▁]+|▁+")
 _NORMAL, _UNKNOWN, _USER_DEFINED, _BYTE = 1, 2, 4, 6
 _BPE = 2
 #: A worker starts anew when it knows the ids of so many words.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 250_000
 
 
 class PieceModel:
@@ -168,6 +168,8 @@ class PieceModel:
         split = [_WORD.findall(self.processor.normalize(t)) if t else [] for t in texts]
         if len(self.words) > KNOWN_WORDS:
             self._forget()
+        if len(self.pairs) > 2 * KNOWN_WORDS:
+            self.pairs = {-1: True}
         new = list(dict.fromkeys(w for words in split for w in words if w not in self.words))
         self.words.update(zip(new, range(len(self.words), len(self.words) + len(new)), strict=True))
         ids, sizes = self.encode_words(new)
