@@ -27,6 +27,8 @@ FRAGMENTS = 8
 COMMON_SHARE = 500
 #: One more n-gram is indexed for every so many, and two similar sets share as many more.
 SPARE = 20
+#: 64-bit words in the parity sketch of a set.
+SKETCH_WORDS = 8
 
 
 def gram_sets(column: pa.Array, size: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -72,8 +74,24 @@ def common_grams(docs: DataFrame, size: int) -> np.ndarray:
     return np.sort(counts.where((F.col("n") * COMMON_SHARE > total) & (F.col("gram") != 0)).toPandas()["gram"].to_numpy(np.int64).view(np.uint64))
 
 
+def parity_sketches(grams: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """For each set, bits that tell whether an odd number of its n-grams falls on them.
+
+    Two sketches differ in at most as many bits as the sets differ in n-grams, so
+    sketches that differ too much prove a pair dissimilar.
+    """
+    place = mix(grams, 2)
+    word, bit = place >> np.uint64(61), np.uint64(1) << (place & np.uint64(63))
+    found = np.empty((len(bounds) - 1, SKETCH_WORDS), np.uint64)
+    for k in range(SKETCH_WORDS):
+        sums = np.concatenate([np.zeros(1, np.uint64), np.bitwise_xor.accumulate(np.where(word == k, bit, np.uint64(0)))])
+        found[:, k] = sums[bounds[1:]] ^ sums[bounds[:-1]]
+    offsets = np.arange(len(bounds), dtype=np.int32) * SKETCH_WORDS
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(found.ravel().view(np.int64)))
+
+
 def _sets(docs: DataFrame, size: int, percent: int, common: np.ndarray) -> DataFrame:
-    """Size, hash and first n-grams of each document's set."""
+    """Size, hash, sketch and first n-grams of each document's set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
@@ -86,10 +104,11 @@ def _sets(docs: DataFrame, size: int, percent: int, common: np.ndarray) -> DataF
             place = np.arange(ends[-1]) + np.repeat(bounds[:-1] - ends[:-1], first)
             yield pa.record_batch({
                 "key": part.column("key"), "doc_id": part.column("doc_id"), "n": n, "whole": whole,
+                "sketch": parity_sketches(grams, bounds),
                 "first": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(grams[place].view(np.int64))),
             })
 
-    return docs.mapInArrow(run, "key long, doc_id long, n long, whole long, first array<long>")
+    return docs.mapInArrow(run, "key long, doc_id long, n long, whole long, sketch array<long>, first array<long>")
 
 
 def _fragments(texts: DataFrame, size: int, common: np.ndarray) -> DataFrame:
@@ -128,6 +147,12 @@ def _may_match(a: str, b: str, shared: str, percent: int) -> Column:
     return (100 * small >= percent * large) & (F.col(shared) > F.floor(small / SPARE))
 
 
+def _sketches_agree(percent: int) -> Column:
+    """False only for pairs whose sketches prove that they differ in too many n-grams."""
+    apart = sum(F.bit_count(F.col("src_sketch")[k].bitwiseXOR(F.col("dst_sketch")[k])) for k in range(SKETCH_WORDS))
+    return apart * (100 + percent) <= (100 - percent) * (F.col("src_n") + F.col("dst_n"))
+
+
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for each document.
 
@@ -138,15 +163,18 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
 
     Equal sets count once.  Within large groups of near copies not every pair is
     compared: each set is first compared with the one that shares most with
-    others, and after that only pairs that are not yet connected are.
+    others, and after that only pairs that are not yet connected are.  Pairs whose
+    parity sketches differ in more bits than similar sets can are left out.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("key", F.xxhash64("doc_id", "text"))
     common = common_grams(docs, size)
     known = stored(_sets(docs, size, percent, common), "near-duplicates")
-    grams = known.where("n > 0").dropDuplicates(["whole"]).select("key", "whole", "n", F.explode("first").alias("gram"))
+    sets = known.where("n > 0").dropDuplicates(["whole"])
+    grams = sets.select("whole", F.explode("first").alias("gram"))
     shared = stored(grams.groupBy("gram").agg(F.count("*").alias("size")).where("size > 1"), "near-duplicates")
     grams = attach(grams, shared, ["gram"], "size", ["whole"])
-    ranks = grams.groupBy("whole", "n", "key").agg(F.count("*").alias("k"), F.collect_list("gram").alias("grams"))
+    ranks = grams.groupBy("whole").agg(F.count("*").alias("k"), F.collect_list("gram").alias("grams"))
+    ranks = ranks.join(known.select("whole", "n", "key", "sketch").dropDuplicates(["whole"]), "whole")
     ranks = stored(ranks.where(F.col("k") > F.floor(F.col("n") / SPARE)), "near-duplicates")
     texts = docs.join(ranks.select("key", "whole"), "key")
     fragments = stored(_fragments(texts, size, common), "near-duplicates")
@@ -156,19 +184,26 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     heads = stored(heads, "near-duplicates")
     stars = attach(entries, heads, ["gram"], "size", ["whole"]).where(F.col("whole") != F.col("head.whole"))
     stars = stars.groupBy(F.col("head.whole").alias("src"), F.col("head.n").alias("src_n"), F.col("whole").alias("dst"), F.col("n").alias("dst_n")).agg(F.count("*").alias("c"))
-    links = stored(_similar(stars.where(_may_match("src_n", "dst_n", "c", percent)).drop("c"), fragments, percent), "near-duplicates")
-    sets = ranks.select(F.col("whole").alias("name"))
-    labels = connected_components(links, sets)
+    stars = stars.where(_may_match("src_n", "dst_n", "c", percent)).drop("c")
+    for end in ["src", "dst"]:
+        stars = stars.join(ranks.select(F.col("whole").alias(end), F.col("sketch").alias(f"{end}_sketch")), end)
+    stars = stars.where(_sketches_agree(percent)).drop("src_sketch", "dst_sketch")
+    links = stored(_similar(stars, fragments, percent), "near-duplicates")
+    names = ranks.select(F.col("whole").alias("name"))
+    labels = connected_components(links, names)
 
     entries = entries.join(labels.withColumnRenamed("name", "whole"), "whole").select("whole", "n", "component", "gram")
     mixed = entries.groupBy("gram").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_ = stored(attach(entries, stored(mixed, "near-duplicates"), ["gram"], "size", ["whole"]).select("whole", "n", "component", "gram"), "near-duplicates")
-    pairs = pairs_sharing_key(open_, ["gram"], "whole", ["n", "component"]).where(
-        (F.col("src_component") != F.col("dst_component")) & (100 * F.least("src_n", "dst_n") >= percent * F.greatest("src_n", "dst_n"))
+    open_ = attach(entries, stored(mixed, "near-duplicates"), ["gram"], "size", ["whole"]).select("whole", "n", "component", "gram")
+    open_ = stored(open_.join(ranks.select("whole", "sketch"), "whole"), "near-duplicates")
+    pairs = pairs_sharing_key(open_, ["gram"], "whole", ["n", "component", "sketch"]).where(
+        (F.col("src_component") != F.col("dst_component"))
+        & (100 * F.least("src_n", "dst_n") >= percent * F.greatest("src_n", "dst_n"))
+        & _sketches_agree(percent)
     )
     pairs = pairs.groupBy("src", "dst", "src_n", "dst_n").agg(F.count("*").alias("c"))
     more = _similar(pairs.where(_may_match("src_n", "dst_n", "c", percent)).drop("c"), fragments, percent)
-    labels = connected_components(links.unionByName(stored(more, "near-duplicates")), sets)
+    labels = connected_components(links.unionByName(stored(more, "near-duplicates")), names)
 
     groups = known.where("n > 0").groupBy("whole").agg(F.count("*").alias("copies"), F.min("doc_id").alias("least"))
     groups = groups.join(labels.withColumnRenamed("name", "whole"), "whole", "left").withColumn("component", F.coalesce("component", "whole"))
