@@ -10,6 +10,7 @@ and the counts are summed for each pair.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ COMMON_SHARE = 500
 SPARE = 20
 #: 64-bit words in the parity sketch of a set.
 SKETCH_WORDS = 8
+#: The same in the shorter sketch that travels with each n-gram.
+FOLDED_WORDS = 2
 
 
 def gram_sets(column: pa.Array, size: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -147,12 +150,25 @@ def _may_match(a: str, b: str, shared: str, percent: int) -> Column:
     return (100 * small >= percent * large) & (F.col(shared) > F.floor(small / SPARE))
 
 
-def _sketches_agree(percent: int) -> Column:
+def _folded(sketch: str) -> Column:
+    """The sketch with a quarter of the bits."""
+    words = [F.col(sketch)[k] for k in range(SKETCH_WORDS)]
+    return F.array(*(reduce(Column.bitwiseXOR, words[k::FOLDED_WORDS]) for k in range(FOLDED_WORDS)))
+
+
+def _sketches_agree(percent: int, words: int) -> Column:
     """False only for pairs whose sketches prove that they differ in too many n-grams."""
-    apart = sum(F.bit_count(F.col("src_sketch")[k].bitwiseXOR(F.col("dst_sketch")[k])) for k in range(SKETCH_WORDS))
+    apart = sum(F.bit_count(F.col("src_sketch")[k].bitwiseXOR(F.col("dst_sketch")[k])) for k in range(words))
     return apart * (100 + percent) <= (100 - percent) * (F.col("src_n") + F.col("dst_n"))
 
 
+def _sketched(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose whole sketches leave open whether they are similar."""
+    for end in ["src", "dst"]:
+        pairs = pairs.join(sets.select(F.col("whole").alias(end), F.col("sketch").alias(f"{end}_sketch")), end)
+    return pairs.where(_sketches_agree(percent, SKETCH_WORDS)).drop("src_sketch", "dst_sketch")
+
+
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for each document.
 
@@ -169,11 +185,11 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("key", F.xxhash64("doc_id", "text"))
     common = common_grams(docs, size)
     known = stored(_sets(docs, size, percent, common), "near-duplicates")
-    sets = known.where("n > 0").dropDuplicates(["whole"])
-    grams = sets.select("whole", F.explode("first").alias("gram"))
-    shared = stored(grams.groupBy("gram").agg(F.count("*").alias("size")).where("size > 1"), "near-duplicates")
+    grams = known.where("n > 0").select("whole", F.explode("first").alias("gram"))
+    shared = grams.groupBy("gram").agg(F.count("*").alias("size"), F.min("whole").alias("low"), F.max("whole").alias("high"))
+    shared = stored(shared.where("low < high").select("gram", "size"), "near-duplicates")
     grams = attach(grams, shared, ["gram"], "size", ["whole"])
-    ranks = grams.groupBy("whole").agg(F.count("*").alias("k"), F.collect_list("gram").alias("grams"))
+    ranks = grams.groupBy("whole").agg(F.collect_set("gram").alias("grams")).withColumn("k", F.size("grams"))
     ranks = ranks.join(known.select("whole", "n", "key", "sketch").dropDuplicates(["whole"]), "whole")
     ranks = stored(ranks.where(F.col("k") > F.floor(F.col("n") / SPARE)), "near-duplicates")
     texts = docs.join(ranks.select("key", "whole"), "key")
@@ -185,24 +201,22 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     stars = attach(entries, heads, ["gram"], "size", ["whole"]).where(F.col("whole") != F.col("head.whole"))
     stars = stars.groupBy(F.col("head.whole").alias("src"), F.col("head.n").alias("src_n"), F.col("whole").alias("dst"), F.col("n").alias("dst_n")).agg(F.count("*").alias("c"))
     stars = stars.where(_may_match("src_n", "dst_n", "c", percent)).drop("c")
-    for end in ["src", "dst"]:
-        stars = stars.join(ranks.select(F.col("whole").alias(end), F.col("sketch").alias(f"{end}_sketch")), end)
-    stars = stars.where(_sketches_agree(percent)).drop("src_sketch", "dst_sketch")
-    links = stored(_similar(stars, fragments, percent), "near-duplicates")
+    links = stored(_similar(_sketched(stars, ranks, percent), fragments, percent), "near-duplicates")
     names = ranks.select(F.col("whole").alias("name"))
     labels = connected_components(links, names)
 
     entries = entries.join(labels.withColumnRenamed("name", "whole"), "whole").select("whole", "n", "component", "gram")
     mixed = entries.groupBy("gram").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     open_ = attach(entries, stored(mixed, "near-duplicates"), ["gram"], "size", ["whole"]).select("whole", "n", "component", "gram")
-    open_ = stored(open_.join(ranks.select("whole", "sketch"), "whole"), "near-duplicates")
+    open_ = stored(open_.join(ranks.select("whole", _folded("sketch").alias("sketch")), "whole"), "near-duplicates")
     pairs = pairs_sharing_key(open_, ["gram"], "whole", ["n", "component", "sketch"]).where(
         (F.col("src_component") != F.col("dst_component"))
         & (100 * F.least("src_n", "dst_n") >= percent * F.greatest("src_n", "dst_n"))
-        & _sketches_agree(percent)
+        & _sketches_agree(percent, FOLDED_WORDS)
     )
     pairs = pairs.groupBy("src", "dst", "src_n", "dst_n").agg(F.count("*").alias("c"))
-    more = _similar(pairs.where(_may_match("src_n", "dst_n", "c", percent)).drop("c"), fragments, percent)
+    pairs = pairs.where(_may_match("src_n", "dst_n", "c", percent)).drop("c")
+    more = _similar(_sketched(pairs, ranks, percent), fragments, percent)
     labels = connected_components(links.unionByName(stored(more, "near-duplicates")), names)
 
     groups = known.where("n > 0").groupBy("whole").agg(F.count("*").alias("copies"), F.min("doc_id").alias("least"))
