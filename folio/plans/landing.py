@@ -3,24 +3,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from folio.operators import corpus
-from folio.session import scratch_path
+from folio.session import scratch_path, stored
 from folio.sources import harvest, sinks, tables, versioned
 
 
 def extract_meta(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Metadata table from the landed rows, written as ``paper_id|subject|dt|title``
     shards in one folder per subject under ``output``."""
-    meta = corpus.extract_meta(tables.table(spark, root, "raw_papers"))
+    meta = stored(corpus.extract_meta(tables.table(spark, root, "raw_papers")), "extracted")
     sinks.write_meta_table(meta, output or scratch_path(spark, "paper_meta"))
     return meta
 
 
 def extract_authors(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Author lists from the landed rows, appended as ``paper_id:name|name`` lines."""
-    authors = corpus.extract_authors(tables.table(spark, root, "raw_papers"))
+    authors = stored(corpus.extract_authors(tables.table(spark, root, "raw_papers")), "extracted")
     sinks.write_list_table(authors, output or scratch_path(spark, "authors"), "authors", mode="append")
     return authors
 
@@ -28,7 +30,7 @@ def extract_authors(spark: SparkSession, root: str, output: str | None = None) -
 def extract_words(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Word bags from the landed abstracts, written (replacing earlier content)
     as ``paper_id:word|word`` lines."""
-    words = corpus.extract_words(tables.table(spark, root, "raw_papers"), tables.stop_words(spark, root))
+    words = stored(corpus.extract_words(tables.table(spark, root, "raw_papers"), tables.stop_words(spark, root)), "extracted")
     sinks.write_list_table(words, output or scratch_path(spark, "words"), "words", mode="overwrite")
     return words
 
@@ -48,12 +50,24 @@ def raw_papers_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return corpus.raw_papers_quality_report(tables.table(spark, root, "raw_papers"))
 
 
-def harvest_to_json(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+def harvest_to_json(
+    spark: SparkSession,
+    root: str,
+    output: str | None = None,
+    areas: Sequence[str] = harvest.AREAS,
+    windows: Sequence[tuple] | None = None,
+) -> DataFrame:
     """Harvest batch to landed JSON lines, one folder per area and window;
-    returns the archive as read back from the files."""
-    rows = harvest.harvest_rows(tables.table(spark, root, "oai_records"))
+    returns the archive as read back from the files.
+
+    ``windows`` holds pairs of dates; without it every window that the batch
+    was requested for is written.  A window's earlier rows are replaced, also
+    when it has no records any more."""
+    records = tables.table(spark, root, "oai_records")
+    wanted = harvest.default_windows(records) if windows is None else harvest.windows_frame(spark, windows)
+    rows = harvest.harvest_rows(records, areas, wanted)
     out = output or scratch_path(spark, "landed")
-    harvest.write_paper_json(rows, out)
+    harvest.write_paper_json(rows, out, harvest.window_marks(areas, wanted))
     return harvest.read_paper_json(spark, out)
 
 

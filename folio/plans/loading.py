@@ -15,9 +15,11 @@ from folio.sources import catalog, jdbc, lines, tables
 JDBC_URL_CONF = "spark.folio.jdbc.url"
 
 
-def parse_meta_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The metadata shards as a typed table (paper_id, subject, dt, title)."""
-    return tables.meta(spark, root)
+def parse_meta_lines(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """The metadata shards as a typed table (paper_id, subject, dt, title).
+
+    With ``strict`` a short line or a bad date fails the job."""
+    return lines.parse_meta_lines(tables.table(spark, root, "meta_lines"), strict)
 
 
 def parse_author_lines(spark: SparkSession, root: str) -> DataFrame:

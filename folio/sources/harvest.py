@@ -72,9 +72,9 @@ def read_oai_records(spark: SparkSession, path: str) -> DataFrame:
 
 def read_landed_json(spark: SparkSession, root: str, areas: Sequence[str] = AREAS) -> DataFrame:
     """``(source_file, title, abstract, date, subject, url, authors)`` from
-    ``<root>/<area>/*.json``; ``source_file`` is ``<area>/<file name>``."""
-    paths = [f"{root.rstrip('/')}/{a}/*.json" for a in areas]
-    df = spark.read.schema(PAPER_FIELDS).json(paths)
+    ``<root>/<area>/*.json``; ``source_file`` is ``<area>/<file name>``.
+    Areas without a folder have no rows."""
+    df = spark.read.schema(PAPER_FIELDS).json(f"{root.rstrip('/')}/{{{','.join(areas)}}}/*.json")
     rel = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+)$", 1)
     return df.select(rel.alias("source_file"), *RAW_FIELDS)
 
@@ -128,18 +128,25 @@ def harvest_rows(
     return matched.join(days, "_day").select("category", "window_from", "window_until", *RAW_FIELDS)
 
 
-def write_paper_json(rows: DataFrame, root: str, files_per_window: int = 1) -> None:
+def window_marks(areas: Sequence[str], windows: DataFrame) -> DataFrame:
+    """A row without paper fields for each area and window."""
+    area = F.explode(F.array(*[F.lit(a) for a in areas])).alias("category")
+    nothing = [F.lit(None).cast(_STRINGS).alias(f) for f in RAW_FIELDS]
+    return windows.where("window_from <= window_until").select(area, "window_from", "window_until", *nothing)
+
+
+def write_paper_json(rows: DataFrame, root: str, marks: DataFrame | None = None) -> None:
     """Write JSON lines under ``<root>/category=<area>/window_from=<d>/window_until=<d>/``.
 
     Dynamic partition overwrite: re-running a window replaces only that
-    window's folder and leaves every other window as it was.
+    window's folder and leaves every other window as it was.  ``marks``
+    (from ``window_marks``) names the windows asked for: each gets one empty
+    line, so a window that no longer has records loses its earlier ones.
+    Rows are gathered by window, and large windows are split over several files.
     """
-    out = rows
-    if files_per_window == 1:
-        out = rows.repartition("category", "window_from", "window_until")
-    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "category", "window_from", "window_until"
-    ).json(root)
+    keys = ["category", "window_from", "window_until"]
+    out = rows.unionByName(marks) if marks is not None else rows
+    out.hint("rebalance", *keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).json(root)
 
 
 def read_paper_json(spark: SparkSession, root: str) -> DataFrame:
@@ -150,13 +157,5 @@ def read_paper_json(spark: SparkSession, root: str) -> DataFrame:
          T.StructField("window_from", T.DateType()),
          T.StructField("window_until", T.DateType())]
     )
-    df = spark.read.schema(schema).json(root)
+    df = spark.read.schema(schema).json(root).where(F.coalesce(*RAW_FIELDS).isNotNull())
     return df.select("category", "window_from", "window_until", *RAW_FIELDS)
-
-
-def landed_file_name(category, window_from, window_until):
-    """``<area>/log_<area>_<from>_<until>.json``: the landed file of a window."""
-    return F.concat(
-        category, F.lit("/log_"), category, F.lit("_"), window_from.cast("string"), F.lit("_"),
-        window_until.cast("string"), F.lit(".json"),
-    )

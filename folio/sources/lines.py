@@ -24,7 +24,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw lines of a text file or folder, or of a Parquet table with ``value``."""
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.parquet(path).select("value")
-    return spark.read.text(path)
+    # Carriage returns inside a title do not end a line.
+    return spark.read.text(path, lineSep="\n")
 
 
 def _clean(lines: DataFrame) -> DataFrame:

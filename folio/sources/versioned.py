@@ -12,12 +12,17 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Errors of reading a folder that is missing or empty.
+NOTHING_STORED = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
 
 def latest_version(spark: SparkSession, path: str) -> int:
     """The highest committed version number, 0 when there is none."""
     try:
         row = spark.read.parquet(path).agg(F.max("version")).first()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in NOTHING_STORED:
+            raise
         return 0
     return int(row[0]) if row and row[0] is not None else 0
 

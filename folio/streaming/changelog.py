@@ -18,6 +18,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from folio.sources.versioned import NOTHING_STORED
+
 
 def write_batch(df: DataFrame, path: str, batch_id: int, sort_by: Sequence[str] = ()) -> None:
     """Store ``df`` as the changes of micro-batch ``batch_id`` (replaces a replay).
@@ -35,7 +37,9 @@ def read_log(spark: SparkSession, path: str, before: int | None = None) -> DataF
     """All logged changes (of batches before ``before``), or None if nothing is logged."""
     try:
         log = spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in NOTHING_STORED:
+            raise
         return None
     if before is not None:
         log = log.where(F.col("batch_id") < before)

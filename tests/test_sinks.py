@@ -49,9 +49,27 @@ def test_harvest_json_rerun_replaces_one_window(spark, sf001, tmp_path):
     harvest.write_paper_json(one, root)
     again = rows(harvest.read_paper_json(spark, root))
     assert again == first
-    empty_window = one.where(F.lit(False))
-    harvest.write_paper_json(empty_window, root)
-    assert rows(harvest.read_paper_json(spark, root)) == first
+    marks = harvest.window_marks(["math"], harvest.windows_frame(spark, [window]))
+    harvest.write_paper_json(one.where(F.lit(False)), root, marks)
+    emptied = (F.col("category") == "math") & (F.col("window_from") == window[0]) & (F.col("window_until") == window[1])
+    assert one.count() > 0
+    assert rows(harvest.read_paper_json(spark, root)) == rows(rows_all.where(~emptied))
+
+
+def test_harvest_job_writes_the_windows_asked_for(spark, sf001, tmp_path):
+    day = datetime.date
+    windows = [(day(2016, 1, 1), day(2016, 1, 31)), (day(2016, 3, 20), day(2016, 3, 10))]
+    got = landing.harvest_to_json(spark, sf001, str(tmp_path / "landed"), ["math", "cs"], windows)
+    found = {(r.category, r.window_from) for r in got.select("category", "window_from").distinct().collect()}
+    assert found == {("math", day(2016, 1, 1)), ("cs", day(2016, 1, 1))}
+
+
+def test_carriage_return_in_a_title_survives_a_round_trip(spark, tmp_path):
+    # A title made up for the test.
+    meta = spark.createDataFrame([("p1", "cs", None, "a\rb")], "paper_id string, subject string, dt date, title string")
+    sinks.write_meta_table(meta, str(tmp_path / "meta"))
+    back = lines.parse_meta_lines(lines.read_lines(spark, str(tmp_path / "meta")).select("value"))
+    assert [r.title for r in back.collect()] == ["a\rb"]
 
 
 def test_landed_json_reader(spark, tmp_path):
@@ -62,7 +80,7 @@ def test_landed_json_reader(spark, tmp_path):
         '{"title": ["Graph\\n  spectra"], "abstract": ["x"], "date": ["2009-04-01"], "subject": ["C"], '
         '"url": ["http://example.org/abs/p1"], "authors": ["Ada", "Bo"]}\n'
     )
-    df = harvest.read_landed_json(spark, str(tmp_path / "land"), ["math"])
+    df = harvest.read_landed_json(spark, str(tmp_path / "land"))
     meta = corpus.extract_meta(df).first()
     assert (meta.paper_id, meta.subject, meta.title) == ("example.org/abs/p1", "math", "Graph  spectra")
 
