@@ -7,7 +7,8 @@ heart of the article.  From there the text grows towards ``body`` as long as
 the blocks on the way are no less dense than ``body`` itself.
 
 Elements that by their tag, role, class or id are navigation, advertising,
-notices, forms or reader comments are left out beforehand.
+notices, forms or reader comments are left out beforehand.  Classes and forms
+can also wrap a whole article; such an element stays if the article is in it.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements whose content is no markup.
 RAW = frozenset("script style textarea title noscript iframe template xmp".split())
 #: Elements that are never part of an article.
-SKIPPED = RAW | frozenset("head nav header footer aside form button select dialog menu object svg canvas audio video".split())
+SKIPPED = RAW | frozenset("head nav header footer aside button select dialog menu object svg canvas audio video".split())
 #: Elements that run inside a line of text; all others start a block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span "
@@ -47,16 +48,10 @@ NOISE = frozenset(
     "pagination popup promo promotion recommended related replies reply search share sharing sidebar signup social sponsor sponsored "
     "subscribe toolbar widget".split()
 )
-ARTICLE = frozenset("html body main article".split())
+ARTICLE = frozenset(["main", "article"])
 
 
-def _is_noise(tag: str, attributes: str) -> bool:
-    if tag in SKIPPED:
-        return True
-    if not attributes or tag in ARTICLE:
-        return False
-    if _HIDDEN.search(attributes):
-        return True
+def _is_noise(attributes: str) -> bool:
     return any(w.lower() in NOISE for m in _LABEL.finditer(attributes) for w in _LABEL_WORD.findall(m[1] or m[2] or m[3] or ""))
 
 
@@ -66,6 +61,8 @@ class Page:
     def __init__(self, html: str):
         self.parent, self.tag = [0], ["body"]
         self.chars, self.link_chars, self.tags, self.links = [0], [0], [1], [0]
+        #: Whether an element's tag or labels name something else than an article.
+        self.noise = [False]
         self.texts: list[tuple[int, str]] = []
         self._buffer: list[str] = []
         self._read(html)
@@ -113,7 +110,9 @@ class Page:
                         if tag not in INLINE:
                             self._end_text(block)
                 continue
-            out = skipped or _is_noise(tag, found[3])
+            noise = not skipped and bool(found[3]) and _is_noise(found[3])
+            hidden = tag not in ARTICLE and bool(found[3]) and bool(_HIDDEN.search(found[3]))
+            out = skipped or tag in SKIPPED or hidden or (noise and tag in INLINE)
             if tag in RAW:
                 end = re.compile(f"</{re.escape(tag)}[\\s/>]", re.IGNORECASE).search(html, at)
                 at = html.find(">", end.start()) + 1 or size if end else size
@@ -123,6 +122,7 @@ class Page:
                 if not out:
                     self.parent.append(block)
                     self.tag.append(tag)
+                    self.noise.append(noise or tag == "form")
                     for counts, first in ((self.chars, 0), (self.link_chars, 0), (self.tags, 1), (self.links, 0)):
                         counts.append(first)
                     block = len(self.parent) - 1
@@ -152,28 +152,61 @@ class Page:
             elif open_[k][0] not in INLINE:
                 return
 
+    def _left_out(self) -> list[bool]:
+        """The blocks in elements that are noise and do not wrap the article.
+
+        An article is a ``main`` or ``article`` element with at least half as much text as
+        the largest one; those with a noise label only count if they have most of the page's
+        text, as reader comments can be such elements.  Noise stays if it holds an article, or
+        most of the text of the one around it.  On a page without any, the page takes its place.
+        """
+        n = len(self.parent)
+        size = [c - x for c, x in zip(self.chars, self.link_chars, strict=True)]
+        left = list(size)
+        for k in range(n - 1, 0, -1):
+            size[self.parent[k]] += size[k]
+        articles = [k for k in range(n) if self.tag[k] in ARTICLE and (not self.noise[k] or 2 * size[k] > size[0])]
+        largest = max((size[k] for k in articles), default=0)
+        holds, around = [False] * n, [-1 if articles else 0] * n
+        for k in articles:
+            holds[k] = 2 * size[k] >= largest
+        for k in range(1, n):
+            around[k] = k if holds[k] else around[self.parent[k]]
+        out = [False] * n
+        for k in range(n - 1, 0, -1):
+            if self.noise[k] and self.tag[k] not in ARTICLE and not holds[k]:
+                out[k] = around[k] < 0 or 2 * left[k] <= size[around[k]]
+            if not out[k]:
+                left[self.parent[k]] += left[k]
+                holds[self.parent[k]] |= holds[k]
+        for k in range(1, n):
+            out[k] |= out[self.parent[k]]
+        return out
+
     def main_text(self) -> str:
         """The article's blocks in page order, one on each line."""
         if not self.texts:
             return ""
-        n = len(self.parent)
+        n, out = len(self.parent), self._left_out()
         chars, link_chars, tags, links = map(list, (self.chars, self.link_chars, self.tags, self.links))
         for k in range(n - 1, 0, -1):
-            for counts in (chars, link_chars, tags, links):
-                counts[self.parent[k]] += counts[k]
+            if not out[k]:
+                for counts in (chars, link_chars, tags, links):
+                    counts[self.parent[k]] += counts[k]
         density = [(c - x) / t for c, x, t in zip(chars, link_chars, tags, strict=True)]
         sums, leaf = [0.0] * n, [True] * n
         for k in range(1, n):
-            sums[self.parent[k]] += density[k]
-            leaf[self.parent[k]] = False
+            if not out[k]:
+                sums[self.parent[k]] += density[k]
+                leaf[self.parent[k]] = False
         sums = [d if end else s for s, d, end in zip(sums, density, leaf, strict=True)]
-        best = max(range(n), key=sums.__getitem__)
+        best = max((k for k in range(n) if not out[k]), key=sums.__getitem__)
         while best and self.parent[best] and density[self.parent[best]] >= density[0]:
             best = self.parent[best]
         inside = [False] * n
         for k in range(n):
             menu = links[k] > 1 and 5 * link_chars[k] >= 4 * chars[k]
-            inside[k] = k == best or (k > 0 and inside[self.parent[k]] and not menu)
+            inside[k] = k == best or (k > 0 and inside[self.parent[k]] and not menu and not out[k])
         return "\n".join(text for block, text in self.texts if inside[block])
 
 
