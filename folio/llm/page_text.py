@@ -4,7 +4,9 @@ Each page becomes a tree of its block elements.  A block's density is its
 number of characters outside links for each tag; the density sum of a block adds
 up the densities of its child blocks.  The block with the largest sum is the
 heart of the article.  From there the text grows towards ``body`` as long as
-the blocks on the way are no less dense than ``body`` itself.
+the blocks on the way are no less dense than ``body`` itself.  Beside the way
+up to ``body`` lie other parts of the article: blocks that are as dense as the
+least dense block on the way, what stands between them, and the title above.
 
 Elements that by their tag, role, class or id are navigation, advertising,
 notices, forms or reader comments are left out beforehand.  Classes and forms
@@ -49,6 +51,7 @@ NOISE = frozenset(
     "subscribe toolbar widget".split()
 )
 ARTICLE = frozenset(["main", "article"])
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
 def _is_noise(attributes: str) -> bool:
@@ -63,8 +66,10 @@ class Page:
         self.chars, self.link_chars, self.tags, self.links = [0], [0], [1], [0]
         #: Whether an element's tag or labels name something else than an article.
         self.noise = [False]
-        self.texts: list[tuple[int, str]] = []
+        #: Block, text and number of characters outside links.
+        self.texts: list[tuple[int, str, int]] = []
         self._buffer: list[str] = []
+        self._plain = 0
         self._read(html)
         self._end_text(0)
 
@@ -72,7 +77,8 @@ class Page:
         text = " ".join(unescape("".join(self._buffer)).split()) if self._buffer else ""
         self._buffer.clear()
         if text:
-            self.texts.append((block, text))
+            self.texts.append((block, text, self._plain))
+        self._plain = 0
 
     def _read(self, html: str) -> None:
         # Open elements: tag, block they belong to, and whether they are left out or part of a link.
@@ -87,6 +93,7 @@ class Page:
                 n = len(text) - text.count(" ")
                 self.chars[block] += n
                 self.link_chars[block] += n * link
+                self._plain += n * (not link)
             if not found:
                 return
             at = found.end()
@@ -189,25 +196,55 @@ class Page:
             return ""
         n, out = len(self.parent), self._left_out()
         chars, link_chars, tags, links = map(list, (self.chars, self.link_chars, self.tags, self.links))
+        titles = [c * (tag in HEADINGS) for c, tag in zip(chars, self.tag, strict=True)]
         for k in range(n - 1, 0, -1):
             if not out[k]:
-                for counts in (chars, link_chars, tags, links):
+                for counts in (chars, link_chars, tags, links, titles):
                     counts[self.parent[k]] += counts[k]
         density = [(c - x) / t for c, x, t in zip(chars, link_chars, tags, strict=True)]
         sums, leaf = [0.0] * n, [True] * n
+        children: list[list[int]] = [[] for _ in range(n)]
         for k in range(1, n):
             if not out[k]:
                 sums[self.parent[k]] += density[k]
                 leaf[self.parent[k]] = False
+                children[self.parent[k]].append(k)
         sums = [d if end else s for s, d, end in zip(sums, density, leaf, strict=True)]
         best = max((k for k in range(n) if not out[k]), key=sums.__getitem__)
         while best and self.parent[best] and density[self.parent[best]] >= density[0]:
             best = self.parent[best]
-        inside = [False] * n
-        for k in range(n):
-            menu = links[k] > 1 and 5 * link_chars[k] >= 4 * chars[k]
-            inside[k] = k == best or (k > 0 and inside[self.parent[k]] and not menu and not out[k])
-        return "\n".join(text for block, text in self.texts if inside[block])
+        menu = [x > 1 and 5 * y >= 4 * c for x, y, c in zip(links, link_chars, chars, strict=True)]
+        way = [best]
+        while way[-1]:
+            way.append(self.parent[way[-1]])
+        least = min(density[k] for k in way)
+        inside = [k == best for k in range(n)]
+        titled = self._has_title(best, out)
+        for below, block in zip(way, way[1:], strict=False):
+            beside = children[block]
+            parts = [i for i, k in enumerate(beside) if k == below or (density[k] >= least and not menu[k])]
+            first, last = parts[0], parts[-1]
+            if not titled:
+                above = [i for i in range(first) if titles[beside[i]] == chars[beside[i]] > 0]
+                first, titled = (above[-1], True) if above else (first, False)
+            for k in beside[first : last + 1]:
+                inside[k] = k != below and not menu[k] or inside[k]
+        for k in range(1, n):
+            inside[k] |= inside[self.parent[k]] and not menu[k] and not out[k]
+        found = [i for i, (block, _, _) in enumerate(self.texts) if inside[block]]
+        above = set(way[1:])
+        return "\n".join(
+            text
+            for i, (block, text, plain) in enumerate(self.texts)
+            if inside[block] or (block in above and plain and (plain >= least or found[0] < i < found[-1]))
+        )
+
+    def _has_title(self, block: int, out: list[bool]) -> bool:
+        """Whether the block holds a heading of the first level."""
+        inside = [k == block for k in range(len(out))]
+        for k in range(block + 1, len(out)):
+            inside[k] = inside[self.parent[k]] and not out[k]
+        return any(x and tag == "h1" for x, tag in zip(inside, self.tag, strict=True))
 
 
 def main_text(html: str | None) -> str:
