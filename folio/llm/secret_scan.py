@@ -35,12 +35,16 @@ CLASSES = [
     ("hexadecimal", re.compile(r"[0-9A-Fa-f]+"), 3.0),
     ("letters and digits", re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9]+"), 3.6),
     ("base64", re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9+/_=-]+"), 3.8),
+    ("letters of both cases", re.compile(r"(?=.*[a-z])(?=.*[A-Z])[A-Za-z+/_=-]+"), 3.7),
 ]
-#: Harmless strings that look random: UUIDs, dates and versions in names, paths, and documented sample keys.
+#: Words as names are made of, also joined without a space: random letters change their case more often.
+_NAME = r"[A-Z]*+[a-z]*+(?:[A-Z]++[a-z]{2,}+)*+[A-Z]*+"
+#: Harmless strings that look random: UUIDs, dates and versions in names, paths and names of words, and documented sample keys.
 ALLOWED = [
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
     r"[0-9_/=+-]+",
-    r"/?([A-Za-z_-]+/)+[A-Za-z0-9_-]*",
+    rf"(?=[^/]*/)(?:{_NAME}[0-9]{{0,8}}+(?:[/_-]++|$))++",
+    rf"(?:{_NAME}(?:[+/_=-]++|$))++",
     r"([A-Za-z]+[_-])+[0-9]{1,8}",
     r"[A-Za-z0-9+/_-]*EXAMPLE[A-Za-z0-9+/_=-]*",
 ]
@@ -73,17 +77,29 @@ def find_secrets(text: str, allowed: re.Pattern) -> list[tuple[int, int, int]]:
         found += [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-    base = list(found)
+    base = sorted(found)
     for m in _CANDIDATE.finditer(text):
-        token = m[0]
-        limit = next((least for _, kind, least in CLASSES if kind.fullmatch(token)), None)
-        if limit is None or allowed.fullmatch(token) or any(s < m.end() and m.start() < e for s, _, e in base):
-            continue
-        if peak_entropy(token) >= limit:
-            found.append((m.start(), 3, m.end()))
+        for start, end in _outside(m.start(), m.end(), base):
+            token = text[start:end]
+            limit = next((least for _, kind, least in CLASSES if kind.fullmatch(token)), None)
+            if limit is not None and not allowed.fullmatch(token) and peak_entropy(token) >= limit:
+                found.append((start, 3, end))
     return sorted(found)
 
 
+def _outside(start: int, end: int, spans: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """The parts of a token that no span covers, if they are long enough to be judged."""
+    inner = [(s, e) for s, _, e in spans if s < end and start < e]
+    if not inner:
+        return [(start, end)]
+    parts, at = [], start
+    for s, e in [*inner, (end, end)]:
+        if s - at >= WINDOW:
+            parts.append((at, s))
+        at = max(at, e)
+    return parts
+
+
 def scan(docs: DataFrame, allow: list[str] | None = None) -> DataFrame:
     """``docs`` with ``secrets``: an array of (kind, start, end) in code points, the end exclusive.
 
