@@ -3,7 +3,8 @@
 Fixed rules first reject texts that are too short or repeat themselves.  All
 other texts are judged by how easily random splits isolate their rule
 statistics: a document that a few splits set apart from all others is
-anomalous.  The cut-off is calibrated on labelled rows.
+anomalous.  Only what lies outside the usual range of good texts counts; that
+range and the cut-off are calibrated on labelled rows.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ MIN_WORDS = 20
 WINDOW = 8
 MAX_REPEATED_PERCENT = 30
 
-COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_marks", "n_lines"]
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_marks", "n_lines", "n_same_words"]
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _MARKS = np.isin(np.arange(256), list(b"!?"))
 _UPPER = (np.arange(256) >= ord("A")) & (np.arange(256) <= ord("Z"))
@@ -52,6 +53,7 @@ def rule_counts(column: pa.Array) -> np.ndarray:
     at, windows = words.windows(WINDOW)
     twice = _repeats(words.row[at], windows)[0]
     repeated = covered(at[twice], WINDOW, len(words.row))
+    same = np.flatnonzero((words.hash[1:] == words.hash[:-1]) & (words.row[1:] == words.row[:-1])) + 1
     return np.column_stack([
         words.count,
         texts.count(inside & ((data & 0xC0) != 0x80)),
@@ -61,6 +63,7 @@ def rule_counts(column: pa.Array) -> np.ndarray:
         texts.count(_UPPER[data]),
         texts.count(_MARKS[data]),
         np.bincount(line_rows, minlength=texts.rows),
+        np.bincount(words.row[same], minlength=texts.rows),
     ]).astype(np.int64)
 
 
@@ -70,17 +73,16 @@ def base_failed(counts: np.ndarray) -> np.ndarray:
 
 
 def statistics(counts: np.ndarray) -> np.ndarray:
-    """Rates that do not depend on a text's length, as the forest sees them.
-
-    They are rounded, so that the usual variation of good texts isolates none.
-    """
+    """Rates that do not depend on a text's length."""
     c = dict(zip(COUNTS, counts.T.astype(np.float64), strict=True))
     words, chars = np.maximum(c["n_words"], 1), np.maximum(c["word_chars"], 1)
     return np.column_stack([
-        np.round(c["n_symbols"] / words, 1),
-        np.round(c["n_upper"] / chars, 1),
-        np.round(c["n_marks"] / words, 1),
-        np.round(c["n_dup_lines"] / np.maximum(c["n_lines"], 1)),
+        c["n_symbols"] / words,
+        c["n_upper"] / chars,
+        c["n_marks"] / words,
+        c["n_dup_lines"] / np.maximum(c["n_lines"], 1),
+        c["n_same_words"] / words,
+        chars / words,
     ])
 
 
@@ -92,11 +94,14 @@ class IsolationForest:
     split: np.ndarray
     child: np.ndarray
     depth: np.ndarray
+    #: Lowest and highest usual value of each statistic.
+    usual: np.ndarray
     threshold: float = 0.0
 
     @classmethod
-    def fit(cls, x: np.ndarray, trees: int = 100, sample: int = 256, seed: int = 7) -> "IsolationForest":
+    def fit(cls, x: np.ndarray, usual: np.ndarray, trees: int = 100, sample: int = 256, seed: int = 7) -> "IsolationForest":
         rng, grown = np.random.RandomState(seed), []
+        x = x - np.clip(x, *usual)
         limit = int(np.ceil(np.log2(max(sample, 2)))) + 4
         for _ in range(trees):
             nodes: list[list[float]] = []
@@ -118,10 +123,11 @@ class IsolationForest:
             grown.append([n if len(n) == 5 else [*n, n[2]] for n in nodes])
         size = max(map(len, grown))
         table = np.array([t + [[0, np.inf, 0, 0, 0]] * (size - len(t)) for t in grown])
-        return cls(table[..., 0].astype(int), table[..., 1], table[..., [2, 4]].astype(int), table[..., 3])
+        return cls(table[..., 0].astype(int), table[..., 1], table[..., [2, 4]].astype(int), table[..., 3], usual)
 
     def path_lengths(self, x: np.ndarray) -> np.ndarray:
         """Mean number of splits that isolate each row; short paths are anomalies."""
+        x = x - np.clip(x, *self.usual)
         total = np.zeros(len(x))
         rows = np.arange(len(x))
         for f, s, c, d in zip(self.feature, self.split, self.child, self.depth, strict=True):
@@ -153,6 +159,10 @@ def _expected_path(n: int) -> float:
     return 0.0 if n < 2 else 1.0 if n == 2 else 2 * (np.log(n - 1) + 0.5772156649) - 2 * (n - 1) / n
 
 
+#: Share of the good labelled texts that may lie beyond either end of a usual range, as a few labels are wrong.
+BEYOND = 0.0005
+
+
 def fit_forest(docs: DataFrame, labels: DataFrame, fit_rows: int = 20_000, loss_weight: float = 20.0) -> IsolationForest | None:
     """Grow and calibrate the forest on at most ``fit_rows`` labelled documents.
 
@@ -179,7 +189,7 @@ def fit_forest(docs: DataFrame, labels: DataFrame, fit_rows: int = 20_000, loss_
     good, x = good[judged], statistics(counts[judged])
     if len(good) < 2:
         return None
-    forest = IsolationForest.fit(x)
+    forest = IsolationForest.fit(x, np.quantile(x[good] if good.any() else x, [BEYOND, 1 - BEYOND], axis=0))
     forest.calibrate(x, good, loss_weight)
     return forest
 
