@@ -2,8 +2,8 @@
 
 One classifier sees the text, the other what is known about the document without
 reading it: language, source and length.  Both start from the labelled rows.  In
-each round either view labels the unlabelled documents that it is surest of for
-the other one.  Finally a logistic model calibrates and combines the two scores,
+each round either view labels, among all other documents, those that it is surest
+of for the other one, which learns from how often they have each feature.  Finally a logistic model calibrates and combines the two scores,
 and every document is scored.
 
 Both classifiers are logistic models of the features that a document has; those
@@ -18,6 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
@@ -55,32 +56,41 @@ def metadata_features(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 
 class View:
-    """Features of the sampled documents as seen by one classifier, and its weights."""
+    """Features of the labelled documents as seen by one classifier, and its weights."""
 
     def __init__(self, rows: np.ndarray, features: np.ndarray, n: int):
         self.rows, self.features, self.n = rows, features, n
         self.weights, self.bias = np.zeros(DIMENSIONS), 0.0
 
-    def fit(self, labels: np.ndarray, steps: int = 150, rate: float = 0.2) -> None:
-        """``labels`` are 1 (good), 0 (bad) or -1 (not used); weights of an earlier fit are the start."""
+    def fit(self, labels: np.ndarray, taught: np.ndarray, steps: int = 150, rate: float = 0.2) -> None:
+        """``labels`` are 1 (good), 0 (bad) or -1 (not used).
+
+        ``taught`` counts the bad and the good documents that the other view labelled: with
+        each feature, and in the last column all.  The features' shares among all good
+        and bad documents give the weights from which the labelled rows start.
+        """
         label = labels[self.rows]
-        good, bad = (np.bincount(self.features[label == k], minlength=DIMENSIONS) + 0.5 for k in (1, 0))
-        n_good, n_bad = (labels == 1).sum() + 1, (labels == 0).sum() + 1
-        ratio = np.log(good / n_good) - np.log(bad / n_bad)
-        clear = np.abs(ratio) > 4 * np.sqrt(1 / good + 1 / bad)
-        used = clear[self.features] & (label >= 0)
+        bad, good = (np.bincount(self.features[label == k], minlength=DIMENSIONS) + taught[k, :-1] + 0.5 for k in (0, 1))
+        n_bad, n_good = ((labels == k).sum() + 1 for k in (0, 1))
+        ratio = np.log(good / (n_good + taught[1, -1])) - np.log(bad / (n_bad + taught[0, -1]))
+        start = np.where(np.abs(ratio) > 4 * np.sqrt(1 / good + 1 / bad), ratio, 0.0)
+        known = labels >= 0
+        sums = np.bincount(self.rows, start[self.features], minlength=self.n)
+        bias, scale = _logistic(np.column_stack([np.ones(known.sum()), sums[known]]), labels[known], np.where(labels == 1, 0.5 / n_good, 0.5 / n_bad)[known] * known.sum())
+        start *= max(scale, 0.0)
+        used = (start[self.features] != 0) & (label >= 0)
         rows, features = self.rows[used], self.features[used]
         chosen, features = np.unique(features, return_inverse=True)
-        w, bias = self.weights[chosen], self.bias
+        w = first = start[chosen]
         target, share = labels == 1, np.where(labels == 1, 0.5 / n_good, np.where(labels == 0, 0.5 / n_bad, 0.0))
         speed, spread = np.zeros(len(w) + 1), np.zeros(len(w) + 1)
         for step in range(1, steps + 1):
-            wrong = share * (target - 1 / (1 + np.exp(-np.bincount(rows, w[features], minlength=self.n) - bias)))
-            slope = np.append(np.bincount(features, wrong[rows], minlength=len(w)) - 1e-5 * w, wrong.sum())
+            wrong = share * (target - 1 / (1 + np.exp(-np.clip(np.bincount(rows, w[features], minlength=self.n) + bias, -500, 500))))
+            slope = np.append(np.bincount(features, wrong[rows], minlength=len(w)) - 1e-5 * (w - first), wrong.sum())
             speed, spread = 0.9 * speed + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
             move = rate * speed / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-9)
             w, bias = w + move[:-1], bias + move[-1]
-        self.weights = np.zeros(DIMENSIONS)
+        self.weights = start
         self.weights[chosen], self.bias = w, bias
 
     def scores(self) -> np.ndarray:
@@ -104,69 +114,107 @@ class CoTrained:
         return 1 / (1 + np.exp(-np.column_stack([np.ones(len(text)), text, metadata]) @ self.scale))
 
 
-def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+def _logistic(x: np.ndarray, y: np.ndarray, share: np.ndarray | float = 1.0) -> np.ndarray:
     """Newton steps for a logistic model of a few columns, slightly regularised."""
     w = np.zeros(x.shape[1])
     for _ in range(30):
-        p = 1 / (1 + np.exp(-x @ w))
-        slope = x.T @ (y - p) - 0.1 * w
-        w = w + np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(len(w)), slope)
+        p = 1 / (1 + np.exp(-np.clip(x @ w, -500, 500)))
+        slope = x.T @ (share * (y - p)) - 0.1 * w
+        w = w + np.linalg.solve((x * (share * p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(len(w)), slope)
     return w
 
 
+def _features(docs: DataFrame) -> DataFrame:
+    """The features of every document in both views."""
+    columns = [c for c in METADATA if c in docs.columns]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            lists = []
+            for rows, found in (text_features(part.column("text")), metadata_features(part)):
+                order = np.argsort(rows, kind="stable")
+                bounds = np.searchsorted(rows[order], np.arange(part.num_rows + 1))
+                lists.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(found[order], pa.int32())))
+            yield pa.record_batch({"doc_id": part.column("doc_id"), "text": lists[0], "metadata": lists[1]})
+
+    return docs.select("doc_id", "text", *columns).mapInArrow(run, "doc_id long, text array<int>, metadata array<int>")
+
+
+def _pairs(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """``(row, feature)`` pairs of stored features."""
+    sizes = np.diff(lists.offsets.to_numpy())
+    return np.repeat(np.arange(len(lists)), sizes), lists.flatten().to_numpy().astype(np.int64)
+
+
+def _taught(features: DataFrame, views: list[View], labelled: np.ndarray, share: float) -> list[np.ndarray]:
+    """What each view learns from the other one: counts for ``View.fit`` over all documents but the labelled ones."""
+    models = [(v.weights.astype(np.float32), v.bias) for v in views]
+
+    def scored(batch: pa.RecordBatch) -> tuple[list[tuple[np.ndarray, np.ndarray]], list[np.ndarray], np.ndarray]:
+        pairs = [_pairs(batch.column(name)) for name in ("text", "metadata")]
+        free = ~np.isin(batch.column("doc_id").fill_null(-1).to_numpy(), labelled) | batch.column("doc_id").is_null().to_numpy(zero_copy_only=False)
+        return pairs, [score(*p, batch.num_rows, w) + b for p, (w, b) in zip(pairs, models, strict=True)], free
+
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, scores, free = scored(batch)
+            yield pa.record_batch({"text": scores[0][free], "metadata": scores[1][free]})
+
+    ends = [F.percentile_approx(c, [share, 1 - share], 10_000).alias(c) for c in ("text", "metadata")]
+    limits = [q and (min(q[0], -3.0), max(q[1], 3.0), q[0] < 0 < q[1]) for q in features.mapInArrow(rate, "text double, metadata double").agg(*ends).first()]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((2, 2, DIMENSIONS + 1), np.int64)
+        for batch in batches:
+            pairs, scores, free = scored(batch)
+            for k, limit in enumerate(limits):
+                if limit and limit[2]:
+                    rows, found = pairs[1 - k]
+                    for label, sure in enumerate((free & (scores[k] < limit[0]), free & (scores[k] >= limit[1]))):
+                        counts[1 - k, label, :-1] += np.bincount(found[sure[rows]], minlength=DIMENSIONS)
+                        counts[1 - k, label, -1] += sure.sum()
+        at = np.flatnonzero(counts)
+        for k in range(0, len(at), 10_000):
+            yield pa.record_batch({"at": at[k : k + 10_000], "n": counts.ravel()[at[k : k + 10_000]]})
+
+    found = features.mapInArrow(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(2 * 2 * (DIMENSIONS + 1))
+    total[found["at"].to_numpy()] = found["n"].to_numpy()
+    return list(total.reshape(2, 2, -1))
+
+
 def train(
-    docs: DataFrame, labels: DataFrame, fit_rows: int = 16_000, pool_rows: int = 8_000, rounds: int = 3, share: float = 0.05, loss_weight: float = 20.0
+    docs: DataFrame, labels: DataFrame, fit_rows: int = 16_000, rounds: int = 3, share: float = 0.05, loss_weight: float = 20.0
 ) -> CoTrained | None:
-    """Fit on at most ``fit_rows`` labelled and ``pool_rows`` unlabelled documents, chosen by hashes of their ids.
+    """Fit on at most ``fit_rows`` labelled documents, chosen by hashes of their ids, and on all others without labels.
 
     A document is good if its quality is 1 and it is not toxic.  In each round
-    both views pass on the ``share`` of the pool that they are surest of.  The
+    both views pass on the ``share`` of all other documents that they are surest of.  The
     threshold rejects the largest share of the bad documents, less
     ``loss_weight`` times that of the good.  One third of the labelled rows is
     held out for calibration.  Without good and bad labelled rows there is no model.
     """
     good = (F.min("quality") > 0) & (F.max(F.coalesce("toxic", F.lit(0))) == 0)
     labels = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(good.cast("long").alias("label"))
-    order = [F.xxhash64("doc_id"), "doc_id"]
-    chosen = labels.orderBy(*order).limit(fit_rows)
-    pool = docs.select("doc_id").where("doc_id is not null").join(labels, "doc_id", "left_anti").distinct().orderBy(*order).limit(pool_rows)
-    chosen = chosen.unionByName(pool.withColumn("label", F.lit(-1).cast("long")))
-    columns = [c for c in METADATA if c in docs.columns]
-
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
-            lists = []
-            for rows, found in (text_features(part.column("text")), metadata_features(part)):
-                order = np.argsort(rows, kind="stable")
-                bounds = np.searchsorted(rows[order], np.arange(part.num_rows + 1))
-                lists.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(found[order], pa.int32())))
-            yield pa.record_batch({"doc_id": part.column("doc_id"), "label": part.column("label"), "text": lists[0], "metadata": lists[1]})
-
-    sample = docs.select("doc_id", "text", *columns).join(F.broadcast(chosen), "doc_id")
-    sample = sample.mapInArrow(features, "doc_id long, label long, text array<int>, metadata array<int>").toArrow().combine_chunks().sort_by("doc_id")
-    label = sample["label"].to_numpy()
-    if not {0, 1} <= set(label.tolist()):
-        return None
-    views = []
-    for name in ("text", "metadata"):
-        lists = sample[name].combine_chunks()
-        sizes = np.diff(lists.offsets.to_numpy())
-        views.append(View(np.repeat(np.arange(len(label)), sizes), lists.flatten().to_numpy().astype(np.int64), len(label)))
-    held = (label >= 0) & (np.arange(len(label)) % 3 == 0)
-    known = [np.where(held, -1, label), np.where(held, -1, label)]
-    free = label < 0
-    for _ in range(rounds):
-        for view, taught in zip(views, known, strict=True):
-            view.fit(taught)
-        for view, other in ((views[0], known[1]), (views[1], known[0])):
-            scores = view.scores()[free]
-            if len(scores):
-                low, high = np.quantile(scores, [share, 1 - share])
-                if low < 0 < high:
-                    other[np.flatnonzero(free)[scores < min(low, -3)]] = 0
-                    other[np.flatnonzero(free)[scores >= max(high, 3)]] = 1
-    for view, taught in zip(views, known, strict=True):
-        view.fit(taught)
+    chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows)
+    features = _features(docs).persist(StorageLevel.DISK_ONLY)
+    try:
+        sample = features.join(F.broadcast(chosen), "doc_id").toArrow().combine_chunks().sort_by("doc_id")
+        label = sample["label"].to_numpy()
+        if not {0, 1} <= set(label.tolist()):
+            return None
+        views = [View(*_pairs(sample[name].combine_chunks()), len(label)) for name in ("text", "metadata")]
+        held = np.arange(len(label)) % 3 == 0
+        known = np.where(held, -1, label)
+        taught = [np.zeros((2, DIMENSIONS + 1))] * 2
+        for _ in range(rounds):
+            for view, counts in zip(views, taught, strict=True):
+                view.fit(known, counts)
+            taught = _taught(features, views, sample["doc_id"].to_numpy(), share)
+        for view, counts in zip(views, taught, strict=True):
+            view.fit(known, counts)
+    finally:
+        features.unpersist()
     text, metadata = (view.scores() - view.bias for view in views)
     scale = _logistic(np.column_stack([np.ones(held.sum()), text[held], metadata[held]]), label[held])
     model = CoTrained(views[0].weights, views[1].weights, scale, 0.5)
