@@ -66,6 +66,25 @@ def sequential_index(
     return numbered.select(*df.columns, position.cast("long").alias(id_col))
 
 
+def maximum_before(df: DataFrame, key: str, value: str, out: str, partitions: int | None = None) -> DataFrame:
+    """``(key, out)``: the greatest ``value`` of all rows with a smaller ``key``, whose values are unique.
+
+    Each range of keys has a running maximum of its own, which is compared with
+    that of all earlier ranges (one row per partition, broadcast).  The ranges are
+    stored first, so that both reads see the same ones.
+    """
+    spark = df.sparkSession
+    n = int(partitions or spark.conf.get("spark.sql.shuffle.partitions"))
+    path = scratch_path(spark, "maximum_before")
+    df.select(key, value).repartitionByRange(n, key).withColumn("_part", F.spark_partition_id()).write.parquet(path)
+    ranged = spark.read.parquet(path)
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranged.groupBy("_part").agg(F.max(value).alias("_max")).select("_part", F.max("_max").over(earlier).alias("_before"))
+    inside = Window.partitionBy("_part").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    running = ranged.withColumn("_running", F.max(value).over(inside)).join(F.broadcast(ranges), "_part")
+    return running.select(key, F.greatest("_running", "_before").alias(out))
+
+
 def dense_index(df: DataFrame, key: str, id_col: str = "id") -> DataFrame:
     """``(key, id)``: distinct values of ``key`` numbered 0, 1, ... in code-point order."""
     return sequential_index(df.select(key).distinct(), [F.asc(key)], id_col)

@@ -22,13 +22,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from folio.functions import text
 from folio.operators import corpus
+from folio.operators.ranking import maximum_before
 from folio.streaming import changelog
 
 
@@ -143,7 +144,7 @@ def start_daily_new_papers(
     the greatest datestamp among records served strictly earlier: the
     greatest of all earlier micro-batches (kept in a progress log) and of
     earlier response times inside this micro-batch (a running maximum over
-    the batch's distinct response times; its size is bounded by the trigger).
+    ranges of the batch's distinct response times).
 
     With ``emitted_path`` every micro-batch also emits the final counts of
     the days it closes: days that fall more than the allowed lateness behind
@@ -162,8 +163,7 @@ def start_daily_new_papers(
         log = changelog.read_log(spark, progress_path, before=batch_id)
         prior = log.agg(F.max("max_day")).first()[0] if log is not None else None
         per_time = batch.groupBy("response_date").agg(F.max("day").alias("m"))
-        earlier = Window.orderBy("response_date").rowsBetween(Window.unboundedPreceding, -1)
-        limits = per_time.select("response_date", F.max("m").over(earlier).alias("before"))
+        limits = maximum_before(per_time, "response_date", "m", "before")
         limit = F.greatest(F.col("before"), F.lit(prior).cast("date"))
         judged = batch.join(limits, "response_date", "left").withColumn(
             "late", F.coalesce(F.col("day") < F.date_sub(limit, lateness_days), F.lit(False))

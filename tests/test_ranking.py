@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from folio.operators.ranking import dense_index, sequential_index, top_k, top_k_per_group
+from folio.operators.ranking import dense_index, maximum_before, sequential_index, top_k, top_k_per_group
 
 
 def test_dense_index_is_code_point_order(spark):
@@ -35,3 +35,10 @@ def test_top_k_and_per_group(spark):
     assert top == [(1, "w13"), (2, "w20"), (3, "w27")]
     per = top_k_per_group(df, ["g"], [F.desc("c"), F.asc("w")], 2).orderBy("g", "rank").collect()
     assert [(r.g, r.rank, r.w) for r in per] == [("x", 1, "w13"), ("x", 2, "w20"), ("y", 1, "only")]
+
+
+def test_maximum_before_runs_in_ranges(spark):
+    values = [(k, (k * 37) % 101 if k % 5 else None) for k in range(200)]
+    found = maximum_before(spark.createDataFrame(values, "k int, v int"), "k", "v", "m", partitions=7)
+    want = {k: max((v for _, v in values[:k] if v is not None), default=None) for k, _ in values}
+    assert {r.k: r.m for r in found.collect()} == want
