@@ -1,8 +1,8 @@
-"""Removal of repeated passages by windows of doubled length.
+"""Removal of repeated passages by windows of 50 words.
 
-Windows of 25 words are looked at first.  Those that stand only once in the
-corpus are dropped; only windows that repeat are extended to 50 words and
-compared again (``folio.llm.repeats``).
+Each window's identifier is made from those of the 25 words at both of its ends.
+Neighbouring windows that share their smallest inner run of 25 words travel as one
+run to its bucket, where runs are compared by hash (``folio.llm.repeats``).
 """
 
 from __future__ import annotations

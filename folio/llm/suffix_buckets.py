@@ -1,13 +1,10 @@
-"""Removal of repeated byte strings with refined suffix buckets.
-
-Suffixes are sorted into buckets by their first bytes, and buckets are refined
-by the bucket identifiers of later offsets: the identifier of a string of 2h
-bytes follows from the identifiers of the strings of h bytes at its start and at
-offset h, and each round reuses those of the round before
-(``folio.llm.batches.doubled``).  An identifier is a hash of the content, so it
-is the same in every task, and only suffixes whose initial bucket is shared
-are refined up to the full length, by sorting windows on the identifiers at
-both of their ends (``folio.llm.repeats``).
+"""Removal of repeated byte strings by the buckets of their suffixes.
+
+Each position's string of full length gets an identifier, made by doubling from
+those of shorter strings (``folio.llm.batches.doubled``).  Identifiers are hashes
+of the content, so they are the same in every task.  Neighbouring positions whose
+strings share their smallest inner n-gram travel as one run to that n-gram's
+bucket, and the runs of a bucket are compared by hash (``folio.llm.repeats``).
 """
 
 from __future__ import annotations
