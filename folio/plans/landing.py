@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from folio.operators import corpus
 from folio.session import scratch_path, stored
-from folio.sources import harvest, sinks, tables, versioned
+from folio.sources import harvest, responses, sinks, tables, versioned
 
 
 def extract_meta(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
@@ -71,6 +71,21 @@ def harvest_to_json(
     return harvest.read_paper_json(spark, out)
 
 
+def ingest_oai_responses(
+    spark: SparkSession, root: str, files: str | None = None, quarantine: str | None = None
+) -> DataFrame:
+    """The records of the saved response pages, one row for each record element.
+
+    Pages come from the table ``oai_responses``, or from XML files under
+    ``files``.  The names of damaged pages go to the table ``quarantine``, to
+    be requested again; such pages give no records."""
+    saved = responses.read_response_files(spark, files) if files else tables.table(spark, root, "oai_responses")
+    pages = stored(responses.parse_pages(saved), "response_pages")
+    damaged = pages.where("damaged").select("response_file").distinct()
+    damaged.write.mode("overwrite").parquet(quarantine or scratch_path(spark, "damaged_responses"))
+    return responses.page_records(pages)
+
+
 def merge_harvest_increment(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
     """Load the landed archive into a versioned papers table, apply the
     harvest batch as upserts and deletions, and return the current table."""
