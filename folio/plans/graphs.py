@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.operators import graph as g
+from folio.operators import paths, questions, related
 from folio.sources import tables
 
 
@@ -89,6 +90,22 @@ def coauthor_components(spark: SparkSession, root: str) -> DataFrame:
     return comps.join(sizes, "component").select(F.col("name").alias("author"), "component", "size")
 
 
+def collaboration_distance(spark: SparkSession, root: str, start: str | None = None) -> DataFrame:
+    """How many co-author links separate every author from ``start``, and through whom.
+
+    By default ``start`` is the author with the most papers."""
+    authors = tables.authors(spark, root)
+    if start is None:
+        first = questions.most_active_authors(authors, 1).first()
+        start = first.author if first else None
+    return paths.collaboration_distance(authors, start)
+
+
+def related_papers(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """For every paper the ``k`` others closest to it in content, for further reading."""
+    return related.related_papers(tables.words(spark, root), k)
+
+
 # Reference SQL (DuckDB, over the raw line tables): every name reaches the
 # labels of its component through the per-list stars; the component is the
 # smallest reachable name.
