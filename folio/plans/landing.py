@@ -3,34 +3,41 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from folio.operators import corpus
+from folio.plans import questions
 from folio.session import scratch_path, stored
 from folio.sources import harvest, responses, sinks, tables, versioned
 
 
-def extract_meta(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+def _landed(spark: SparkSession, root: str, archive: str | None) -> DataFrame:
+    """The landed rows: the JSON files under ``archive``, or else the table ``raw_papers``."""
+    return harvest.read_landed_json(spark, archive) if archive else tables.table(spark, root, "raw_papers")
+
+
+def extract_meta(spark: SparkSession, root: str, output: str | None = None, archive: str | None = None) -> DataFrame:
     """Metadata table from the landed rows, written as ``paper_id|subject|dt|title``
     shards in one folder per subject under ``output``."""
-    meta = stored(corpus.extract_meta(tables.table(spark, root, "raw_papers")), "extracted")
+    meta = stored(corpus.extract_meta(_landed(spark, root, archive)), "extracted")
     sinks.write_meta_table(meta, output or scratch_path(spark, "paper_meta"))
     return meta
 
 
-def extract_authors(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+def extract_authors(spark: SparkSession, root: str, output: str | None = None, archive: str | None = None) -> DataFrame:
     """Author lists from the landed rows, appended as ``paper_id:name|name`` lines."""
-    authors = stored(corpus.extract_authors(tables.table(spark, root, "raw_papers")), "extracted")
+    authors = stored(corpus.extract_authors(_landed(spark, root, archive)), "extracted")
     sinks.write_list_table(authors, output or scratch_path(spark, "authors"), "authors", mode="append")
     return authors
 
 
-def extract_words(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+def extract_words(spark: SparkSession, root: str, output: str | None = None, archive: str | None = None) -> DataFrame:
     """Word bags from the landed abstracts, written (replacing earlier content)
     as ``paper_id:word|word`` lines."""
-    words = stored(corpus.extract_words(tables.table(spark, root, "raw_papers"), tables.stop_words(spark, root)), "extracted")
+    words = stored(corpus.extract_words(_landed(spark, root, archive), tables.stop_words(spark, root)), "extracted")
     sinks.write_list_table(words, output or scratch_path(spark, "words"), "words", mode="overwrite")
     return words
 
@@ -67,8 +74,22 @@ def harvest_to_json(
     wanted = harvest.default_windows(records) if windows is None else harvest.windows_frame(spark, windows)
     rows = harvest.harvest_rows(records, areas, wanted)
     out = output or scratch_path(spark, "landed")
-    harvest.write_paper_json(rows, out, harvest.window_marks(areas, wanted))
-    return harvest.read_paper_json(spark, out)
+    harvest.write_paper_json(rows, out, areas, wanted)
+    return rows.limit(0) if wanted.isEmpty() else harvest.read_paper_json(spark, out, areas)
+
+
+def harvest_to_answers(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """A harvest batch all the way: landed as JSON lines, turned into the three
+    corpus files, and asked the five questions.
+
+    Each step reads what the one before wrote.  All files of a run lie in a new
+    folder under ``output``, so nothing of an earlier run takes part."""
+    base = f"{output.rstrip('/')}/{uuid.uuid4().hex}" if output else scratch_path(spark, "answers")
+    harvest_to_json(spark, root, f"{base}/landed")
+    extract_meta(spark, root, f"{base}/{tables.META_FILES}", f"{base}/landed")
+    extract_authors(spark, root, f"{base}/{tables.AUTHOR_FILES}", f"{base}/landed")
+    extract_words(spark, root, f"{base}/{tables.WORD_FILES}", f"{base}/landed")
+    return questions.answer(tables.Corpus.read_files(spark, base))
 
 
 def ingest_oai_responses(

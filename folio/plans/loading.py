@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.operators import corpus, loading
+from folio.operators import corpus, listings, loading
 from folio.operators import questions as q_ops
 from folio.session import scratch_path
 from folio.sources import catalog, jdbc, lines, tables
@@ -89,11 +89,10 @@ def bulk_load_word_lists(spark: SparkSession, root: str, output: str | None = No
     return _bulk_lists(spark, clean, "words", "words", output)
 
 
-def create_corpus_tables(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
-    """Catalog tables ``paper_meta``, ``authors`` and ``words``; returns ``paper_meta``."""
+def create_corpus_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Managed catalog tables ``paper_meta``, ``authors`` and ``words``; returns ``paper_meta``."""
     corpus_tables = tables.Corpus.load(spark, root)
-    catalog.create_corpus_tables(corpus_tables.meta, corpus_tables.authors, corpus_tables.words,
-                                 location or scratch_path(spark, "catalog"))
+    catalog.create_corpus_tables(corpus_tables.meta, corpus_tables.authors, corpus_tables.words)
     return catalog.read_table(spark, "paper_meta")
 
 
@@ -158,6 +157,21 @@ def approx_distinct_words_by_subject(spark: SparkSession, root: str, rsd: float
     return toks.groupBy("subject").agg(F.approx_count_distinct("word", rsd).alias("words"))
 
 
+def consolidate_corpus(
+    spark: SparkSession, root: str, output: str | None = None, quarantine: str | None = None
+) -> DataFrame:
+    """One record per paper from the three corpus files, with what each paper lacks.
+
+    The records are stored as the table ``output``.  Metadata lines that lack a
+    field go to the table ``quarantine`` with the name of their file."""
+    short = listings.short_meta_lines(tables.table(spark, root, "meta_lines"))
+    short.write.mode("overwrite").parquet(quarantine or scratch_path(spark, "short_meta_lines"))
+    corpus_tables = tables.Corpus.load(spark, root)
+    path = output or scratch_path(spark, "consolidated")
+    listings.consolidated(corpus_tables.meta, corpus_tables.authors, corpus_tables.words).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def read_meta_file(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
     """Parse metadata shards stored as text files."""
     return lines.parse_meta_lines(lines.read_lines(spark, path), strict)

@@ -7,9 +7,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from folio.operators import listings, names
 from folio.operators import questions as q
 from folio.operators import tfidf as t
-from folio.session import stored
+from folio.session import scratch_path, stored
 from folio.sources import tables
 
 
@@ -123,9 +124,17 @@ def paper_keywords(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     return t.paper_keywords(tables.words(spark, root), k)
 
 
-def question_suite(spark: SparkSession, root: str, cache: bool = True) -> DataFrame:
+def question_suite(spark: SparkSession, root: str, cache: bool = True, files: str | None = None) -> DataFrame:
     """The five questions in one run over tables parsed once.
 
+    The corpus is read from the tables under ``root``, or from the text files
+    in the folders ``paper_meta``, ``authors`` and ``words`` under ``files``."""
+    return answer(tables.Corpus.read_files(spark, files) if files else tables.Corpus.load(spark, root), cache)
+
+
+def answer(corpus: tables.Corpus, cache: bool = True) -> DataFrame:
+    """The answers to the five questions.
+
     ``(question, subject, rank, author, word, value)``: q1 is the top twenty
     words of each of the six subject areas (one pass, ranked per subject),
     q2 the ten most active authors, q3 the mean authors per paper, q4 the
@@ -134,7 +143,6 @@ def question_suite(spark: SparkSession, root: str, cache: bool = True) -> DataFr
     read and parsed once for all five questions; the few result rows are stored
     and the tables released before the function returns.
     """
-    corpus = tables.Corpus.load(spark, root)
     if cache:
         corpus = tables.Corpus(corpus.meta.persist(), corpus.authors.persist(), corpus.words.persist())
     null_s = F.lit(None).cast("string")
@@ -165,6 +173,28 @@ def question_suite(spark: SparkSession, root: str, cache: bool = True) -> DataFr
     return answers
 
 
+def resolve_author_names(spark: SparkSession, root: str) -> DataFrame:
+    """The different spellings of author names matched to persons, so that each author counts once."""
+    return names.resolve_author_names(tables.authors(spark, root))
+
+
+def rising_words(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Per subject area and year: the words that gained most ground on the year before."""
+    return listings.rising_words(tables.meta(spark, root), tables.words(spark, root), k)
+
+
+def predict_subjects(spark: SparkSession, root: str, cut: str = "2015-01-01", model: str | None = None) -> DataFrame:
+    """The subject area of each paper dated ``cut`` or later, told by its words.
+
+    Learns from the earlier papers and stores what it learned in the folder
+    ``model``, where ``pyspark.ml.PipelineModel.load`` finds it for later batches."""
+    papers = listings.dated_papers(tables.meta(spark, root), tables.words(spark, root))
+    learned = listings.learn_subjects(papers.where(F.col("first_date") < F.lit(cut).cast("date")))
+    if learned:
+        learned.write().overwrite().save(model or scratch_path(spark, "subject_model"))
+    return listings.predict_subjects(papers.where(F.col("first_date") >= F.lit(cut).cast("date")), learned)
+
+
 # Reference SQL (DuckDB, over the raw line tables) for the question suite.
 QUESTION_SUITE_SQL = q.CORPUS_VIEWS_SQL + """
 , tf AS (SELECT paper_id, word, count(*) AS tf FROM paper_words GROUP BY paper_id, word),

@@ -45,12 +45,10 @@ def save_table(df: DataFrame, name: str, location: str | None = None, partition_
     writer.saveAsTable(name)
 
 
-def create_corpus_tables(
-    meta: DataFrame, authors: DataFrame, words: DataFrame, location: str | None = None
-) -> None:
-    """Replace catalog tables ``paper_meta``, ``authors`` and ``words``."""
+def create_corpus_tables(meta: DataFrame, authors: DataFrame, words: DataFrame) -> None:
+    """Replace the managed catalog tables ``paper_meta``, ``authors`` and ``words``, which hold copies of the rows."""
     for name, df in (("paper_meta", meta), ("authors", authors), ("words", words)):
-        save_table(df, name, f"{location.rstrip('/')}/{name}" if location else None)
+        save_table(df, name)
 
 
 def overwrite_subject_partition(spark: SparkSession, table: str, subject: str, rows: DataFrame) -> None:

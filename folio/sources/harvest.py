@@ -13,13 +13,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from folio.functions import text
 from folio.operators.corpus import RAW_FIELDS
+from folio.session import scratch_path
 
 AREAS = ("cs", "math", "physics", "q-bio", "q-fin", "stat")
 
@@ -72,10 +75,10 @@ def read_oai_records(spark: SparkSession, path: str) -> DataFrame:
 
 def read_landed_json(spark: SparkSession, root: str, areas: Sequence[str] = AREAS) -> DataFrame:
     """``(source_file, title, abstract, date, subject, url, authors)`` from
-    ``<root>/<area>/*.json``; ``source_file`` is ``<area>/<file name>``.
-    Areas without a folder have no rows."""
+    ``<root>/<area>/*.json``; ``source_file`` is ``<area>/<name>.json``, which may
+    be one file or a folder of parts.  Areas without a folder have no rows."""
     df = spark.read.schema(PAPER_FIELDS).json(f"{root.rstrip('/')}/{{{','.join(areas)}}}/*.json")
-    rel = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+)$", 1)
+    rel = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+\.json)(?:/part-[^/]*)?$", 1)
     return df.select(rel.alias("source_file"), *RAW_FIELDS)
 
 
@@ -128,34 +131,37 @@ def harvest_rows(
     return matched.join(days, "_day").select("category", "window_from", "window_until", *RAW_FIELDS)
 
 
-def window_marks(areas: Sequence[str], windows: DataFrame) -> DataFrame:
-    """A row without paper fields for each area and window."""
-    area = F.explode(F.array(*[F.lit(a) for a in areas])).alias("category")
-    nothing = [F.lit(None).cast(_STRINGS).alias(f) for f in RAW_FIELDS]
-    return windows.where("window_from <= window_until").select(area, "window_from", "window_until", *nothing)
+def write_paper_json(rows: DataFrame, root: str, areas: Sequence[str], windows: DataFrame) -> None:
+    """Write JSON lines under ``<root>/<area>/log_<area>_<from>_<until>.json/``, a folder of parts.
 
-
-def write_paper_json(rows: DataFrame, root: str, marks: DataFrame | None = None) -> None:
-    """Write JSON lines under ``<root>/category=<area>/window_from=<d>/window_until=<d>/``.
-
-    Dynamic partition overwrite: re-running a window replaces only that
-    window's folder and leaves every other window as it was.  ``marks``
-    (from ``window_marks``) names the windows asked for: each gets one empty
-    line, so a window that no longer has records loses its earlier ones.
-    Rows are gathered by window, and large windows are split over several files.
+    Each area and window replaces what it held before, also if it has no rows
+    any more, and leaves all others as they were.  The rows are first stored by
+    area and window, so every folder is written from its own rows alone, several
+    at a time.  There is one small job for each, as many as were requested from
+    the archive.
     """
+    spark, path = rows.sparkSession, scratch_path(rows.sparkSession, "landing")
     keys = ["category", "window_from", "window_until"]
-    out = rows.unionByName(marks) if marks is not None else rows
-    out.hint("rebalance", *keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).json(root)
+    rows.hint("rebalance", *keys).write.partitionBy(*keys).parquet(path)
+    staged = spark.read.schema(rows.schema).parquet(path)
+
+    def write(area: str, since: date, until: date) -> None:
+        part = staged.where((F.col("category") == area) & (F.col("window_from") == since) & (F.col("window_until") == until))
+        part.select(*RAW_FIELDS).write.mode("overwrite").json(f"{root.rstrip('/')}/{area}/log_{area}_{since}_{until}.json")
+
+    wanted = windows.where("window_from <= window_until").distinct().collect()
+    with ThreadPoolExecutor(8) as pool:
+        for done in [pool.submit(write, area, *window) for area in areas for window in wanted]:
+            done.result()
+
+
+def read_paper_json(spark: SparkSession, root: str, areas: Sequence[str] = AREAS) -> DataFrame:
+    """The landed archive written by ``write_paper_json``, with area and window from the names."""
+    landed = read_landed_json(spark, root, areas)
 
+    def name(part: int) -> Column:
+        return F.regexp_extract("source_file", r"^(.*)/log_.*_([0-9-]{10})_([0-9-]{10})\.json$", part)
 
-def read_paper_json(spark: SparkSession, root: str) -> DataFrame:
-    """The landed archive written by ``write_paper_json``."""
-    schema = T.StructType(
-        [*PAPER_FIELDS.fields,
-         T.StructField("category", T.StringType()),
-         T.StructField("window_from", T.DateType()),
-         T.StructField("window_until", T.DateType())]
+    return landed.select(
+        name(1).alias("category"), name(2).cast("date").alias("window_from"), name(3).cast("date").alias("window_until"), *RAW_FIELDS
     )
-    df = spark.read.schema(schema).json(root).where(F.coalesce(*RAW_FIELDS).isNotNull())
-    return df.select("category", "window_from", "window_until", *RAW_FIELDS)

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from folio.sources import lines
 
 
+#: Folders of the three corpus files, as text.
+META_FILES, AUTHOR_FILES, WORD_FILES = "paper_meta", "authors", "words"
+
+
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One stored table of the folder."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
@@ -48,6 +52,15 @@ class Corpus:
         corpus = cls(meta(spark, root), authors(spark, root), words(spark, root))
         return corpus.deduplicated() if dedupe else corpus
 
+    @classmethod
+    def read_files(cls, spark: SparkSession, folder: str) -> "Corpus":
+        """The corpus from its text files in the folders ``paper_meta``, ``authors`` and ``words``."""
+
+        def read(name: str) -> DataFrame:
+            return lines.read_lines(spark, f"{folder.rstrip('/')}/{name}").select("value")
+
+        return cls(lines.parse_meta_lines(read(META_FILES)), lines.parse_author_lines(read(AUTHOR_FILES)), lines.parse_word_lines(read(WORD_FILES)))
+
     def deduplicated(self) -> "Corpus":
         """One metadata row per (paper, subject) and one author list and word bag
         per paper (the greatest list when stored lists differ), removing the

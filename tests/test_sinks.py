@@ -41,18 +41,17 @@ def test_harvest_json_rerun_replaces_one_window(spark, sf001, tmp_path):
     root = str(tmp_path / "landed")
     records = tables.table(spark, sf001, "oai_records")
     rows_all = harvest.harvest_rows(records)
-    harvest.write_paper_json(rows_all, root)
+    harvest.write_paper_json(rows_all, root, harvest.AREAS, harvest.default_windows(records))
     first = rows(harvest.read_paper_json(spark, root))
     assert first == rows(rows_all)
-    window = (datetime.date(2016, 1, 1), datetime.date(2016, 1, 31))
-    one = harvest.harvest_rows(records, ["math"], harvest.windows_frame(spark, [window]))
-    harvest.write_paper_json(one, root)
-    again = rows(harvest.read_paper_json(spark, root))
-    assert again == first
-    marks = harvest.window_marks(["math"], harvest.windows_frame(spark, [window]))
-    harvest.write_paper_json(one.where(F.lit(False)), root, marks)
-    emptied = (F.col("category") == "math") & (F.col("window_from") == window[0]) & (F.col("window_until") == window[1])
-    assert one.count() > 0
+    day = (datetime.date(2016, 1, 1), datetime.date(2016, 1, 31))
+    window = harvest.windows_frame(spark, [day])
+    one = harvest.harvest_rows(records, ["math"], window)
+    assert one.count() > 0 and (tmp_path / "landed/math/log_math_2016-01-01_2016-01-31.json").is_dir()
+    harvest.write_paper_json(one, root, ["math"], window)
+    assert rows(harvest.read_paper_json(spark, root)) == first
+    harvest.write_paper_json(one.where(F.lit(False)), root, ["math"], window)
+    emptied = (F.col("category") == "math") & (F.col("window_from") == day[0]) & (F.col("window_until") == day[1])
     assert rows(harvest.read_paper_json(spark, root)) == rows(rows_all.where(~emptied))
 
 
@@ -94,8 +93,8 @@ def test_merge_rerun_is_stable(spark, sf001, tmp_path):
 
 
 def test_catalog_tables_and_partition_overwrite(spark, sf001, tmp_path):
-    a = rows(loading_jobs.create_corpus_tables(spark, sf001, str(tmp_path / "cat")))
-    b = rows(loading_jobs.create_corpus_tables(spark, sf001, str(tmp_path / "cat")))
+    a = rows(loading_jobs.create_corpus_tables(spark, sf001))
+    b = rows(loading_jobs.create_corpus_tables(spark, sf001))
     assert a == b == rows(tables.meta(spark, sf001))
     assert rows(catalog.read_table(spark, "words")) == rows(tables.words(spark, sf001))
     got = loading_jobs.overwrite_subject_partition(spark, sf001, "cs", str(tmp_path / "part"))
