@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from folio.operators.pairs import DEFAULT_BLOCK_SIZE, pairs_sharing_key, spread
 from folio.operators.questions import CORPUS_VIEWS_SQL
 from folio.operators.ranking import dense_index, sequential_index
-from folio.session import checkpoint_dir
+from folio.operators.skew import attach
+from folio.session import checkpoint_dir, stored
 
 # --------------------------------------------------------------------------
 # co-author graph
@@ -192,9 +193,9 @@ def similar_pairs_above(words: DataFrame, threshold: float = 0.5, block_size: in
     eps = F.lit(1e-9)
     sets = word_sets(words)
     postings = sets.select("paper_id", F.explode("ws").alias("word"), "n")
-    df = postings.groupBy("word").agg(F.count("*").alias("df"))
+    df = stored(postings.groupBy("word").agg(F.count("*").alias("df")), "similar_pairs")
     ordered = (
-        postings.join(df, "word")
+        attach(postings, df, ["word"], "df", ["paper_id"])
         .groupBy("paper_id", "n")
         .agg(F.sort_array(F.collect_list(F.struct("df", "word"))).alias("_o"))
     )
@@ -222,6 +223,29 @@ def similar_pairs_above(words: DataFrame, threshold: float = 0.5, block_size: in
     return _verify(survivors, sets, threshold)
 
 
+def similar_links(words: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """``(src, dst, weight)``: links that hold together all papers whose word sets have Jaccard >= ``threshold``.
+
+    Of papers with equal word sets only the one with the smallest id is compared
+    with others, and the rest are linked to it, so a thousand copies make a
+    thousand links and not half a million.
+    """
+    sets = stored(word_sets(words), "word_sets")
+    different = stored(sets.groupBy("ws").agg(F.min("paper_id").alias("src"), F.count("*").alias("copies")), "word_sets")
+    copies = attach(sets, different, ["ws"], "copies", ["paper_id"]).where("paper_id <> src")
+    pairs = similar_pairs_above(different.select(F.col("src").alias("paper_id"), F.col("ws").alias("words")), threshold)
+    return stored(pairs.unionByName(copies.select("src", F.col("paper_id").alias("dst"), F.lit(1.0).alias("weight"))), "similar_links")
+
+
+def linked_groups(links: DataFrame) -> DataFrame:
+    """``(paper_id, group_id, papers)`` for every linked paper: its group's smallest id and size."""
+    ends = links.select(F.explode(F.array("src", "dst")).alias("name"))
+    groups = connected_components(links, ends)
+    sizes = stored(groups.groupBy("component").agg(F.count("*").alias("papers")), "group_sizes")
+    found = attach(groups, sizes, ["component"], "papers", ["name"])
+    return found.select(F.col("name").alias("paper_id"), F.col("component").alias("group_id"), "papers")
+
+
 def approx_similar_pairs(
     words: DataFrame,
     threshold: float = 0.5,
@@ -333,7 +357,7 @@ FROM ov JOIN sz sa ON ov.src = sa.paper_id JOIN sz sb ON ov.dst = sb.paper_id
 WHERE shared < sa.n + sb.n - shared
 """
 
-SIMILAR_PAPERS_ABOVE_THRESHOLD_SQL = CORPUS_VIEWS_SQL + """
+_SIMILAR_PAIRS = """
 , pw AS (SELECT DISTINCT paper_id, unnest(words) AS word FROM words),
   sz AS (SELECT paper_id, count(*) AS n FROM pw GROUP BY paper_id),
   ov AS (SELECT a.paper_id AS src, b.paper_id AS dst, count(*) AS shared
@@ -343,6 +367,24 @@ FROM ov JOIN sz sa ON ov.src = sa.paper_id JOIN sz sb ON ov.dst = sb.paper_id
 WHERE shared / (sa.n + sb.n - shared) >= 0.5
 """
 
+SIMILAR_PAPERS_ABOVE_THRESHOLD_SQL = CORPUS_VIEWS_SQL + _SIMILAR_PAIRS
+
+SIMILAR_PAPER_GROUPS_SQL = f"""
+WITH pairs AS ({CORPUS_VIEWS_SQL} {_SIMILAR_PAIRS}),
+  links AS (SELECT src, dst FROM pairs UNION SELECT dst, src FROM pairs),
+  reach AS (
+    WITH RECURSIVE r(name, label) AS (
+      SELECT src, src FROM links UNION SELECT l.dst, r.label FROM r JOIN links l ON r.name = l.src
+    )
+    SELECT name, min(label) AS label FROM r GROUP BY name
+  ),
+  listed AS ({CORPUS_VIEWS_SQL}
+    SELECT paper_id, list_sort(list(DISTINCT subject)) AS subjects FROM meta WHERE subject IS NOT NULL GROUP BY paper_id)
+SELECT name AS paper_id, label AS group_id, count(*) OVER (PARTITION BY label) AS papers,
+       coalesce(subjects, []::VARCHAR[]) AS subjects
+FROM reach LEFT JOIN listed ON listed.paper_id = name
+"""
+
 
 def connected_components(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     """``(name, component)``: the smallest name of each vertex's connected

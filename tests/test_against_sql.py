@@ -18,7 +18,7 @@ from folio.operators import listings, names
 from folio.operators import loading as l_ops
 from folio.operators import questions as q_ops
 from folio.operators import tfidf as t_ops
-from folio.plans import graphs, landing, loading, questions, streams
+from folio.plans import communities, graphs, landing, loading, questions, streams
 from folio.sources import lines as lines_sql
 from folio.streaming import harvest_stream as s_ops
 
@@ -66,6 +66,7 @@ CASES = {
     "coauthor_components": (graphs.coauthor_components, graphs.COAUTHOR_COMPONENTS_SQL),
     "similar_papers_above_threshold": (graphs.similar_papers_above_threshold,
                                        g_ops.SIMILAR_PAPERS_ABOVE_THRESHOLD_SQL),
+    "similar_paper_groups": (communities.similar_paper_groups, g_ops.SIMILAR_PAPER_GROUPS_SQL),
     "extract_meta": (landing.extract_meta, c_ops.EXTRACT_META_SQL),
     "extract_authors": (landing.extract_authors, c_ops.EXTRACT_AUTHORS_SQL),
     "extract_words": (landing.extract_words, c_ops.EXTRACT_WORDS_SQL),
