@@ -5,6 +5,10 @@ last.  Two sets that are similar enough share one of their first n-grams, so onl
 these are indexed.  The overlap of a candidate pair is counted by fragments: the
 order is cut into ranges, the overlap within each range is counted on its own,
 and the counts are summed for each pair.
+
+Passages that very many documents share would still bring all of these together.
+Sets that have their first n-grams in such large groups are therefore put in order
+again, by how many of them hold each n-gram, and now share one of their rarest.
 """
 
 from __future__ import annotations
@@ -28,6 +32,8 @@ FRAGMENTS = 8
 COMMON_SHARE = 500
 #: One more n-gram is indexed for every so many, and two similar sets share as many more.
 SPARE = 20
+#: In larger groups of sets with a common n-gram, pairs are found by their rarest n-grams.
+LARGE_GROUP = 32
 #: 64-bit words in the parity sketch of a set.
 SKETCH_WORDS = 8
 #: The same in the shorter sketch that travels with each n-gram.
@@ -162,6 +168,37 @@ def _sketches_agree(percent: int, words: int) -> Column:
     return apart * (100 + percent) <= (100 - percent) * (F.col("src_n") + F.col("dst_n"))
 
 
+def _rarest(sets: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
+    """``sets`` with each of their rarest n-grams, of which similar sets share one.
+
+    All n-grams of these sets are counted, and those of one set alone left out."""
+    grams = fragments.dropDuplicates(["whole", "fragment"]).join(sets.select("whole"), "whole")
+    grams = stored(grams.select("whole", F.explode("grams").alias("gram")), "near-duplicates")
+    counts = stored(grams.groupBy("gram").agg(F.count("*").alias("size")).where("size > 1"), "near-duplicates")
+    ordered = attach(grams, counts, ["gram"], "size", ["whole"]).groupBy("whole").agg(F.sort_array(F.collect_list(F.struct("size", "gram"))).alias("grams"))
+    alone = F.col("n") - F.size("grams")
+    first = F.floor(F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - alone).cast("int")
+    return sets.join(ordered, "whole").where(first > 0).select(*sets.columns, F.explode(F.slice("grams", 1, F.greatest(first, F.lit(1)))["gram"]).alias("gram"))
+
+
+def _between(entries: DataFrame, key: str) -> DataFrame:
+    """The entries whose key is found in more than one component, with the ``size`` of its group."""
+    groups = entries.groupBy(key).agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
+    groups = stored(groups.where("low < high").select(key, "size"), "near-duplicates")
+    return attach(entries, groups, [key], "size", ["whole"]).select(*entries.columns, "size")
+
+
+def _meetings(entries: DataFrame, key: str, percent: int) -> DataFrame:
+    """``(src, dst, src_n, dst_n, c)``: how many keys each two sets of different components share,
+    if their sizes and short sketches leave open whether they are similar."""
+    pairs = pairs_sharing_key(entries, [key], "whole", ["n", "component", "sketch"]).where(
+        (F.col("src_component") != F.col("dst_component"))
+        & (100 * F.least("src_n", "dst_n") >= percent * F.greatest("src_n", "dst_n"))
+        & _sketches_agree(percent, FOLDED_WORDS)
+    )
+    return pairs.groupBy("src", "dst", "src_n", "dst_n").agg(F.count("*").alias("c"))
+
+
 def _sketched(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose whole sketches leave open whether they are similar."""
     for end in ["src", "dst"]:
@@ -206,16 +243,14 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     labels = connected_components(links, names)
 
     entries = entries.join(labels.withColumnRenamed("name", "whole"), "whole").select("whole", "n", "component", "gram")
-    mixed = entries.groupBy("gram").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_ = attach(entries, stored(mixed, "near-duplicates"), ["gram"], "size", ["whole"]).select("whole", "n", "component", "gram")
+    open_ = _between(entries, "gram")
     open_ = stored(open_.join(ranks.select("whole", _folded("sketch").alias("sketch")), "whole"), "near-duplicates")
-    pairs = pairs_sharing_key(open_, ["gram"], "whole", ["n", "component", "sketch"]).where(
-        (F.col("src_component") != F.col("dst_component"))
-        & (100 * F.least("src_n", "dst_n") >= percent * F.greatest("src_n", "dst_n"))
-        & _sketches_agree(percent, FOLDED_WORDS)
-    )
-    pairs = pairs.groupBy("src", "dst", "src_n", "dst_n").agg(F.count("*").alias("c"))
-    pairs = pairs.where(_may_match("src_n", "dst_n", "c", percent)).drop("c")
+    # Two similar sets share half of the n-grams that they must share in small groups, or else half of them in large ones.
+    pairs = _meetings(open_.where(F.col("size") <= LARGE_GROUP), "gram", percent)
+    pairs = pairs.where(2 * F.col("c") > F.floor(F.least("src_n", "dst_n") / SPARE)).drop("c")
+    crowded = open_.where(F.col("size") > LARGE_GROUP).groupBy("whole", "n", "component", "sketch").agg(F.count("*").alias("c"))
+    crowded = crowded.where(2 * F.col("c") > F.floor(F.col("n") * percent / (100 * SPARE))).drop("c")
+    pairs = pairs.unionByName(_meetings(_between(_rarest(crowded, fragments, percent), "gram"), "gram", percent).drop("c")).distinct()
     more = _similar(_sketched(pairs, ranks, percent), fragments, percent)
     labels = connected_components(links.unionByName(stored(more, "near-duplicates")), names)
 
