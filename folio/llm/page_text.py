@@ -16,6 +16,7 @@ can also wrap a whole article; such an element stays if the article is in it.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -50,12 +51,24 @@ NOISE = frozenset(
     "pagination popup promo promotion recommended related replies reply search share sharing sidebar signup social sponsor sponsored "
     "subscribe toolbar widget".split()
 )
+#: Words that say nothing more about what a label names.
+NEUTRAL = frozenset(
+    "area articles bar bottom box btn button buttons block container content group inner item items left link links list main outer page panel "
+    "posts right row section site slot stories top unit user wrap wrapper".split()
+)
 ARTICLE = frozenset(["main", "article"])
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
-def _is_noise(attributes: str) -> bool:
-    return any(w.lower() in NOISE for m in _LABEL.finditer(attributes) for w in _LABEL_WORD.findall(m[1] or m[2] or m[3] or ""))
+def _noise(attributes: str) -> tuple[bool, bool]:
+    """Whether a word of any label names what surrounds an article, and whether a whole label does."""
+    some = whole = False
+    for m in _LABEL.finditer(attributes):
+        for label in (m[1] or m[2] or m[3] or "").split():
+            words = {w.lower() for w in _LABEL_WORD.findall(label)}
+            if words & NOISE:
+                some, whole = True, whole or words <= NOISE | NEUTRAL
+    return some, whole
 
 
 class Page:
@@ -66,10 +79,14 @@ class Page:
         self.chars, self.link_chars, self.tags, self.links = [0], [0], [1], [0]
         #: Whether an element's tag or labels name something else than an article.
         self.noise = [False]
+        #: Whether an element lies in an ``article`` and no whole label names something else.
+        self.inner = [False]
         #: Block, text and number of characters outside links.
         self.texts: list[tuple[int, str, int]] = []
         self._buffer: list[str] = []
         self._plain = 0
+        #: How many elements of each name are open.
+        self._open: Counter[str] = Counter()
         self._read(html)
         self._end_text(0)
 
@@ -117,9 +134,10 @@ class Page:
                         if tag not in INLINE:
                             self._end_text(block)
                 continue
-            noise = not skipped and bool(found[3]) and _is_noise(found[3])
+            noise, named = _noise(found[3]) if found[3] and not skipped else (False, False)
             hidden = tag not in ARTICLE and bool(found[3]) and bool(_HIDDEN.search(found[3]))
-            out = skipped or tag in SKIPPED or hidden or (noise and tag in INLINE)
+            heads = tag == "header" and self._open["article"] > 0
+            out = skipped or (tag in SKIPPED and not heads) or hidden or (named and tag in INLINE)
             if tag in RAW:
                 end = re.compile(f"</{re.escape(tag)}[\\s/>]", re.IGNORECASE).search(html, at)
                 at = html.find(">", end.start()) + 1 or size if end else size
@@ -129,7 +147,9 @@ class Page:
                 if not out:
                     self.parent.append(block)
                     self.tag.append(tag)
-                    self.noise.append(noise or tag == "form")
+                    inner = tag == "article" or self.inner[block]
+                    self.noise.append((named if inner else noise) or tag == "form")
+                    self.inner.append(inner and not self.noise[-1])
                     for counts, first in ((self.chars, 0), (self.link_chars, 0), (self.tags, 1), (self.links, 0)):
                         counts.append(first)
                     block = len(self.parent) - 1
@@ -137,13 +157,17 @@ class Page:
                 self.tags[block] += 1
                 self.links[block] += tag == "a"
             open_.append((tag, block, out, link or tag == "a"))
+            self._open[tag] += 1
 
     def _close(self, open_: list[tuple[str, int, bool, bool]], tag: str) -> None:
         """End the innermost open element of this name; an end tag that ends nothing does not count."""
+        if not self._open[tag]:
+            return
         for k in range(len(open_) - 1, 0, -1):
             if open_[k][0] == tag:
                 if any(x[0] not in INLINE for x in open_[k:]) and not open_[k - 1][2]:
                     self._end_text(open_[-1][1])
+                self._open.subtract(x[0] for x in open_[k:])
                 del open_[k:]
                 return
             if tag in INLINE and open_[k][0] not in INLINE:
@@ -213,7 +237,9 @@ class Page:
         best = max((k for k in range(n) if not out[k]), key=sums.__getitem__)
         while best and self.parent[best] and density[self.parent[best]] >= density[0]:
             best = self.parent[best]
-        menu = [x > 1 and 5 * y >= 4 * c for x, y, c in zip(links, link_chars, chars, strict=True)]
+        # Lists of links are menus, but for those within an article and those written as a paragraph.
+        lists = [x > 1 and 5 * y >= 4 * c for x, y, c in zip(links, link_chars, chars, strict=True)]
+        menu = [x and not inner and tag != "p" for x, inner, tag in zip(lists, self.inner, self.tag, strict=True)]
         way = [best]
         while way[-1]:
             way.append(self.parent[way[-1]])
@@ -253,7 +279,9 @@ def main_text(html: str | None) -> str:
 
 
 def extract(pages: DataFrame) -> DataFrame:
-    """``pages`` with the main text of ``html`` in the column ``text``, which is replaced if it exists."""
+    """``pages`` with the main text of ``html`` in the column ``text``, which is replaced if it exists.
+
+    A null or empty page has an empty text; an empty table stays empty."""
     pages = pages.drop("text")
     fields = pages.columns
 
