@@ -146,31 +146,14 @@ def record_landed_id(identifier) -> F.Column:
     return F.regexp_replace(identifier, r"^oai:([^:]*):", "$1/abs/")
 
 
-def landed_papers_table(raw: DataFrame) -> DataFrame:
-    """The stored papers table from the landed archive, one row per paper id:
-    the row with the greatest source_file (remaining fields break ties)."""
-    best = with_paper_id(raw).groupBy("paper_id").agg(F.max(_whole_row()).alias("_r"))
-    return best.select(
-        "paper_id",
-        text.first_item("_r.title").alias("title"),
-        F.coalesce("_r.authors", F.array().cast("array<string>")).alias("authors"),
-        text.parse_date(text.first_item("_r.date")).alias("first_date"),
-        F.lit("landed").alias("origin"),
-    )
-
-
-def winning_records(records: DataFrame, landed_ids: bool = False) -> DataFrame:
-    """The winning harvest record per paper id (the landed id form with
-    ``landed_ids=True``).
+def _versions(records: DataFrame, to_id) -> DataFrame:
+    """``(paper_id, state)`` of every record; the greatest version of a paper is the current one.
 
     Order: latest datestamp, then latest response time; at a full tie a
-    deletion wins, otherwise the greatest first title.  Output:
-    ``(paper_id, removed, datestamp, sets, title, authors, first_date)``
-    where ``removed`` marks a deletion or a record without metadata.
+    deletion wins, otherwise the greatest first title.
     """
     dc = F.col("metadata.`oai_dc:dc`")
-    to_id = record_landed_id if landed_ids else record_paper_id
-    candidates = records.select(
+    return records.select(
         to_id(F.col("header.identifier")).alias("paper_id"),
         F.struct(
             text.parse_date(F.col("header.datestamp")).alias("datestamp"),
@@ -181,9 +164,15 @@ def winning_records(records: DataFrame, landed_ids: bool = False) -> DataFrame:
             F.col("header.setSpec").alias("sets"),
             F.coalesce(dc.getField("dc:creator"), F.array().cast("array<string>")).alias("authors"),
             text.parse_date(text.first_item(dc.getField("dc:date"))).alias("first_date"),
-        ).alias("k"),
+        ).alias("state"),
     )
-    best = candidates.groupBy("paper_id").agg(F.max("k").alias("w"))
+
+
+def winning_records(records: DataFrame) -> DataFrame:
+    """The winning harvest record per paper id: ``(paper_id, removed,
+    datestamp, sets, title, authors, first_date)``, where ``removed`` marks a
+    deletion or a record without metadata."""
+    best = _versions(records, record_paper_id).groupBy("paper_id").agg(F.max("state").alias("w"))
     return best.select(
         "paper_id",
         (F.col("w.deleted") | F.col("w.no_metadata")).alias("removed"),
@@ -195,26 +184,39 @@ def winning_records(records: DataFrame, landed_ids: bool = False) -> DataFrame:
     )
 
 
+def landed_papers_table(raw: DataFrame) -> DataFrame:
+    """The papers table ``(paper_id, state, origin)`` from the landed archive:
+    per paper id the row with the greatest source_file (remaining fields break
+    ties), as a version older than any harvest record."""
+    best = with_paper_id(raw).groupBy("paper_id").agg(F.max(_whole_row()).alias("_r"))
+    state = F.struct(
+        F.lit(None).cast("date").alias("datestamp"),
+        F.lit(None).cast("timestamp").alias("response_date"),
+        F.lit(False).alias("deleted"),
+        text.first_item("_r.title").alias("title"),
+        F.lit(False).alias("no_metadata"),
+        F.lit(None).cast("array<string>").alias("sets"),
+        F.coalesce("_r.authors", F.array().cast("array<string>")).alias("authors"),
+        text.parse_date(text.first_item("_r.date")).alias("first_date"),
+    )
+    return best.select("paper_id", state.alias("state"), F.lit("landed").alias("origin"))
+
+
 def merge_increment(papers: DataFrame, records: DataFrame) -> DataFrame:
-    """Apply a harvest batch to a papers table ``(paper_id, title, authors,
-    first_date, origin)`` as upserts and deletions keyed by paper id.
+    """A papers table after a harvest batch: each paper keeps its greatest state.
 
-    One full outer join on the paper id: a winning deletion removes the
-    paper, any other winner replaces (or inserts) it with origin
-    ``harvest``, untouched papers keep their row.  Applying the same batch
-    twice gives the same table.
+    Deletions stay in the table as versions, so neither an older record that
+    arrives late nor the same batch once more changes a paper.
     """
-    w = winning_records(records, landed_ids=True)
-    joined = papers.alias("p").join(w.alias("w"), "paper_id", "full_outer")
-    has_winner = F.col("w.removed").isNotNull()
-    merged = joined.where(~F.coalesce(F.col("w.removed"), F.lit(False))).select(
-        "paper_id",
-        F.when(has_winner, F.col("w.title")).otherwise(F.col("p.title")).alias("title"),
-        F.when(has_winner, F.col("w.authors")).otherwise(F.col("p.authors")).alias("authors"),
-        F.when(has_winner, F.col("w.first_date")).otherwise(F.col("p.first_date")).alias("first_date"),
-        F.when(has_winner, F.lit("harvest")).otherwise(F.col("p.origin")).alias("origin"),
-    )
-    return merged
+    harvested = _versions(records, record_landed_id).withColumn("origin", F.lit("harvest"))
+    best = papers.unionByName(harvested).groupBy("paper_id").agg(F.max(F.struct("state", "origin")).alias("_b"))
+    return best.select("paper_id", "_b.state", "_b.origin")
+
+
+def live_papers(papers: DataFrame) -> DataFrame:
+    """``(paper_id, title, authors, first_date, origin)`` of the papers that are not deleted."""
+    live = papers.where(~F.col("state.deleted") & ~F.col("state.no_metadata"))
+    return live.select("paper_id", "state.title", "state.authors", "state.first_date", "origin")
 
 
 # --------------------------------------------------------------------------

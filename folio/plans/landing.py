@@ -114,7 +114,12 @@ def merge_harvest_increment(spark: SparkSession, root: str, table_path: str | No
     if versioned.latest_version(spark, path) == 0:
         versioned.write_version(corpus.landed_papers_table(tables.table(spark, root, "raw_papers")), path)
     apply_harvest_increment(spark, path, tables.table(spark, root, "oai_records"))
-    return versioned.read_current(spark, path)
+    return merged_papers(spark, path)
+
+
+def merged_papers(spark: SparkSession, table_path: str) -> DataFrame:
+    """The live papers of a table that harvest batches were merged into."""
+    return corpus.live_papers(versioned.read_current(spark, table_path))
 
 
 def apply_harvest_increment(spark: SparkSession, table_path: str, records: DataFrame) -> int:

@@ -20,6 +20,7 @@ loses nor double-applies a micro-batch.
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -129,6 +130,22 @@ def author_paper_counts(spark: SparkSession, counts_path: str) -> DataFrame:
 # daily new papers with allowed lateness
 
 
+def _served_before(times: DataFrame, known: DataFrame) -> DataFrame:
+    """``(response_date, before)``: the greatest datestamp in ``known`` served before each of ``times``.
+
+    All that was served before the first of ``times`` counts as one response."""
+    first = times.agg(F.min("response_date")).scalar()
+    at = F.when(F.col("response_date") < first, first - F.expr("interval 1 microsecond")).otherwise(F.col("response_date"))
+    merged = known.groupBy(at.alias("response_date")).agg(F.max("max_day").alias("max_day"))
+    return maximum_before(merged, "response_date", "max_day", "before")
+
+
+def _horizon(times: DataFrame) -> datetime.date | None:
+    """The greatest datestamp served before the latest response time, whose records may still be arriving."""
+    latest = times.agg(F.max("response_date")).scalar()
+    return times.where(F.col("response_date") < latest).agg(F.max("max_day")).first()[0]
+
+
 def start_daily_new_papers(
     records: DataFrame,
     seen_path: str,
@@ -141,14 +158,14 @@ def start_daily_new_papers(
     """Log the (day, area, identifier) of every counted, on-time record.
 
     A record is late when its datestamp is more than ``lateness_days`` before
-    the greatest datestamp among records served strictly earlier: the
-    greatest of all earlier micro-batches (kept in a progress log) and of
-    earlier response times inside this micro-batch (a running maximum over
-    ranges of the batch's distinct response times).
+    the greatest datestamp among records served strictly earlier.  A progress
+    log keeps the greatest datestamp of each response time, so the records of
+    one response are judged alike in one micro-batch or in several.
 
     With ``emitted_path`` every micro-batch also emits the final counts of
     the days it closes: days that fall more than the allowed lateness behind
-    the greatest datestamp seen so far, and so can receive no more records.
+    the greatest datestamp served before the latest response time, and so can
+    receive no more records.
     """
     spark = records.sparkSession
     prepared = records.select(
@@ -160,30 +177,27 @@ def start_daily_new_papers(
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        times = batch.groupBy("response_date").agg(F.max("day").alias("max_day"))
         log = changelog.read_log(spark, progress_path, before=batch_id)
-        prior = log.agg(F.max("max_day")).first()[0] if log is not None else None
-        per_time = batch.groupBy("response_date").agg(F.max("day").alias("m"))
-        limits = maximum_before(per_time, "response_date", "m", "before")
-        limit = F.greatest(F.col("before"), F.lit(prior).cast("date"))
-        judged = batch.join(limits, "response_date", "left").withColumn(
-            "late", F.coalesce(F.col("day") < F.date_sub(limit, lateness_days), F.lit(False))
-        )
-        kept = judged.where(F.col("counted") & ~F.col("late")).select(
-            "day", F.explode("areas").alias("area"), "identifier"
-        ).distinct()
+        known = times if log is None else times.unionByName(log.drop("batch_id"))
+        late = F.coalesce(F.col("day") < F.date_sub("before", lateness_days), F.lit(False))
+        kept = batch.where("counted").join(_served_before(times, known), "response_date").where(~late)
+        kept = kept.select("day", F.explode("areas").alias("area"), "identifier").distinct()
         changelog.write_batch(kept, seen_path, batch_id)
         if emitted_path:
-            newest = batch.agg(F.max("day")).first()[0]
-            latest = max(d for d in (prior, newest) if d is not None) if (prior or newest) else None
-            if latest is not None:
-                closes = F.col("day") < F.date_sub(F.lit(latest), lateness_days)
+            horizon = _horizon(known)
+            if horizon is not None:
+                closes = F.col("day") < F.date_sub(F.lit(horizon), lateness_days)
+                prior = None if log is None else _horizon(log)
                 if prior is not None:
                     closes = closes & (F.col("day") >= F.date_sub(F.lit(prior), lateness_days))
-                seen = changelog.read_log(spark, seen_path).where(F.col("batch_id") <= batch_id)
+                seen = changelog.read_log(spark, seen_path, before=batch_id + 1)
                 final = seen.where(closes).select("day", "area", "identifier").distinct()
                 final = final.groupBy("day", "area").agg(F.count("*").alias("papers"))
                 changelog.write_batch(final, emitted_path, batch_id)
-        changelog.write_batch(batch.agg(F.max("day").alias("max_day")), progress_path, batch_id)
+        changelog.write_batch(times, progress_path, batch_id)
+        batch.unpersist()
 
     return _start(prepared, "append", apply, checkpoint, available_now)
 
@@ -210,8 +224,7 @@ def daily_new_papers(
     if progress_path:
         progress = changelog.read_log(spark, progress_path)
         if progress is not None:
-            horizon = progress.agg(F.max("max_day")).scalar()
-            counts = counts.where(F.col("day") < F.date_sub(horizon, lateness_days))
+            counts = counts.where(F.col("day") < F.date_sub(F.lit(_horizon(progress)).cast("date"), lateness_days))
     return counts
 
 
@@ -303,7 +316,7 @@ GROUP BY day, area
 
 CLOSED_DAILY_NEW_PAPERS_SQL = STREAM_DAILY_NEW_PAPERS_SQL.replace(
     "GROUP BY day, area",
-    f"""WHERE day < (SELECT max({_DATE.format(x="header.datestamp")}) FROM oai_records) - INTERVAL 7 DAY
+    """WHERE day < (SELECT max(before) FROM lim) - INTERVAL 7 DAY
 GROUP BY day, area""",
 )
 

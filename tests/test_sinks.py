@@ -89,7 +89,17 @@ def test_merge_rerun_is_stable(spark, sf001, tmp_path):
     first = rows(landing.merge_harvest_increment(spark, sf001, path))
     landing.apply_harvest_increment(spark, path, tables.table(spark, sf001, "oai_records"))
     assert versioned.latest_version(spark, path) == 3
-    assert rows(versioned.read_current(spark, path)) == first
+    assert rows(landing.merged_papers(spark, path)) == first
+
+
+def test_late_batches_change_no_newer_paper(spark, sf001):
+    records = tables.table(spark, sf001, "oai_records")
+    landed = corpus.landed_papers_table(tables.table(spark, sf001, "raw_papers"))
+    at_once = rows(corpus.live_papers(corpus.merge_increment(landed, records)))
+    late = F.col("header.datestamp") < "2016-01-01"
+    for first, second in ((late, ~late), (~late, late)):
+        papers = corpus.merge_increment(landed, records.where(first))
+        assert rows(corpus.live_papers(corpus.merge_increment(papers, records.where(second | late.isNull())))) == at_once
 
 
 def test_catalog_tables_and_partition_overwrite(spark, sf001, tmp_path):

@@ -4,6 +4,7 @@ state as one uninterrupted run, and both equal the batch computation."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -110,6 +111,27 @@ def test_daily_counts_drop_late_records(spark, tmp_path):
     ]
 
 
+def test_daily_counts_are_the_same_in_one_and_many_micro_batches(spark, tmp_path):
+    # Records made up for the test: "old" is late behind the first response, "b" and "c" belong to one response.
+    data = [("01", "a", "2016-01-20"), ("02", "b", "2016-03-01"), ("02", "c", "2016-01-21"), ("03", "old", "2016-01-22"), ("04", "d", "2016-03-02")]
+    schema = "response_date timestamp, header struct<_status:string,identifier:string,datestamp:string,setSpec:array<string>>, metadata struct<x:int>"
+    folder = tmp_path / "arrivals"
+    folder.mkdir()
+    for i, (day, name, stamp) in enumerate(data):
+        row = (dt.datetime(2016, 4, int(day)), (None, name, stamp, ["math"]), (1,))
+        spark.createDataFrame([row], schema).coalesce(1).write.parquet(str(tmp_path / f"part{i}"))
+        file = next((tmp_path / f"part{i}").glob("*.parquet")).rename(folder / f"{i}.parquet")
+        os.utime(file, (1_000_000 + 10 * i,) * 2)
+    found = []
+    for files in (None, 1):
+        out = str(tmp_path / f"out{files}")
+        records = hs.read_record_stream(spark, str(folder), spark.createDataFrame([], schema).schema, max_files_per_trigger=files)
+        hs.start_daily_new_papers(records, f"{out}/seen", f"{out}/progress", f"{out}/cp", emitted_path=f"{out}/emitted").awaitTermination()
+        found.append((rows(hs.daily_new_papers(spark, f"{out}/seen")), rows(hs.emitted_daily_counts(spark, f"{out}/emitted"))))
+    closed = [(dt.date(2016, 1, 20), "math", 1), (dt.date(2016, 1, 21), "math", 1)]
+    assert found[0] == found[1] == ([*closed, (dt.date(2016, 3, 1), "math", 1), (dt.date(2016, 3, 2), "math", 1)], closed)
+
+
 def test_changelog_replay_rewrites_only_its_batch(spark, tmp_path):
     from folio.streaming import changelog
 
