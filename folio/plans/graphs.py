@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.operators import graph as g
-from folio.operators import paths, questions, related
+from folio.operators import influence, paths, questions, related
 from folio.sources import tables
 
 
@@ -101,6 +101,12 @@ def collaboration_distance(spark: SparkSession, root: str, start: str | None = N
     return paths.collaboration_distance(authors, start)
 
 
+def influential_authors(spark: SparkSession, root: str) -> DataFrame:
+    """How central each author with co-authors is in the undirected co-author graph; all scores add up to 1."""
+    edges = g.coauthor_edges(tables.authors(spark, root), undirected=True)
+    return influence.influence(edges).withColumnRenamed("name", "author")
+
+
 def related_papers(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """For every paper the ``k`` others closest to it in content, for further reading."""
     return related.related_papers(tables.words(spark, root), k)

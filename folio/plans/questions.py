@@ -4,10 +4,12 @@ answer as a DataFrame.  ``root`` holds ``meta_lines``, ``author_lines`` and
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.operators import listings, names
+from folio.operators import listings, names, search
 from folio.operators import questions as q
 from folio.operators import tfidf as t
 from folio.session import scratch_path, stored
@@ -183,6 +185,16 @@ def rising_words(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return listings.rising_words(tables.meta(spark, root), tables.words(spark, root), k)
 
 
+def search_papers(spark: SparkSession, root: str, queries: Iterable[str] = search.QUERIES, k: int = 10, index: str | None = None) -> DataFrame:
+    """The ``k`` papers that match each keyword query best.
+
+    The word index is stored in the folder ``index``, where
+    ``folio.operators.search.search`` answers further queries from it."""
+    index = index or scratch_path(spark, "word_index")
+    search.write_index(tables.words(spark, root), tables.meta(spark, root), index)
+    return search.search(spark, index, queries, k)
+
+
 def predict_subjects(spark: SparkSession, root: str, cut: str = "2015-01-01", model: str | None = None) -> DataFrame:
     """The subject area of each paper dated ``cut`` or later, told by its words.
 

@@ -14,7 +14,7 @@ import pytest
 
 from folio.operators import corpus as c_ops
 from folio.operators import graph as g_ops
-from folio.operators import listings, names
+from folio.operators import listings, names, search
 from folio.operators import loading as l_ops
 from folio.operators import questions as q_ops
 from folio.operators import tfidf as t_ops
@@ -48,6 +48,7 @@ CASES = {
     "paper_tfidf": (questions.paper_tfidf, t_ops.PAPER_TFIDF_SQL),
     "paper_keywords": (questions.paper_keywords, t_ops.PAPER_KEYWORDS_SQL),
     "resolve_author_names": (questions.resolve_author_names, names.RESOLVED_AUTHOR_NAMES_SQL),
+    "search_papers": (questions.search_papers, search.SEARCH_RESULTS_SQL),
     "rising_words": (questions.rising_words, listings.RISING_WORDS_SQL),
     "consolidate_corpus": (loading.consolidate_corpus, listings.CONSOLIDATED_PAPERS_SQL),
     "question_suite": (questions.question_suite, questions.QUESTION_SUITE_SQL),
