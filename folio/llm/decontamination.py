@@ -1,7 +1,8 @@
 """Benchmark decontamination with a BM25 index of the test items.
 
 Every passage of the training texts is a query against an inverted index of the
-benchmark.  Terms are three consecutive words in lower case.  Term weights are
+benchmark.  Terms are three consecutive words in lower case; a shorter item is
+one term as a whole.  Term weights are
 BM25 weights divided by the item's score for itself, so one threshold holds for
 long and short items.  Items lie in blocks, and each term keeps its largest
 weight in each block: only blocks whose bound reaches the threshold are scored.
@@ -9,7 +10,8 @@ What is found counts as contamination if the passage holds most of both halves
 of the item, the question and the answer.
 
 The index travels with the tasks, so it is made in blocks of bounded size, each
-searched by one pass over the texts; no item and no text is left out.
+searched by one pass over the texts; no item and no text is left out.  What one
+pass gives is stored before the next, so a task holds one block at a time.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from folio.llm.batches import LOWER_WORD_KEYS, Texts, Words, slices
+from folio.session import stored
 
 TERM_WORDS = 3
 K1, B = 1.2, 0.75
@@ -42,28 +45,32 @@ _HIT = pa.struct([("item_id", pa.int64()), *((n, pa.float64()) for n in HIT.name
 
 
 def item_terms(benchmark: DataFrame) -> DataFrame:
-    """One row for each item and term, with the term's frequency in the item and in the benchmark.
+    """One row for each item and term, with the term's words and its frequency in the item and in the benchmark.
 
-    Items of fewer than three words have no term and are never found.
+    Items without a word have no term and are never found.
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             words = Words(Texts(part.column("text")), LOWER_WORD_KEYS)
-            at, terms = words.windows(TERM_WORDS)
-            row = words.row[at]
-            place, n = at - words.bounds[row], words.count[row] - TERM_WORDS + 1
-            yield pa.record_batch({
-                "item_id": part.column("item_id").take(pa.array(row)).cast(pa.int64()),
-                "item": part.column("_item").take(pa.array(row)),
-                "term": terms.view(np.int64),
-                "answer": place >= n // 2,
-                "question": place < (n + 1) // 2,
-            })
+            for size in range(1, TERM_WORDS + 1):
+                at, terms = words.windows(size)
+                whole = np.minimum(words.count[words.row[at]], TERM_WORDS) == size
+                at, terms = at[whole], terms[whole]
+                row = words.row[at]
+                place, n = at - words.bounds[row], words.count[row] - size + 1
+                yield pa.record_batch({
+                    "item_id": part.column("item_id").take(pa.array(row)).cast(pa.int64()),
+                    "item": part.column("_item").take(pa.array(row)),
+                    "term": terms.view(np.int64),
+                    "words": np.full(len(row), size, np.int32),
+                    "answer": place >= n // 2,
+                    "question": place < (n + 1) // 2,
+                })
 
     rows = benchmark.select("item_id", "text", F.xxhash64("item_id", "text").alias("_item")).dropDuplicates(["_item"])
-    terms = rows.mapInArrow(split, "item_id long, item long, term long, answer boolean, question boolean")
-    terms = terms.groupBy("item", "item_id", "term").agg(
+    terms = rows.mapInArrow(split, "item_id long, item long, term long, words int, answer boolean, question boolean")
+    terms = terms.groupBy("item", "item_id", "term", "words").agg(
         F.count("*").alias("tf"), F.max("answer").alias("answer"), F.max("question").alias("question")
     )
     return terms.join(terms.groupBy("term").agg(F.count("*").alias("df")), "term")
@@ -84,6 +91,7 @@ class ItemIndex:
     block_weight: np.ndarray
     term_weight: np.ndarray
     longest: int
+    sizes: list[int]
 
     @classmethod
     def build(cls, rows: pd.DataFrame, n_items: int, mean_length: float) -> "ItemIndex":
@@ -108,11 +116,14 @@ class ItemIndex:
         return cls(
             ids, terms, np.append(bounds, len(term)), item, weight, shares, block_bounds, block[starts], block_weight,
             np.maximum.reduceat(weight, bounds) if len(bounds) else weight, int(length.max()) + TERM_WORDS - 1 if len(length) else 1,
+            sorted(set(rows["words"].tolist())),
         )
 
     def search(self, words: Words, threshold: float, overlap: float) -> pd.DataFrame:
         """The best hit for each row and item, over passages that overlap by half."""
-        at, grams = words.windows(TERM_WORDS)
+        if not self.sizes:
+            return pd.DataFrame({c: [] for c in ("row", "item", "passage", "score", "question", "answer")})
+        at, grams = (np.concatenate(c) for c in zip(*map(words.windows, self.sizes), strict=True))
         term = np.minimum(np.searchsorted(self.terms, grams), len(self.terms) - 1)
         known = self.terms[term] == grams
         at, term = at[known], term[known]
@@ -149,9 +160,10 @@ def _expand(bounds: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return source, np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + bounds[at][source]
 
 
-def indexes(benchmark: DataFrame, max_terms: int = MAX_TERMS) -> Iterator[ItemIndex]:
-    """The benchmark's index in blocks of about ``max_terms`` terms; statistics are those of the whole benchmark."""
-    terms = item_terms(benchmark).persist()
+def indexes(benchmark: DataFrame, max_terms: int | None = None, least_words: int = 1) -> Iterator[ItemIndex]:
+    """The index of all items with ``least_words`` words in blocks of about ``max_terms`` terms; statistics are those of all these items."""
+    max_terms = max_terms or MAX_TERMS
+    terms = item_terms(benchmark).where(F.col("words") >= least_words).persist()
     n_items, n_terms, total = terms.agg(F.count_distinct("item"), F.count("*"), F.sum("tf")).first()
     blocks = -(-n_terms // max_terms)
     for k in range(blocks):
@@ -164,11 +176,12 @@ def find_items(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5, ov
 
     ``threshold`` is a share of the item's BM25 score for itself, ``overlap`` the
     share of the terms of question and of answer that the passage must hold.
-    Null, empty and very short texts have no hits; an old column ``hits`` is replaced.
+    An item of one or two words is found wherever they stand in a row.  Null and
+    empty texts have no hits; an old column ``hits`` is replaced.
     """
     docs = docs.drop("hits").withColumn("hits", F.array().cast(ArrayType(HIT)))
-    for index in indexes(benchmark):
-        docs = _search(docs, index, threshold, overlap)
+    for k, index in enumerate(indexes(benchmark)):
+        docs = _search(stored(docs, "decontamination") if k else docs, index, threshold, overlap)
     return docs
 
 
@@ -189,9 +202,13 @@ def _search(docs: DataFrame, index: ItemIndex, threshold: float, overlap: float)
 
 
 def without_items(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5, overlap: float = 0.5) -> DataFrame:
-    """The documents in which ``find_items`` finds nothing, with unchanged columns."""
-    for index in indexes(benchmark):
-        docs = _drop_hits(docs, index, threshold, overlap)
+    """The documents in which ``find_items`` finds no item of three words or more, with unchanged columns.
+
+    Shorter items stand in many clean texts by chance, so they remove nothing.
+    Documents with a null or empty text stay.
+    """
+    for k, index in enumerate(indexes(benchmark, least_words=TERM_WORDS)):
+        docs = _drop_hits(stored(docs, "decontamination") if k else docs, index, threshold, overlap)
     return docs
 
 
