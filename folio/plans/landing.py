@@ -3,12 +3,14 @@
 
 from __future__ import annotations
 
+import datetime
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from folio.operators import corpus
+from folio.operators import corpus, history
 from folio.plans import questions
 from folio.session import scratch_path, stored
 from folio.sources import harvest, responses, sinks, tables, versioned
@@ -126,3 +128,26 @@ def apply_harvest_increment(spark: SparkSession, table_path: str, records: DataF
     """Merge ``records`` into the versioned papers table; returns the new version."""
     current = versioned.read_current(spark, table_path)
     return versioned.write_version(corpus.merge_increment(current, records), table_path)
+
+
+def paper_history(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
+    """Every version of each paper with the days on which it was current.
+
+    The history is kept as a versioned table in ``table_path``; a second run
+    adds the records under ``root`` to it."""
+    path = table_path or scratch_path(spark, "paper_history")
+    if versioned.latest_version(spark, path) == 0:
+        versioned.write_version(history.landed_changes(tables.table(spark, root, "raw_papers")), path)
+    pages = responses.parse_pages(tables.table(spark, root, "oai_responses"))
+    records = history.harvested_changes(tables.table(spark, root, "oai_records")).unionByName(responses.page_versions(pages))
+    versioned.write_version(history.add_changes(versioned.read_current(spark, path), records), path)
+    return history.paper_versions(versioned.read_current(spark, path))
+
+
+def plan_reharvest(spark: SparkSession, root: str, first: datetime.date | None = None, last: datetime.date | None = None) -> DataFrame:
+    """The days from ``first`` to ``last`` that no harvest has covered completely, as windows to request next."""
+    asked = tables.table(spark, root, "oai_records").selectExpr("request_set as area", "request_from as first", "request_until as last").distinct()
+    complete = responses.complete_requests(responses.parse_pages(tables.table(spark, root, "oai_responses")))
+    windows = history.landed_windows(tables.table(spark, root, "raw_papers")).unionByName(asked).unionByName(complete)
+    areas = tables.table(spark, root, "oai_sets").where("parent_spec is null").select(F.col("set_spec").alias("area"))
+    return history.harvest_gaps(stored(windows, "harvest_windows"), areas, first, last)
