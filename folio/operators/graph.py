@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folio.operators.pairs import DEFAULT_BLOCK_SIZE, pairs_sharing_key, spread
+from folio.operators.pairs import DEFAULT_BLOCK_SIZE, in_tiles, pairs_sharing_key, spread
 from folio.operators.questions import CORPUS_VIEWS_SQL
 from folio.operators.ranking import dense_index, sequential_index
 from folio.operators.skew import attach
@@ -49,12 +49,18 @@ def coauthor_edges(authors: DataFrame, undirected: bool = False) -> DataFrame:
     """``(src, dst, weight)``: how often each ordered name pair occurs.
 
     With ``undirected=True`` each pair is first mapped to (smaller, larger)
-    name in code-point order.  Partial aggregation runs before the shuffle.
+    name in code-point order, which is the order of a sorted list.  The lists
+    are shuffled and not their pairs: a pair is built where it is counted.
     """
-    pairs = coauthor_pairs(authors)
-    if undirected:
-        pairs = pairs.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-    return pairs.groupBy("src", "dst").agg(F.count("*").alias("weight"))
+    names = F.sort_array("authors") if undirected else F.col("authors")
+    places = F.transform(names, lambda name, pos: F.struct(pos.alias("pos"), name.alias("name")))
+    lists = authors.where(F.size("authors") >= 2).select(places.alias("heads"), places.alias("tails"))
+    n = F.size("heads").cast("long")
+    ordered = F.get("heads", F.lit(0))["pos"] < F.element_at("tails", -1)["pos"]
+    tiles = in_tiles(lists, "heads", "tails", n * (n - 1) / 2, ordered)
+    pairs = tiles.select("tile", F.explode("heads").alias("a"), "tails").select("tile", "a", F.explode("tails").alias("b")).where("a.pos < b.pos")
+    edges = pairs.groupBy("tile", F.col("a.name").alias("src"), F.col("b.name").alias("dst")).agg(F.count("*").alias("weight"))
+    return edges.select("src", "dst", "weight")
 
 
 def ranked_edges(edges: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import itertools
 import random
+from collections import Counter
 
 import pytest
 
@@ -108,3 +109,13 @@ def test_coauthor_pairs_any_range_size(spark, max_pairs):
         (pid, a[i], a[j]) for pid, a in lists for i in range(len(a)) for j in range(i + 1, len(a))
     )
     assert got == expected
+
+
+def test_edges_of_long_lists_are_counted_without_moving_their_pairs(spark):
+    names = [f"n{i % 90}" for i in range(100)]
+    lists = spark.createDataFrame([("p", names), ("q", names[:3]), ("r", ["n1"]), ("s", [])], "paper_id string, authors array<string>")
+    for undirected in (False, True):
+        edges = g.coauthor_edges(lists, undirected)
+        assert "hashpartitioning(src" not in edges._jdf.queryExecution().executedPlan().toString()
+        pairs = [p for n in (names, names[:3]) for p in itertools.combinations(sorted(n) if undirected else n, 2)]
+        assert {(e.src, e.dst): e.weight for e in edges.collect()} == Counter(pairs)
