@@ -76,6 +76,20 @@ def author_vertices(authors: DataFrame) -> DataFrame:
     return dense_index(names, "author")
 
 
+def encode_lists(authors: DataFrame, vertices: DataFrame) -> DataFrame:
+    """``(authors array<long>)``: the author lists with names replaced by vertex ids, in the same order."""
+    rows = stored(authors.select(F.monotonically_increasing_id().alias("_row"), "authors"), "author_lists")
+    names = rows.select("_row", F.posexplode("authors").alias("pos", "author")).join(vertices, "author")
+    return names.groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("pos", "id"))).alias("_l")).select(F.col("_l.id").alias("authors"))
+
+
+def encoded_coauthor_edges(authors: DataFrame, vertices: DataFrame) -> DataFrame:
+    """``(src_id, dst_id, weight)``: the directed co-author graph by vertex ids.
+
+    The names are replaced in the lists, which are far fewer than the edges."""
+    return coauthor_edges(encode_lists(authors, vertices)).toDF("src_id", "dst_id", "weight")
+
+
 def encode_edges(edges: DataFrame, vertices: DataFrame, name_col: str) -> DataFrame:
     """``(src_id, dst_id, weight)``: names replaced by vertex ids (two joins)."""
     v = vertices.select(F.col(name_col).alias("_name"), F.col("id"))

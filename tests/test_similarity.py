@@ -119,3 +119,11 @@ def test_edges_of_long_lists_are_counted_without_moving_their_pairs(spark):
         assert "hashpartitioning(src" not in edges._jdf.queryExecution().executedPlan().toString()
         pairs = [p for n in (names, names[:3]) for p in itertools.combinations(sorted(n) if undirected else n, 2)]
         assert {(e.src, e.dst): e.weight for e in edges.collect()} == Counter(pairs)
+
+
+def test_encoded_edges_keep_the_order_of_lists(spark):
+    lists = spark.createDataFrame([("p", ["b", "a", "b"]), ("p", ["c", "a"]), ("q", ["a"])], "paper_id string, authors array<string>")
+    edges = g.encoded_coauthor_edges(lists, g.author_vertices(lists))
+    plan = edges._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Join") > plan.index("direct_shuffle_partition_id")  # names are replaced before pairs are built
+    assert sorted(map(tuple, edges.collect())) == [(0, 1, 1), (1, 0, 1), (1, 1, 1), (2, 0, 1)]
