@@ -100,22 +100,20 @@ def encode_edges(edges: DataFrame, vertices: DataFrame, name_col: str) -> DataFr
     )
 
 
-def collaborator_counts(edges: DataFrame) -> DataFrame:
-    """``(author, collaborators, pairings)`` over a directed co-author graph.
+def collaborator_counts(edges: DataFrame, undirected: bool = False) -> DataFrame:
+    """``(author, collaborators, pairings)`` over a co-author graph.
 
     collaborators: distinct other names joined by an edge in either
     direction; pairings: edge weight summed over both ends, a self loop
-    counted once.  The per-(author, other) step keeps a prolific author's
-    neighbourhood spread over many tasks before the final count.
+    counted once.  Both are sums over the pairs of names.  With
+    ``undirected=True`` the edges hold each pair once already and are not shuffled.
     """
-    out_side = edges.select(F.col("src").alias("author"), F.col("dst").alias("other"), "weight")
-    in_side = edges.where(F.col("src") != F.col("dst")).select(
-        F.col("dst").alias("author"), F.col("src").alias("other"), "weight"
-    )
-    per_other = out_side.unionByName(in_side).groupBy("author", "other").agg(F.sum("weight").alias("w"))
-    return per_other.groupBy("author").agg(
-        F.count(F.when(F.col("other") != F.col("author"), True)).alias("collaborators"),
-        F.sum("w").alias("pairings"),
+    if not undirected:
+        edges = edges.groupBy(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).agg(F.sum("weight").alias("weight"))
+    loop = F.col("src") == F.col("dst")
+    ends = F.when(loop, F.array("src")).otherwise(F.array("src", "dst"))
+    return edges.select(F.explode(ends).alias("author"), F.when(loop, 0).otherwise(1).alias("other"), "weight").groupBy("author").agg(
+        F.sum("other").alias("collaborators"), F.sum("weight").alias("pairings")
     )
 
 

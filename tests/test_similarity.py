@@ -127,3 +127,10 @@ def test_encoded_edges_keep_the_order_of_lists(spark):
     plan = edges._jdf.queryExecution().executedPlan().toString()
     assert plan.index("Join") > plan.index("direct_shuffle_partition_id")  # names are replaced before pairs are built
     assert sorted(map(tuple, edges.collect())) == [(0, 1, 1), (1, 0, 1), (1, 1, 1), (2, 0, 1)]
+
+
+def test_collaborators_are_summed_from_merged_edges(spark):
+    lists = spark.createDataFrame([("p", ["b", "a", "b"]), ("p", ["a", "b"]), ("q", ["d", "d"])], "paper_id string, authors array<string>")
+    counts = g.collaborator_counts(g.coauthor_edges(lists, undirected=True), undirected=True)
+    assert "hashpartitioning(author" in (plan := counts._jdf.queryExecution().executedPlan().toString()) and "other#" not in plan.split("hashpartitioning(")[1].split(")")[0]
+    assert sorted(map(tuple, counts.collect())) == [("a", 1, 3), ("b", 1, 4), ("d", 0, 1)]
