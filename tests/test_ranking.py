@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from folio.operators.graph import ranked_edges
 from folio.operators.ranking import dense_index, maximum_before, sequential_index, top_k, top_k_per_group
 
 
@@ -42,3 +43,16 @@ def test_maximum_before_runs_in_ranges(spark):
     found = maximum_before(spark.createDataFrame(values, "k int, v int"), "k", "v", "m", partitions=7)
     want = {k: max((v for _, v in values[:k] if v is not None), default=None) for k, _ in values}
     assert {r.k: r.m for r in found.collect()} == want
+
+
+def test_edges_are_computed_once_for_their_ranks(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def weigh(weight):
+        seen.add(1)
+        return weight
+
+    edges = spark.createDataFrame([("a", "b", 1), ("b", "a", 3), ("a", "a", 1)], "src string, dst string, weight long")
+    edges = edges.withColumn("weight", F.udf(weigh, "long").asNondeterministic()("weight"))
+    assert sorted(map(tuple, ranked_edges(edges).collect())) == [("a", "a", 1, 2), ("a", "b", 1, 3), ("b", "a", 3, 1)]
+    assert seen.value == 3
