@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from folio.operators.graph import coauthor_edges
-from folio.operators.influence import influence
+from folio.operators.influence import influence, list_influence
 from folio.sources import tables
 
 EDGES = "src string, dst string, weight long"
@@ -35,3 +35,10 @@ def test_star_with_a_loop_and_an_empty_name(spark):
     linked = [e for e in edges if e[0] != e[1]]
     _close(dict(influence(spark.createDataFrame(edges, EDGES)).collect()), _solved(linked))
     assert influence(spark.createDataFrame([("a", "a", 1)], EDGES)).count() == 0
+
+
+def test_scores_from_lists_equal_those_from_edges(spark):
+    lists = [["a", "b", "a", ""], ["b", "c"], ["d", "d"], ["e"], [], ["x", "y", "z"], ["b", "c"]]
+    authors = spark.createDataFrame([("p", names) for names in lists], "paper_id string, authors array<string>")
+    linked = [tuple(e) for e in coauthor_edges(authors, undirected=True).where("src <> dst").collect()]
+    _close(dict(list_influence(authors).collect()), _solved(linked))
