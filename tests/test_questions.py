@@ -157,3 +157,11 @@ def test_window_counts_chunked(corpus):
     whole = rows(q.author_word_window_counts(authors, words))
     assert rows(q.author_word_window_counts(authors, words, max_rows_per_chunk=1)) == whole
     assert rows(q.author_word_window_counts(authors, words, max_rows_per_chunk=3)) == whole
+
+
+def test_window_counts_take_no_second_shuffle(spark):
+    authors = spark.createDataFrame([("p", ["a", "a"]), ("q", ["a"])], "paper_id string, authors array<string>")
+    words = spark.createDataFrame([("p", ["x"]), ("q", ["x", "y"])], "paper_id string, words array<string>")
+    counts = q.author_word_window_counts(authors, words)
+    assert counts._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert rows(counts) == [("p", "a", "x", 3), ("p", "a", "x", 3), ("q", "a", "x", 3), ("q", "a", "y", 1)]
