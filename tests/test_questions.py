@@ -159,6 +159,14 @@ def test_window_counts_chunked(corpus):
     assert rows(q.author_word_window_counts(authors, words, max_rows_per_chunk=3)) == whole
 
 
+def test_author_words_are_counted_where_they_are_built(spark):
+    authors = spark.createDataFrame([("p", ["a", "b", "a"]), ("q", ["a"]), ("r", ["c"])], "paper_id string, authors array<string>")
+    words = spark.createDataFrame([("p", ["x", "y", "x"]), ("q", ["x"]), ("p", ["y"])], "paper_id string, words array<string>")
+    totals = q.author_word_totals(authors, words)
+    assert "hashpartitioning(author" not in totals._jdf.queryExecution().executedPlan().toString()
+    assert rows(totals) == [("a", "x", 5), ("a", "y", 4), ("b", "x", 2), ("b", "y", 2)]
+
+
 def test_window_counts_take_no_second_shuffle(spark):
     authors = spark.createDataFrame([("p", ["a", "a"]), ("q", ["a"])], "paper_id string, authors array<string>")
     words = spark.createDataFrame([("p", ["x"]), ("q", ["x", "y"])], "paper_id string, words array<string>")
