@@ -9,7 +9,7 @@ from folio.operators import pairs
 from folio.operators import questions as q
 from folio.plans import questions
 
-ANSWERS = ["author_top_words", "author_word_squared_counts", "lowest_author_words_squared", "question_suite", "top_author_words", "paper_keywords"]
+ANSWERS = ["author_top_words", "author_word_squared_counts", "lowest_author_words_squared", "question_suite", "top_author_words", "paper_keywords", "search_papers"]
 
 BAGS = [("p", ["x", "y", "x"]), ("q", ["x", "z"]), ("p", ["y"])]
 
