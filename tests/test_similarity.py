@@ -11,6 +11,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from folio.operators import graph as g
 from folio.operators.pairs import pairs_sharing_key
@@ -134,3 +135,11 @@ def test_collaborators_are_summed_from_merged_edges(spark):
     counts = g.collaborator_counts(g.coauthor_edges(lists, undirected=True), undirected=True)
     assert "hashpartitioning(author" in (plan := counts._jdf.queryExecution().executedPlan().toString()) and "other#" not in plan.split("hashpartitioning(")[1].split(")")[0]
     assert sorted(map(tuple, counts.collect())) == [("a", 1, 3), ("b", 1, 4), ("d", 0, 1)]
+
+
+def test_dissimilar_pairs_are_dropped_by_their_sketches(spark):
+    bags = [("a", [f"x{i}" for i in range(50)]), ("b", [f"x{i}" for i in range(10, 60)]), ("c", ["x0"] + [f"y{i}" for i in range(49)])]
+    sets = g._sketched_sets(spark.createDataFrame(bags, "paper_id string, words array<string>"))
+    src, dst = [sets.select(*[F.col(c).alias(f"{end}_{c}") for c in ("paper_id", "n", "sketch")]) for end in ("src", "dst")]
+    left = src.crossJoin(dst).where("src_paper_id < dst_paper_id").where(g._sketches_agree(0.5))
+    assert [(r.src_paper_id, r.dst_paper_id) for r in left.collect()] == [("a", "b")]
