@@ -313,25 +313,22 @@ def approx_similar_pairs(
     returned weights are exact and at least ``threshold``.
     """
     k = bands * rows
-    # Hashing dominates this job (k hashes per token), so the compact bag rows
-    # are spread over every partition first; each word is hashed once and the
-    # k MinHash values are derived from that 64-bit hash.
-    bags = spread(words.select("paper_id", F.array_distinct("words").alias("words")))
-    hashed = bags.select("paper_id", F.explode(F.transform("words", lambda w: F.xxhash64(w))).alias("h"))
+    # Hashing dominates this job (k hashes per word), so the sets are spread
+    # first; each word is hashed once and the k MinHash values are derived from
+    # that 64-bit hash.
+    sets = _sketched_sets(words)
+    hashed = by_paper(sets, "ws").select("paper_id", "n", "sketch", F.explode(F.transform("ws", lambda w: F.xxhash64(w))).alias("h"))
     mins = hashed.groupBy("paper_id").agg(
-        *[F.min(F.xxhash64(F.col("h"), F.lit(i))).alias(f"_h{i}") for i in range(k)]
+        F.first("n").alias("n"), F.first("sketch").alias("sketch"), *[F.min(F.xxhash64(F.col("h"), F.lit(i))).alias(f"_h{i}") for i in range(k)]
     )
     signatures = F.array(
         *[F.xxhash64(*[F.col(f"_h{b * rows + r}") for r in range(rows)]) for b in range(bands)]
     )
-    sigs = mins.select("paper_id", signatures.alias("sigs"))
-    buckets = sigs.select("paper_id", "sigs", F.posexplode("sigs").alias("band", "sig"))
-    pairs = pairs_sharing_key(buckets, ["band", "sig"], "paper_id", ["sigs"], block_size)
-    # A pair agreeing on several bands is kept only from the first of them,
-    # so no de-duplication shuffle is needed.
-    first = F.array_position(F.zip_with("src_sigs", "dst_sigs", lambda a, b: a == b), True) - 1
-    cands = pairs.where(F.col("band") == first).select("src", "dst")
-    return _verify(cands, word_sets(words), threshold)
+    sigs = stored(mins.select("paper_id", "n", "sketch", signatures.alias("sigs")), "similar_pairs")
+    buckets = sigs.select("paper_id", "n", "sketch", F.posexplode("sigs").alias("band", "sig"))
+    pairs = pairs_sharing_key(buckets, ["band", "sig"], "paper_id", ["n", "sketch"], block_size)
+    # Most pairs meet by chance; their sketches drop them before the rest is de-duplicated.
+    return _verify(pairs.where(_sketches_agree(threshold)).select("src", "dst").distinct(), sets, threshold)
 
 
 # --------------------------------------------------------------------------

@@ -143,3 +143,21 @@ def test_dissimilar_pairs_are_dropped_by_their_sketches(spark):
     src, dst = [sets.select(*[F.col(c).alias(f"{end}_{c}") for c in ("paper_id", "n", "sketch")]) for end in ("src", "dst")]
     left = src.crossJoin(dst).where("src_paper_id < dst_paper_id").where(g._sketches_agree(0.5))
     assert [(r.src_paper_id, r.dst_paper_id) for r in left.collect()] == [("a", "b")]
+
+
+def carried_by(monkeypatch, job, spark):
+    carried = []
+
+    def pairs(postings, keys, item, carry, block_size):
+        carried.append(carry)
+        return pairs_sharing_key(postings, keys, item, carry, block_size)
+
+    monkeypatch.setattr(g, "pairs_sharing_key", pairs)
+    bags = [("a", ["x", "y", "z"]), ("b", ["x", "y", "z", "v"]), ("c", ["w"])]
+    links = job(spark.createDataFrame(bags, "paper_id string, words array<string>")).collect()
+    assert [tuple(r) for r in links] == [("a", "b", 0.75)]
+    return carried
+
+
+def test_buckets_carry_sketches_and_not_whole_signatures(spark, monkeypatch):
+    assert carried_by(monkeypatch, g.approx_similar_pairs, spark) == [["n", "sketch"]]
