@@ -10,6 +10,7 @@ from folio.operators import questions as q
 from folio.plans import questions
 
 ANSWERS = ["author_top_words", "author_word_squared_counts", "lowest_author_words_squared", "question_suite", "top_author_words", "paper_keywords", "search_papers"]
+LISTED = ["rising_words"]
 
 BAGS = [("p", ["x", "y", "x"]), ("q", ["x", "z"]), ("p", ["y"])]
 
@@ -21,7 +22,7 @@ def test_words_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
     assert rows(counts) == [("p", "x", 2), ("p", "y", 2), ("q", "x", 1), ("q", "z", 1)]
 
 
-@pytest.mark.parametrize("name", ANSWERS)
+@pytest.mark.parametrize("name", ANSWERS + LISTED)
 def test_answers_do_not_depend_on_the_size_of_tasks(spark, sf0001, monkeypatch, name):
     expected = rows(getattr(questions, name)(spark, sf0001))
     monkeypatch.setattr(pairs, "ITEMS_PER_TASK", 500)
