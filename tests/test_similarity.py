@@ -161,3 +161,7 @@ def carried_by(monkeypatch, job, spark):
 
 def test_buckets_carry_sketches_and_not_whole_signatures(spark, monkeypatch):
     assert carried_by(monkeypatch, g.approx_similar_pairs, spark) == [["n", "sketch"]]
+
+
+def test_groups_are_linked_by_pairs_with_sketches(spark, monkeypatch):
+    assert carried_by(monkeypatch, g.similar_links, spark) == [["n", "pos", "sketch"]]
