@@ -38,7 +38,7 @@ def influence(edges: DataFrame, damping: float = DAMPING, tolerance: float = 5e-
 def list_influence(authors: DataFrame, damping: float = DAMPING, tolerance: float = 5e-4, max_steps: int = 200) -> DataFrame:
     """``influence`` of the undirected co-author graph, from its lists: a round takes a row for each name of a list, not for each edge."""
     members, names = list_members(authors)
-    return _scores(names, lambda values: neighbour_sums(members, values), damping, tolerance, max_steps)
+    return _scores(names, lambda values: neighbour_sums(members, values.select("id", "value")).select("id", "got"), damping, tolerance, max_steps)
 
 
 def _scores(names: DataFrame, given: Callable[[DataFrame], DataFrame], damping: float, tolerance: float, max_steps: int) -> DataFrame:
