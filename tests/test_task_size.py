@@ -22,6 +22,11 @@ def test_words_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
     assert rows(counts) == [("p", "x", 2), ("p", "y", 2), ("q", "x", 1), ("q", "z", 1)]
 
 
+def test_two_million_words_take_eight_tasks(spark):
+    bags = spark.range(16).selectExpr("string(id) AS paper_id", "array_repeat('w', 125000) AS words")
+    assert pairs.by_paper(bags, "words").rdd.getNumPartitions() == 8
+
+
 @pytest.mark.parametrize("name", ANSWERS + LISTED)
 def test_answers_do_not_depend_on_the_size_of_tasks(spark, sf0001, monkeypatch, name):
     expected = rows(getattr(questions, name)(spark, sf0001))
