@@ -11,6 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from folio.operators.pairs import tasks_for
 from folio.operators.questions import CORPUS_VIEWS_SQL
 from folio.operators.ranking import top_k_per_group
 from folio.operators.tfidf import one_bag_per_paper
@@ -25,11 +26,13 @@ def write_index(words: DataFrame, meta: DataFrame, path: str) -> None:
     Of several word bags of a paper the greatest counts, of several titles the greatest.
     """
     bags = one_bag_per_paper(words).where(F.size("words") > 0).withColumn("length", F.size("words"))
+    bags.agg(F.count("*").alias("papers"), F.avg("length").alias("mean_length")).write.mode("overwrite").parquet(f"{path}/totals")
+    totals = words.sparkSession.read.parquet(f"{path}/totals").first()
+    tasks = tasks_for(words.sparkSession, totals.papers * (totals.mean_length or 0))
     tf = bags.select("paper_id", "length", F.explode("words").alias("word")).groupBy("paper_id", "length", "word").agg(F.count("*").alias("tf"))
-    tf.repartitionByRange("word", "paper_id").sortWithinPartitions("word").write.mode("overwrite").parquet(f"{path}/words")
+    tf.repartitionByRange(tasks, "word", "paper_id").sortWithinPartitions("word").write.mode("overwrite").parquet(f"{path}/words")
     titles = meta.groupBy("paper_id").agg(F.max("title").alias("title"))
     titles.repartitionByRange("paper_id").sortWithinPartitions("paper_id").write.mode("overwrite").parquet(f"{path}/titles")
-    bags.agg(F.count("*").alias("papers"), F.avg("length").alias("mean_length")).write.mode("overwrite").parquet(f"{path}/totals")
 
 
 def search(spark: SparkSession, path: str, queries: Iterable[str], k: int = 10) -> DataFrame:

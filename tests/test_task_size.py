@@ -7,6 +7,7 @@ from conftest import rows
 
 from folio.operators import pairs
 from folio.operators import questions as q
+from folio.operators import search
 from folio.plans import questions
 
 ANSWERS = ["author_top_words", "author_word_squared_counts", "lowest_author_words_squared", "question_suite", "top_author_words", "paper_keywords", "search_papers"]
@@ -27,6 +28,13 @@ def test_two_million_words_take_eight_tasks(spark):
     assert pairs.by_paper(bags, "words").rdd.getNumPartitions() == 8
 
 
+def test_the_word_index_is_sorted_in_tasks_of_bounded_size(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(pairs, "ITEMS_PER_TASK", 1)
+    meta = spark.createDataFrame([("p", "One")], "paper_id string, title string")
+    search.write_index(spark.createDataFrame(BAGS, "paper_id string, words array<string>"), meta, str(tmp_path))
+    assert len(list((tmp_path / "words").glob("*.parquet"))) > 1
+
+
 @pytest.mark.parametrize("name", ANSWERS + LISTED)
 def test_answers_do_not_depend_on_the_size_of_tasks(spark, sf0001, monkeypatch, name):
     expected = rows(getattr(questions, name)(spark, sf0001))
