@@ -165,3 +165,16 @@ def test_buckets_carry_sketches_and_not_whole_signatures(spark, monkeypatch):
 
 def test_groups_are_linked_by_pairs_with_sketches(spark, monkeypatch):
     assert carried_by(monkeypatch, g.similar_links, spark) == [["n", "pos", "sketch"]]
+
+
+def test_papers_of_a_word_in_eight_thousand_are_shuffled_once(spark, monkeypatch):
+    sizes = []
+
+    def pairs(postings, keys, item, carry, block_size):
+        sizes.append(block_size)
+        return pairs_sharing_key(postings, keys, item, carry, block_size)
+
+    monkeypatch.setattr(g, "pairs_sharing_key", pairs)
+    bags = spark.createDataFrame([("a", ["x", "y"]), ("b", ["x", "y"])], "paper_id string, words array<string>")
+    assert [tuple(r) for r in g.similar_pairs_above(bags).collect()] == [("a", "b", 1.0)]
+    assert min(sizes) >= 8000
